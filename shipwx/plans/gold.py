@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwx.operators import nearest_asof_join
-from shipwx.plans.messages import with_cells
-from shipwx.plans.weather import cell_observations
+from shipwx.plans.messages import SILVER_SQL, with_cells
+from shipwx.plans.weather import CURRENT_OBSERVATIONS_SQL, cell_observations
 from shipwx.schemas import GOLD_COLUMNS, GOLD_WEATHER_COLUMNS
 
 CELL_KEYS = ["lat", "lon"]
@@ -62,3 +62,63 @@ def nearest_observation_per_cell_time(
     return joined.select(
         *CELL_KEYS, "datetime", "station_id", "obs_time", gap.cast("long").alias("gap_seconds")
     )
+
+
+def _gold_reference_sql(signed: bool) -> str:
+    if signed:
+        lat = "CASE WHEN upper(latitude_direction) = 'S' THEN -latitude ELSE latitude END"
+        lon = "CASE WHEN upper(longitude_direction) = 'W' THEN -longitude ELSE longitude END"
+    else:
+        lat, lon = "latitude", "longitude"
+    weather = ", ".join(f"m.{c}" for c in GOLD_WEATHER_COLUMNS)
+    return (
+        f"WITH s AS (SELECT * REPLACE ({lat} AS latitude, {lon} AS longitude) FROM ({SILVER_SQL})), "
+        "c AS (SELECT *, TRY_CAST(trunc(latitude) AS INTEGER) AS lat, "
+        "TRY_CAST(trunc(longitude) AS INTEGER) AS lon FROM s), "
+        f"o AS (SELECT * FROM ({CURRENT_OBSERVATIONS_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL "
+        "QUALIFY row_number() OVER (PARTITION BY lat, lon, obs_time ORDER BY station_id) = 1), "
+        "k AS (SELECT DISTINCT lat, lon, datetime FROM c), "
+        "m AS (SELECT k.lat AS k_lat, k.lon AS k_lon, k.datetime AS k_datetime, o.* FROM k JOIN o "
+        "ON k.lat = o.lat AND k.lon = o.lon QUALIFY row_number() OVER (PARTITION BY k.lat, k.lon, "
+        "k.datetime ORDER BY abs(epoch_us(k.datetime) - epoch_us(o.obs_time)), o.obs_time) = 1) "
+        "SELECT c.device_id, c.datetime, c.address_ip, c.address_port, c.original_message_id, "
+        "c.data_status, c.lat, c.latitude_direction, c.lon, c.longitude_direction, "
+        "c.speed_over_ground_d, c.true_course, c.ut_date, c.mag_var_d, c.mag_var_dir, "
+        f"{weather}, c.latitude, c.longitude, c.event_date "
+        "FROM c LEFT JOIN m ON c.lat = m.k_lat AND c.lon = m.k_lon AND c.datetime = m.k_datetime"
+    )
+
+
+# Reference SQL (DuckDB) of gold, matching by brute force: every observation of
+# the cell is ranked by distance, then time, and the first is kept.
+GOLD_SQL = _gold_reference_sql(signed=False)
+
+# Reference SQL (DuckDB) of gold with hemisphere-signed cells.
+GOLD_SIGNED_SQL = _gold_reference_sql(signed=True)
+
+# Reference SQL (DuckDB) of the nearest observation per distinct message cell and time.
+NEAREST_OBSERVATION_SQL = (
+    f"WITH c AS (SELECT TRY_CAST(trunc(latitude) AS INTEGER) AS lat, "
+    f"TRY_CAST(trunc(longitude) AS INTEGER) AS lon, datetime FROM ({SILVER_SQL})), "
+    f"o AS (SELECT * FROM ({CURRENT_OBSERVATIONS_SQL}) WHERE lat IS NOT NULL AND lon IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY lat, lon, obs_time ORDER BY station_id) = 1), "
+    "k AS (SELECT DISTINCT lat, lon, datetime FROM c), "
+    "m AS (SELECT k.*, o.station_id, o.obs_time FROM k JOIN o ON k.lat = o.lat AND k.lon = o.lon "
+    "QUALIFY row_number() OVER (PARTITION BY k.lat, k.lon, k.datetime "
+    "ORDER BY abs(epoch_us(k.datetime) - epoch_us(o.obs_time)), o.obs_time) = 1) "
+    "SELECT k.lat, k.lon, k.datetime, m.station_id, m.obs_time, "
+    "CAST(floor((epoch_us(k.datetime) - epoch_us(m.obs_time)) / 1000000) AS BIGINT) AS gap_seconds "
+    "FROM k LEFT JOIN m ON k.lat = m.lat AND k.lon = m.lon AND k.datetime = m.datetime"
+)
+
+# Reference SQL (DuckDB) of the cell of each distinct parsed position.
+GRID_CELLS_SQL = (
+    "SELECT latitude, longitude, TRY_CAST(trunc(latitude) AS INTEGER) AS lat, "
+    f"TRY_CAST(trunc(longitude) AS INTEGER) AS lon FROM (SELECT DISTINCT latitude, longitude "
+    f"FROM ({SILVER_SQL}))"
+)
+
+# Reference SQL (DuckDB) of gold rows of event days 2019-02-10 to 2019-02-12.
+GOLD_DAY_BACKFILL_SQL = (
+    f"SELECT * FROM ({GOLD_SQL}) WHERE event_date BETWEEN DATE '2019-02-10' AND DATE '2019-02-12'"
+)

@@ -132,3 +132,74 @@ def with_cells(silver: DataFrame, signed: bool = False) -> DataFrame:
     return df.withColumns(
         {"lat": truncate_cell(F.col("latitude")), "lon": truncate_cell(F.col("longitude"))}
     )
+
+
+def _sql_number(index: int) -> str:
+    f = f"parts[{index + 1}]"
+    return (
+        f"CASE WHEN regexp_matches({f}, '^([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][0-9]+)?$') "
+        f"AND isfinite(TRY_CAST({f} AS DOUBLE)) THEN TRY_CAST({f} AS DOUBLE) END"
+    )
+
+
+def _sql_field(index: int, numeric: bool) -> str:
+    return _sql_number(index) if numeric else f"parts[{index + 1}]"
+
+
+# Reference SQL (DuckDB) of the parse: every bronze row with its parsed fields,
+# event time and first reject reason. Silver and rejects are selections of it.
+PARSED_BRONZE_SQL = (
+    "WITH b AS (SELECT *, "
+    "string_split(regexp_replace(raw_message, '[^A-Za-z0-9.,]', '', 'g'), ',') AS parts, "
+    "regexp_replace(datetime, '^\\s+|\\s+$', '', 'g') AS dt FROM position_messages), "
+    "f AS (SELECT *, "
+    + ", ".join(f"{_sql_field(i, num)} AS p_{name}" for i, (name, num) in enumerate(PAYLOAD_FIELDS))
+    + ", CASE WHEN regexp_matches(dt, '^[0-9]+([.][0-9]+)?$') THEN "
+    "TRY_CAST(regexp_extract(dt, '^([0-9]+)', 1) || '.' || "
+    "rpad(regexp_extract(dt, '[.]([0-9]{1,6})', 1), 6, '0') AS DECIMAL(38,6)) END AS secs "
+    "FROM b), "
+    "t AS (SELECT *, CASE WHEN secs < 253402300800 THEN TIMESTAMP '1970-01-01 00:00:00' + "
+    "to_microseconds(CAST(secs * 1000000 AS BIGINT)) END AS event_time, "
+    + " AND ".join(f"p_{name} IS NOT NULL" for name, num in PAYLOAD_FIELDS if num)
+    + " AS numbers_ok FROM f) "
+    "SELECT *, CASE WHEN raw_message IS NULL THEN 'null_message' "
+    f"WHEN len(parts) < {MIN_FIELDS} THEN 'too_few_fields' "
+    "WHEN NOT numbers_ok THEN 'bad_number' "
+    "WHEN event_time IS NULL THEN 'bad_timestamp' END AS reject_reason FROM t"
+)
+
+# Reference SQL (DuckDB) of silver: accepted rows, typed.
+SILVER_SQL = (
+    "SELECT device_id, event_time AS datetime, address_ip, address_port, original_message_id, "
+    + ", ".join(f"p_{name} AS {name}" for name, _ in PAYLOAD_FIELDS)
+    + f", CAST(event_time AS DATE) AS event_date FROM ({PARSED_BRONZE_SQL}) "
+    "WHERE reject_reason IS NULL"
+)
+
+# Reference SQL (DuckDB) of the rejects: bronze rows with their first reason.
+REJECTS_SQL = (
+    "SELECT " + ", ".join(BRONZE_COLUMNS) + f", reject_reason FROM ({PARSED_BRONZE_SQL}) "
+    "WHERE reject_reason IS NOT NULL"
+)
+
+# Reference SQL (DuckDB) of the scrub of each distinct payload.
+SCRUB_NOISE_SQL = (
+    "SELECT raw_message, regexp_replace(raw_message, '[^A-Za-z0-9.,]', '', 'g') AS scrubbed_message "
+    "FROM (SELECT DISTINCT raw_message FROM position_messages)"
+)
+
+# Reference SQL (DuckDB) of the epoch conversion of each distinct time text.
+EPOCH_TO_TIMESTAMP_SQL = (
+    "SELECT DISTINCT datetime, event_time FROM (" + PARSED_BRONZE_SQL + ")"
+)
+
+# Reference SQL (DuckDB) of the preview: first ten messages in event-time order.
+MESSAGE_PREVIEW_SQL = (
+    "SELECT event_time, device_id, raw_message, "
+    + ", ".join(
+        f"CASE WHEN reject_reason IS NULL OR reject_reason = 'bad_timestamp' THEN p_{n} END AS {n}"
+        for n, _ in PAYLOAD_FIELDS
+    )
+    + f" FROM ({PARSED_BRONZE_SQL}) ORDER BY event_time NULLS LAST, device_id NULLS LAST, "
+    "original_message_id NULLS LAST, raw_message NULLS LAST LIMIT 10"
+)

@@ -175,3 +175,60 @@ def cell_observations(current: DataFrame) -> DataFrame:
         .where(F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col("obs_time")))
         .drop("_prev_time")
     )
+
+
+def _sql_cell(text: str) -> str:
+    t = f"trim({text})"
+    return (
+        f"CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+        f"THEN TRY_CAST(trunc(TRY_CAST({t} AS DOUBLE)) AS INTEGER) END"
+    )
+
+
+_SQL_VALUE = {"double": "TRY_CAST(o->>'{n}' AS DOUBLE)", "string": "o->>'{n}'"}
+
+# Reference SQL (DuckDB) of the flattened observations of all parsable documents.
+WEATHER_ROWS_SQL = (
+    "WITH f AS (SELECT file_id, received_at, body FROM weather_files WHERE json_valid(body)), "
+    "st AS (SELECT file_id, received_at, unnest(CASE WHEN json_type(body::JSON) = 'ARRAY' "
+    "THEN CAST(json_extract(body::JSON, '$[*]') AS JSON[]) ELSE [body::JSON] END) AS s FROM f), "
+    "ob AS (SELECT file_id, received_at, s->>'lat' AS station_lat, s->>'lon' AS station_lon, "
+    "s->>'city_name' AS city_name, s->>'station_id' AS station_id, s->>'timezone' AS timezone, "
+    "unnest(CAST(json_extract(s, '$.data[*]') AS JSON[])) AS o FROM st) "
+    "SELECT file_id, received_at, station_lat, station_lon, city_name, station_id, timezone, "
+    "o->>'datetime' AS obs_datetime, "
+    + ", ".join(_SQL_VALUE[t].format(n=n) + f" AS {n}" for n, t in OBSERVATION_VALUE_FIELDS)
+    + ", o->'weather'->>'icon' AS weather_icon, o->'weather'->>'code' AS weather_code, "
+    "o->'weather'->>'description' AS weather_description FROM ob"
+)
+
+# Reference SQL (DuckDB) of the cleaned observations: typed times and cells.
+WEATHER_CLEAN_SQL = (
+    "SELECT * REPLACE (TRY_CAST(timestamp_utc AS TIMESTAMP) AS timestamp_utc, "
+    "TRY_CAST(timestamp_local AS TIMESTAMP) AS timestamp_local), "
+    f"{_sql_cell('station_lat')} AS lat, {_sql_cell('station_lon')} AS lon, "
+    "CASE WHEN regexp_matches(obs_datetime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}:[0-9]{2}$') "
+    "THEN try_strptime(obs_datetime, '%Y-%m-%d:%H') END AS obs_time "
+    f"FROM ({WEATHER_ROWS_SQL})"
+)
+
+# Reference SQL (DuckDB) of the current observations: latest receipt per station hour.
+CURRENT_OBSERVATIONS_SQL = (
+    "SELECT " + ", ".join(OBSERVATION_COLUMNS) + f" FROM ({WEATHER_CLEAN_SQL}) "
+    "WHERE station_id IS NOT NULL AND obs_time IS NOT NULL "
+    "QUALIFY row_number() OVER (PARTITION BY station_id, obs_time "
+    "ORDER BY received_at DESC, file_id DESC) = 1"
+)
+
+# Reference SQL (DuckDB) of the station objects of each parsable document.
+STATION_OBJECTS_SQL = (
+    "WITH f AS (SELECT file_id, body::JSON AS j FROM weather_files WHERE json_valid(body)), "
+    "st AS (SELECT file_id, json_type(j) = 'ARRAY' AS in_array, unnest(CASE WHEN json_type(j) = "
+    "'ARRAY' THEN CAST(json_extract(j, '$[*]') AS JSON[]) ELSE [j] END) AS s, "
+    "generate_subscripts(CASE WHEN json_type(j) = 'ARRAY' THEN CAST(json_extract(j, '$[*]') "
+    "AS JSON[]) ELSE [j] END, 1) - 1 AS station_index FROM f) "
+    "SELECT file_id, CAST(station_index AS INTEGER) AS station_index, in_array, "
+    "s->>'lat' AS station_lat, s->>'lon' AS station_lon, s->>'city_name' AS city_name, "
+    "s->>'station_id' AS station_id, s->>'timezone' AS timezone, "
+    "CAST(json_array_length(s->'data') AS INTEGER) AS n_observations FROM st"
+)
