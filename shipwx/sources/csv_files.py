@@ -1,9 +1,9 @@
-"""Headed CSV folders that read back to the same rows.
+r"""Headed CSV folders that read back to the same rows.
 
 Fields with commas, quotes or line breaks are quoted with doubled quotes.
-Null and empty text must stay apart, so nulls are written unquoted-empty
-while empty strings are written as a quoted empty field; times are written
-with microseconds.
+Null and empty text must stay apart: nulls are written as ``\N`` (the
+PostgreSQL COPY convention) and empty strings as a quoted empty field.
+Surrounding blanks are kept, and times are written with microseconds.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ _OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": _TIME_FORMAT,
     "dateFormat": "yyyy-MM-dd",
     "multiLine": "true",
