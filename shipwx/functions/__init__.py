@@ -6,6 +6,7 @@ from shipwx.functions.time import (
     epoch_micros,
     epoch_text_to_timestamp,
     hour_key_to_timestamp,
+    hour_start,
     iso_text_to_timestamp,
 )
 
@@ -15,6 +16,7 @@ __all__ = [
     "epoch_text_to_timestamp",
     "great_circle_km",
     "hour_key_to_timestamp",
+    "hour_start",
     "iso_text_to_timestamp",
     "parse_unsigned_number",
     "scrub_noise",

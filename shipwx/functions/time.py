@@ -57,3 +57,10 @@ def hour_key_to_timestamp(text: Column) -> Column:
 def iso_text_to_timestamp(text: Column) -> Column:
     """ISO-8601 text to a zoneless time, null when invalid."""
     return text.try_cast("timestamp_ntz")
+
+
+def hour_start(ts: Column) -> Column:
+    """The start of the hour holding a TIMESTAMP_NTZ value."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
+    )
