@@ -53,7 +53,7 @@ def parse_messages(bronze: DataFrame, payload_col: str = "raw_message") -> DataF
     return with_parts.withColumn("msg", msg).drop("_parts")
 
 
-def _parse_outcomes(bronze: DataFrame) -> DataFrame:
+def _parse_outcomes(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One column ``o``: per bronze row, the row with ``_msg``, ``_event_time``
     and ``reject_reason`` (null when accepted).
 
@@ -66,6 +66,7 @@ def _parse_outcomes(bronze: DataFrame) -> DataFrame:
     raw = F.col("raw_message")
     staged = bronze.select(
         *BRONZE_COLUMNS,
+        *carry,
         _split_payload(raw).alias("_parts"),
         epoch_text_to_timestamp(F.col("datetime")).alias("_event_time"),
     )
@@ -78,6 +79,7 @@ def _parse_outcomes(bronze: DataFrame) -> DataFrame:
     )
     outcome = F.struct(
         *[F.col(c) for c in BRONZE_COLUMNS],
+        *[F.col(c) for c in carry],
         msg.alias("_msg"),
         F.col("_event_time"),
         reason.alias("reject_reason"),
@@ -85,9 +87,13 @@ def _parse_outcomes(bronze: DataFrame) -> DataFrame:
     return staged.select(F.explode(F.array(outcome)).alias("o"))
 
 
-def build_silver(bronze: DataFrame) -> DataFrame:
-    """Typed silver rows: one per accepted bronze row, repeats kept."""
-    parsed = _parse_outcomes(bronze).where(F.col("o.reject_reason").isNull()).select("o.*")
+def build_silver(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Typed silver rows: one per accepted bronze row, repeats kept.
+
+    ``carry`` names extra bronze columns (such as a source file id) passed
+    through unchanged after the silver columns.
+    """
+    parsed = _parse_outcomes(bronze, carry).where(F.col("o.reject_reason").isNull()).select("o.*")
     envelope = [
         F.col("_event_time").alias("datetime") if c == "datetime" else F.col(c)
         for c in ENVELOPE_COLUMNS
@@ -96,16 +102,17 @@ def build_silver(bronze: DataFrame) -> DataFrame:
         *envelope,
         *[F.col(f"_msg.{name}").alias(name) for name, _ in PAYLOAD_FIELDS],
         F.to_date(F.col("_event_time")).alias("event_date"),
+        *carry,
     )
 
 
-def rejected_messages(bronze: DataFrame) -> DataFrame:
+def rejected_messages(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bronze rows that cannot be parsed, unchanged, with the first reason."""
     return (
-        _parse_outcomes(bronze)
+        _parse_outcomes(bronze, carry)
         .where(F.col("o.reject_reason").isNotNull())
         .select("o.*")
-        .select(*BRONZE_COLUMNS, "reject_reason")
+        .select(*BRONZE_COLUMNS, "reject_reason", *carry)
     )
 
 

@@ -79,6 +79,10 @@ class Lake:
         tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
         return cls(spark, f"{base}/inputs_{tag}")
 
+    def child(self, name: str) -> Lake:
+        """A separate lake nested under this one, for an independent job."""
+        return Lake(self.spark, f"{self.root}/{name}")
+
     def path(self, namespace: str, table: str) -> str:
         if namespace not in NAMESPACES:
             raise UnknownNamespaceError(
@@ -133,6 +137,8 @@ class Lake:
             .partitionBy(partition_by)
             .parquet(path)
         )
+        # A dynamic-overwrite commit leaves no marker at the table root.
+        write_text_marker(self.spark, path + "/_SUCCESS", "")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def append(
@@ -142,3 +148,44 @@ class Lake:
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(namespace, table))
+
+
+def latest_version(spark: SparkSession, path: str) -> int | None:
+    """Highest committed ``version=N`` folder under ``path``, if any."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    best = None
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            try:
+                n = int(name.split("=", 1)[1])
+            except ValueError:
+                continue
+            if fs.exists(status.getPath().suffix("/_SUCCESS")) and (best is None or n > best):
+                best = n
+    return best
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The latest committed version of a versioned table, or None."""
+    n = latest_version(spark, path)
+    if n is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{path}/version={n}")
+
+
+def write_next_version(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the next version of a versioned table and return it.
+
+    A new version never overwrites the one being read, so a merge can read
+    the current version and write its successor in one job; readers switch
+    only once the new folder is committed.
+    """
+    spark = df.sparkSession
+    current = latest_version(spark, path)
+    target = f"{path}/version={0 if current is None else current + 1}"
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(df.schema).parquet(target)
