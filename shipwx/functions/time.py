@@ -64,3 +64,17 @@ def hour_start(ts: Column) -> Column:
     return F.make_timestamp_ntz(
         F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0)
     )
+
+
+def ntz_to_instant(ts: Column) -> Column:
+    """A UTC wall time (TIMESTAMP_NTZ) as the zoned instant it denotes.
+
+    Goes through epoch microseconds, so the session time zone plays no part.
+    """
+    return F.timestamp_micros(epoch_micros(ts))
+
+
+def instant_to_ntz(ts: Column) -> Column:
+    """A zoned instant as its UTC wall time (TIMESTAMP_NTZ), zone-independent."""
+    seconds = (F.unix_micros(ts).cast("decimal(38,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr(EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)

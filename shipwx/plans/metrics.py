@@ -257,3 +257,10 @@ MATCH_GAP_STATS_SQL = (
     "count(*) FILTER (WHERE abs(gap_seconds) > 10800) AS over_3h "
     "FROM c JOIN n USING (lat, lon, datetime) WHERE n.station_id IS NOT NULL GROUP BY lat, lon"
 )
+
+# Reference SQL (DuckDB) of the per-hour fleet speed over all silver rows.
+HOURLY_FLEET_SPEED_SQL = (
+    "SELECT date_trunc('hour', datetime) AS window_start, "
+    "date_trunc('hour', datetime) + INTERVAL 1 HOUR AS window_end, count(*) AS messages, "
+    f"avg(speed_over_ground_d) AS avg_speed FROM ({SILVER_SQL}) GROUP BY 1, 2"
+)
