@@ -9,23 +9,23 @@ from shipwx.plans import tracks, weather_reports
 
 
 def ship_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.last_position(inputs.silver(spark, data_dir))
+    return tracks.last_position(inputs.stored_silver(spark, data_dir))
 
 
 def ship_hourly_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.hourly_positions(inputs.silver(spark, data_dir))
+    return tracks.hourly_positions(inputs.stored_silver(spark, data_dir))
 
 
 def ship_daily_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.daily_distance(inputs.silver(spark, data_dir))
+    return tracks.daily_distance(inputs.stored_silver(spark, data_dir))
 
 
 def voyage_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.voyage_segments(inputs.silver(spark, data_dir))
+    return tracks.voyage_segments(inputs.stored_silver(spark, data_dir))
 
 
 def moored_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.moored_periods(inputs.silver(spark, data_dir))
+    return tracks.moored_periods(inputs.stored_silver(spark, data_dir))
 
 
 def ship_cell_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def ship_cell_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hourly_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tracks.hourly_speed_quantiles(inputs.silver(spark, data_dir))
+    return tracks.hourly_speed_quantiles(inputs.stored_silver(spark, data_dir))
 
 
 def weather_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,7 @@ def _sort_key(x):
     if x is None:
         return (0, "")
     if isinstance(x, float):
-        return (1, f"{x:.4f}")
+        return (1, f"{x:.8e}")
     return (1, str(x))
 
 
