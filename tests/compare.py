@@ -82,3 +82,12 @@ def _same(a: tuple, b: tuple) -> bool:
         elif x != y:
             return False
     return True
+
+
+def assert_same_frames(got, want) -> None:
+    """Two Spark DataFrames hold the same rows as a multiset (floats to 1e-9)."""
+    columns = list(got.columns)
+    g, w = _rows(got.toPandas(), columns), _rows(want.select(*columns).toPandas(), columns)
+    assert len(g) == len(w), f"row counts differ: {len(g)} vs {len(w)}"
+    for a, b in zip(g, w):
+        assert _same(a, b), f"first differing row:\n got  {a}\n want {b}"
