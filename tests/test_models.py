@@ -10,7 +10,7 @@ from shipwx.plans import models
 
 
 def test_wind_model_beats_mean_on_held_out_rows(spark, data_root):
-    obs = inputs.stored_observations(spark, f"{data_root}/sf0.001")
+    obs = inputs.stored_observations(spark, f"{data_root}/sf0.01")
     model, rmse, baseline = models.fit_wind_model(obs)
     assert rmse < baseline
     filled = models.fill_wind_gaps(obs, model)
