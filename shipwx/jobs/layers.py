@@ -61,7 +61,7 @@ def gold_build_signed(spark: SparkSession, data_dir: str) -> DataFrame:
 def asof_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest observation per distinct message cell and time."""
     return gold_plan.nearest_observation_per_cell_time(
-        inputs.silver(spark, data_dir), inputs.stored_observations(spark, data_dir)
+        inputs.stored_silver(spark, data_dir), inputs.stored_observations(spark, data_dir)
     )
 
 

@@ -28,6 +28,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,9 +48,14 @@ def interval_table(
     keys: Sequence[str],
     right_time: str,
     bucket_seconds: int = 3600,
+    persist: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(bucketed intervals, per-key bucket bounds) of a right side that has one
-    row per (keys, right_time)."""
+    row per (keys, right_time).
+
+    ``persist`` keeps the windowed right side (memory, spilling to disk) so
+    that sizing both tables and joining them read it once.
+    """
     width = bucket_seconds * 1_000_000
     w = Window.partitionBy(*keys).orderBy(right_time)
     t = F.col("_t")
@@ -58,6 +64,8 @@ def interval_table(
         .withColumn("_t", epoch_micros(F.col(right_time)))
         .withColumns({"_prev": F.lag("_t").over(w), "_next": F.lead("_t").over(w)})
     )
+    if persist:
+        timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
     own_bucket = _floor_div(t, width)
     intervals = timed.withColumns(
         {
@@ -85,6 +93,15 @@ def interval_table(
     return intervals, bounds
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int | None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is measured to hold at most
+    ``max_rows`` rows; otherwise leave the join strategy to the planner
+    (a shuffle join, which adaptive execution can split when skewed)."""
+    if max_rows is None:
+        return df
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
 def nearest_asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -92,6 +109,7 @@ def nearest_asof_join(
     left_time: str,
     right_time: str,
     bucket_seconds: int = 3600,
+    broadcast_max_rows: int | None = 2_000_000,
 ) -> DataFrame:
     """Left-join each left row to the right row of equal keys nearest in time.
 
@@ -99,9 +117,17 @@ def nearest_asof_join(
     other than the keys are appended (``right_time`` included, under its own
     name). Left rows with a null key or time get null right columns. Left
     columns must not share names with right columns other than the keys.
+
+    The bounds table (one row per key) and the interval table are broadcast
+    when their counted size is at most ``broadcast_max_rows``; then the left
+    side is never shuffled at all. Counting runs the (small) right-side plan
+    once more, so pass a stored right side.
     """
     width = bucket_seconds * 1_000_000
-    intervals, bounds = interval_table(right, keys, right_time, bucket_seconds)
+    intervals, bounds = interval_table(
+        right, keys, right_time, bucket_seconds, persist=broadcast_max_rows is not None
+    )
+    bounds = broadcast_if_small(bounds, broadcast_max_rows)
     right_cols = [c for c in right.columns if c not in keys]
 
     lt2 = F.col("_lt") * 2
@@ -120,6 +146,7 @@ def nearest_asof_join(
     ivl = intervals.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_bucket", "_lo2", "_hi2",
                            *[F.col(c).alias(f"_r_{c}") for c in right_cols]).withColumnRenamed(
         "_bucket", "_r_bucket")
+    ivl = broadcast_if_small(ivl, broadcast_max_rows)
     cond = [probe[k] == ivl[f"_r_{k}"] for k in keys]
     cond += [
         probe["_bucket"] == ivl["_r_bucket"],
