@@ -52,4 +52,6 @@ def great_circle_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> C
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     a = F.sin(dp / 2) ** 2 + F.cos(p1) * F.cos(p2) * F.sin(dl / 2) ** 2
-    return 2 * F.lit(EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # Clamp rounding overshoot above 1; unlike least(), a null stays null.
+    root = F.sqrt(a)
+    return 2 * F.lit(EARTH_RADIUS_KM) * F.asin(F.when(root > 1.0, F.lit(1.0)).otherwise(root))

@@ -3,13 +3,14 @@
 A ship's messages form one ordered sequence, but a single ship may send a
 third of all rows, so a window partitioned by ship alone would put that
 third into one task. These operators partition the ordered work by
-(entity, day) and stitch day boundaries together through a small table with
-one row per entity and day:
+(entity, time slot), with slots of a few minutes, and stitch slot
+boundaries together through a small table with one row per entity and
+occupied slot:
 
 * ``with_previous`` gives each row values of the row before it in the
   entity's whole sequence, even when that row lies days earlier.
 * ``run_starts`` labels each row with the sort value of the row that opened
-  its run (a segment, a stop), carried across days the same way.
+  its run (a segment, a stop), carried across slots the same way.
 """
 
 from __future__ import annotations
@@ -31,8 +32,9 @@ def with_previous(
     """Add ``prefix + c`` for each carried column: its value on the previous
     row of the same keys in ``order`` (null on the first row).
 
-    ``day`` must be a function of the first order column (for example the
-    date of the time), so per-day order agrees with the whole order. Carried
+    ``day`` (the slot column) must be a non-decreasing function of the first
+    order column (for example ``time_slot`` of the time), so per-slot order
+    agrees with the whole order. Carried
     columns should be functions of the order columns, so ties in the order
     cannot change the result.
     """
@@ -88,3 +90,12 @@ def run_starts(
         .withColumn(out, F.coalesce("_run_in_day", "_run_carried"))
         .drop("_run_open", "_run_in_day", "_run_carried")
     )
+
+
+def time_slot(ts: Column, seconds: int = 600) -> Column:
+    """Index of the ``seconds``-long time slot holding a TIMESTAMP_NTZ value."""
+    from shipwx.functions import epoch_micros
+
+    width = seconds * 1_000_000
+    micros = epoch_micros(ts)
+    return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))

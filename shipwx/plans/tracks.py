@@ -2,16 +2,18 @@
 
 All work over one ship's ordered messages goes through the skew-safe
 operators of ``shipwx.operators.sequences``: windows are partitioned by ship
-and day, and only a small per-ship-day table crosses day boundaries.
+and ten-minute slot, and only a small per-ship-slot table crosses slot
+boundaries, so even a ship sending a third of all rows is spread over many
+tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipwx.functions import great_circle_km, hour_start
-from shipwx.operators.sequences import run_starts, with_previous
+from shipwx.operators.sequences import run_starts, time_slot, with_previous
 from shipwx.plans.messages import SILVER_SQL
 from shipwx.plans.gold import GOLD_SQL
 
@@ -20,8 +22,13 @@ SEGMENT_GAP_SECONDS = 30 * 60
 MOORED_MIN_SECONDS = 60 * 60
 
 
+SLOT_SECONDS = 600
+
+
 def _ships(df: DataFrame) -> DataFrame:
-    return df.where(F.col("device_id").isNotNull()).withColumn("_day", F.to_date("datetime"))
+    return df.where(F.col("device_id").isNotNull()).withColumns(
+        {"_day": F.to_date("datetime"), "_slot": time_slot(F.col("datetime"), SLOT_SECONDS)}
+    )
 
 
 def _seconds_between(later: str, earlier: str):
@@ -62,13 +69,17 @@ def hourly_positions(silver: DataFrame) -> DataFrame:
 def daily_distance(silver: DataFrame) -> DataFrame:
     """Great-circle distance per ship and UTC day over consecutive fixes.
 
-    Days are independent, so a plain window partitioned by ship and day is
-    enough (no boundary stitching).
+    The previous fix comes from the ship's whole sequence (slot-partitioned);
+    a step counts only when that fix lies on the same day.
     """
-    rows = _ships(silver)
-    w = Window.partitionBy("device_id", "_day").orderBy("datetime", "latitude", "longitude")
-    step = great_circle_km(
-        F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("latitude"), F.col("longitude")
+    order = ["datetime", "latitude", "longitude"]
+    rows = with_previous(_ships(silver), SHIP, order, "_slot", ["latitude", "longitude", "_day"])
+    same_day = F.col("prev__day") == F.col("_day")
+    step = F.when(
+        same_day,
+        great_circle_km(
+            F.col("prev_latitude"), F.col("prev_longitude"), F.col("latitude"), F.col("longitude")
+        ),
     )
     return (
         rows.withColumn("_step", step)
@@ -83,11 +94,11 @@ def daily_distance(silver: DataFrame) -> DataFrame:
 def voyage_segments(silver: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
     """Segments of each ship's messages split at silences longer than the gap."""
     order = ["datetime", "latitude", "longitude"]
-    rows = with_previous(_ships(silver), SHIP, order, "_day", ["datetime"])
+    rows = with_previous(_ships(silver), SHIP, order, "_slot", ["datetime"])
     opens = F.col("prev_datetime").isNull() | (
         _seconds_between("datetime", "prev_datetime") > gap_seconds
     )
-    labelled = run_starts(rows, SHIP, order, "_day", opens, "datetime", out="start_time")
+    labelled = run_starts(rows, SHIP, order, "_slot", opens, "datetime", out="start_time")
     return labelled.groupBy("device_id", "start_time").agg(
         F.max("datetime").alias("end_time"),
         F.count(F.lit(1)).alias("messages"),
@@ -98,10 +109,10 @@ def voyage_segments(silver: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -
 def moored_periods(silver: DataFrame, min_seconds: int = MOORED_MIN_SECONDS) -> DataFrame:
     """Maximal runs of zero-speed fixes lasting at least ``min_seconds``."""
     order = ["datetime", "speed_over_ground_d", "latitude", "longitude"]
-    rows = with_previous(_ships(silver), SHIP, order, "_day", ["speed_over_ground_d"])
+    rows = with_previous(_ships(silver), SHIP, order, "_slot", ["speed_over_ground_d"])
     zero = F.col("speed_over_ground_d") == 0
     prev_zero = F.coalesce(F.col("prev_speed_over_ground_d") == 0, F.lit(False))
-    labelled = run_starts(rows, SHIP, order, "_day", zero & ~prev_zero, "datetime", out="start_time")
+    labelled = run_starts(rows, SHIP, order, "_slot", zero & ~prev_zero, "datetime", out="start_time")
     return (
         labelled.where(zero)
         .groupBy("device_id", "start_time")
@@ -118,7 +129,7 @@ def moored_periods(silver: DataFrame, min_seconds: int = MOORED_MIN_SECONDS) ->
 def cell_transitions(gold: DataFrame) -> DataFrame:
     """Moves between whole-degree cells across consecutive messages of a ship."""
     order = ["datetime", "latitude", "longitude"]
-    rows = with_previous(_ships(gold), SHIP, order, "_day", ["lat", "lon", "datetime"])
+    rows = with_previous(_ships(gold), SHIP, order, "_slot", ["lat", "lon", "datetime"])
     has_prev = F.col("prev_datetime").isNotNull()
     same_cell = F.col("prev_lat").eqNullSafe(F.col("lat")) & F.col("prev_lon").eqNullSafe(F.col("lon"))
     return (
@@ -175,9 +186,10 @@ SHIP_DAILY_DISTANCE_SQL = (
     "lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon "
     f"FROM ({_SHIP_SILVER}) WINDOW w AS (PARTITION BY device_id, CAST(datetime AS DATE) "
     "ORDER BY datetime, latitude, longitude)) "
-    "SELECT device_id, day, count(*) AS fixes, coalesce(sum(2 * 6371.0088 * asin(least(1.0, sqrt("
+    "SELECT device_id, day, count(*) AS fixes, coalesce(sum(2 * 6371.0088 * asin(CASE WHEN r > 1 "
+    "THEN 1.0 ELSE r END)), 0.0) AS distance_km FROM (SELECT *, sqrt("
     "pow(sin(radians(latitude - plat) / 2), 2) + cos(radians(plat)) * cos(radians(latitude)) * "
-    "pow(sin(radians(longitude - plon) / 2), 2))))), 0.0) AS distance_km FROM s GROUP BY 1, 2"
+    "pow(sin(radians(longitude - plon) / 2), 2)) AS r FROM s) GROUP BY 1, 2"
 )
 VOYAGE_SEGMENTS_SQL = (
     "WITH s AS (SELECT *, CASE WHEN lag(datetime) OVER w IS NULL OR epoch_us(datetime) - "

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shipwx.operators.sequences import run_starts, with_previous
+from shipwx.operators.sequences import run_starts, time_slot, with_previous
 from shipwx.plans.tracks import moored_periods, voyage_segments
 
 T0 = dt.datetime(2019, 2, 1)
@@ -25,7 +25,7 @@ def _silver(spark, n=400, seed=3):
 
 
 def test_previous_row_crosses_days(spark):
-    df = _silver(spark).withColumn("_day", F.to_date("datetime"))
+    df = _silver(spark).withColumn("_day", time_slot(F.col("datetime"), 600))
     order = ["datetime", "latitude", "longitude"]
     got = with_previous(df, ["device_id"], order, "_day", ["datetime", "latitude"])
     w = Window.partitionBy("device_id").orderBy(*order)
@@ -70,3 +70,17 @@ def test_moored_runs_need_an_hour(spark):
     df = spark.createDataFrame(rows, "device_id string, datetime timestamp_ntz, latitude double, longitude double, speed_over_ground_d double")
     got = [(r["start_time"], r["end_time"], r["fixes"]) for r in moored_periods(df).collect()]
     assert got == [(T0, T0 + dt.timedelta(minutes=60), 3)]
+
+
+def test_daily_distance_single_fix_is_zero_and_days_do_not_chain(spark):
+    from shipwx.plans.tracks import daily_distance
+
+    rows = [
+        ("s", dt.datetime(2019, 2, 1, 23, 50), 0.0, 0.0),
+        ("s", dt.datetime(2019, 2, 2, 0, 10), 0.0, 1.0),
+        ("s", dt.datetime(2019, 2, 2, 0, 20), 0.0, 2.0),
+    ]
+    df = spark.createDataFrame(rows, "device_id string, datetime timestamp_ntz, latitude double, longitude double")
+    got = {r["day"]: (r["fixes"], round(r["distance_km"], 3)) for r in daily_distance(df).collect()}
+    one_degree = round(6371.0088 * 3.141592653589793 / 180, 3)
+    assert got == {dt.date(2019, 2, 1): (1, 0.0), dt.date(2019, 2, 2): (2, one_degree)}
