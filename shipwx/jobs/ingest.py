@@ -11,11 +11,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipwx.jobs import inputs
-from shipwx.plans.gold import build_gold
+from shipwx.plans.gold import build_gold, enrichment_side
 from shipwx.plans.messages import build_silver, rejected_messages
 from shipwx.plans.weather import (
     clean_observations,
@@ -175,8 +175,6 @@ def affected_days(before: DataFrame, after: DataFrame, silver_days: DataFrame) -
     recompute the days spanned by each changed observation's neighbours, on
     the side where it occurs. Open ends are clamped to the days present.
     """
-    from pyspark.sql import Window
-
     def spans(side: DataFrame, changed: DataFrame) -> DataFrame:
         w = Window.partitionBy("lat", "lon").orderBy("obs_time")
         with_nb = side.withColumns(
@@ -207,8 +205,6 @@ def late_weather_refresh(
     """Build gold from weather received before ``cutoff``, then merge the late
     files and recompute only the affected event days; the result equals a
     full rebuild over all files."""
-    from shipwx.plans.gold import enrichment_side
-
     lake = Lake.for_inputs(spark, data_dir).child("late_refresh")
     files = inputs.weather_files(spark, data_dir)
     received_before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")

@@ -12,6 +12,7 @@ from shipwx.functions import epoch_text_to_timestamp, scrub_noise, truncate_cell
 from shipwx.jobs import inputs
 from shipwx.plans import gold as gold_plan
 from shipwx.plans import messages, weather
+from shipwx.sources.csv_files import read_csv_folder, write_csv_folder
 from shipwx.store import Lake
 
 
@@ -113,16 +114,18 @@ def layer_table_scan(
 
 def message_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first n messages in event-time order, payload beside parsed fields."""
-    parsed = messages.parse_messages(inputs.bronze(spark, data_dir)).withColumn(
+    timed = inputs.bronze(spark, data_dir).withColumn(
         "event_time", epoch_text_to_timestamp(F.col("datetime"))
     )
-    first = parsed.orderBy(
+    first = timed.orderBy(
         F.asc_nulls_last("event_time"),
         F.asc_nulls_last("device_id"),
         F.asc_nulls_last("original_message_id"),
         F.asc_nulls_last("raw_message"),
     ).limit(n)
-    return first.select("event_time", "device_id", "raw_message", "msg.*")
+    # Only the n selected payloads are parsed.
+    parsed = messages.parse_messages(first)
+    return parsed.select("event_time", "device_id", "raw_message", "msg.*")
 
 
 def gold_day_backfill(
@@ -135,23 +138,22 @@ def gold_day_backfill(
 
     Only silver rows of those days are enriched (the partition filter prunes
     the silver scan), against all observations, since the nearest one may lie
-    outside the range. Stored gold partitions outside the range are left as
-    they are (dynamic partition overwrite).
+    outside the range. The days are replaced in a gold table by dynamic
+    partition overwrite; its other partitions keep their files.
     """
     lake = Lake.for_inputs(spark, data_dir)
-    silver = inputs.stored_silver(spark, data_dir).where(
-        F.col("event_date").between(F.lit(first_day), F.lit(last_day))
-    )
-    rebuilt = gold_plan.build_gold(silver, inputs.stored_observations(spark, data_dir))
     table = ("production", "raw_messages_cleaned_weather_backfill")
+    if not lake.exists(*table):
+        lake.overwrite(inputs.stored_gold(spark, data_dir), *table, partition_by="event_date")
+    in_range = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
+    silver = inputs.stored_silver(spark, data_dir).where(in_range)
+    rebuilt = gold_plan.build_gold(silver, inputs.stored_observations(spark, data_dir))
     stored = lake.overwrite_partitions(rebuilt, *table, partition_by="event_date")
-    return stored.where(F.col("event_date").between(F.lit(first_day), F.lit(last_day)))
+    return stored.where(in_range)
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold to a headed CSV folder and read it back with gold's schema."""
-    from shipwx.sources.csv_files import read_csv_folder, write_csv_folder
-
     gold = inputs.stored_gold(spark, data_dir)
     path = Lake.for_inputs(spark, data_dir).root + "/exports/gold_csv"
     write_csv_folder(gold, path)

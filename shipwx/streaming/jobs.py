@@ -14,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shipwx.functions.time import instant_to_ntz, ntz_to_instant
 from shipwx.jobs import inputs
-from shipwx.jobs.ingest import load_new_uploads
+from shipwx.jobs.ingest import UPLOADED_BRONZE, load_new_uploads
 from shipwx.plans.gold import build_gold
 from shipwx.plans.messages import build_silver, rejected_messages
 from shipwx.plans.profile import device_counts, reject_reason_counts
 from shipwx.plans.weather import clean_observations, flatten_observations, merge_observations
 from shipwx.plans.weather import unparsable_documents
-from shipwx.schemas import OBSERVATION_COLUMNS
+from shipwx.schemas import BRONZE_COLUMNS, OBSERVATION_COLUMNS
 from shipwx.store import Lake, read_latest, write_next_version
 
 SESSION_GAP = "30 minutes 1 microsecond"
@@ -237,7 +237,4 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     _finish(q)
-    from shipwx.jobs.ingest import UPLOADED_BRONZE
-    from shipwx.schemas import BRONZE_COLUMNS
-
     return lake.read(*UPLOADED_BRONZE).select(*BRONZE_COLUMNS)
