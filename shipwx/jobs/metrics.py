@@ -109,3 +109,10 @@ def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def cell_daily_traffic_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and ships per cell and day beside the cell's daily weather."""
+    return metrics.cell_daily_traffic_weather(
+        _gold(spark, data_dir), inputs.stored_observations(spark, data_dir)
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shipwx.plans.gold import GOLD_SQL, NEAREST_OBSERVATION_SQL
 from shipwx.plans.messages import SILVER_SQL
+from shipwx.plans.weather import CURRENT_OBSERVATIONS_SQL
 
 # Ship and day the served metrics default to.
 DEFAULT_SHIP = "st-e8228b"
@@ -264,3 +265,42 @@ HOURLY_FLEET_SPEED_SQL = (
     "date_trunc('hour', datetime) + INTERVAL 1 HOUR AS window_end, count(*) AS messages, "
     f"avg(speed_over_ground_d) AS avg_speed FROM ({SILVER_SQL}) GROUP BY 1, 2"
 )
+
+
+def cell_daily_traffic_weather(gold: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per cell and day with messages: traffic beside the cell's pooled weather.
+
+    Both sides are aggregated to one row per (cell, day) before they meet, so
+    the join moves two small tables, never messages.
+    """
+    traffic = gold.groupBy("lat", "lon", _day().alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_distinct("device_id").alias("ships")
+    )
+    weather = (
+        observations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+        .groupBy("lat", "lon", F.to_date("obs_time").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            F.max("wind_spd").alias("max_wind_spd"),
+            F.min("temp").alias("min_temp"),
+            F.max("temp").alias("max_temp"),
+        )
+    )
+    return traffic.join(weather, ["lat", "lon", "day"], "left").select(
+        "lat", "lon", "day", "messages", "ships",
+        F.coalesce("observations", F.lit(0)).alias("observations"),
+        "max_wind_spd", "min_temp", "max_temp",
+    )
+
+
+CELL_DAILY_TRAFFIC_WEATHER_SQL = (
+    f"WITH gold AS ({GOLD_SQL}), o AS ({CURRENT_OBSERVATIONS_SQL}), "
+    "t AS (SELECT lat, lon, CAST(datetime AS DATE) AS day, count(*) AS messages, "
+    "count(DISTINCT device_id) AS ships FROM gold GROUP BY 1, 2, 3), "
+    "w AS (SELECT lat, lon, CAST(obs_time AS DATE) AS day, count(*) AS observations, "
+    "max(wind_spd) AS max_wind_spd, min(temp) AS min_temp, max(temp) AS max_temp FROM o "
+    "WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3) "
+    "SELECT t.lat, t.lon, t.day, t.messages, t.ships, coalesce(w.observations, 0) AS observations, "
+    "w.max_wind_spd, w.min_temp, w.max_temp FROM t LEFT JOIN w "
+    "ON t.lat = w.lat AND t.lon = w.lon AND t.day = w.day"
+)
