@@ -14,6 +14,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shipwx import __version__
+
 NAMESPACES = ("staging", "production")
 LAKE_CONF = "spark.shipwx.lake.dir"
 
@@ -73,10 +75,12 @@ class Lake:
 
     @classmethod
     def for_inputs(cls, spark: SparkSession, data_dir: str) -> Lake:
-        """A lake of its own for one input folder, so jobs over different
-        inputs never overwrite each other's tables."""
+        """A lake of its own for one input folder (and library version), so
+        jobs over different inputs never overwrite each other's tables and a
+        new release never resumes from state an older one wrote."""
         base = Lake(spark).root
-        tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+        key = f"{data_dir.rstrip('/')}|{__version__}"
+        tag = hashlib.sha1(key.encode()).hexdigest()[:12]
         return cls(spark, f"{base}/inputs_{tag}")
 
     def child(self, name: str) -> Lake:
