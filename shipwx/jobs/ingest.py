@@ -159,8 +159,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = inputs.bronze(spark, data_dir, spread=True)
     if uploaded is not None:
         bronze = bronze.unionByName(uploaded.select(*BRONZE_COLUMNS))
-    silver = lake.overwrite(build_silver(bronze), *inputs.SILVER_TABLE, partition_by="event_date")
-    lake.overwrite(rejected_messages(bronze), *inputs.REJECTS_TABLE)
+    silver, _ = inputs.write_parsed(lake, bronze)
     observations = merge_new_weather(spark, inputs.weather_files(spark, data_dir), lake)
     gold = build_gold(silver, observations)
     return lake.overwrite(gold, *inputs.GOLD_TABLE, partition_by="event_date")

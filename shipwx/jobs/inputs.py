@@ -11,9 +11,15 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from shipwx.plans.gold import build_gold
-from shipwx.plans.messages import build_silver, rejected_messages
+from shipwx.plans.messages import (
+    build_silver,
+    parse_outcomes,
+    rejects_of_outcomes,
+    silver_of_outcomes,
+)
 from shipwx.plans.weather import clean_observations, current_observations, flatten_observations
 from shipwx.sources.parquet import read_table
 from shipwx.store import Lake
@@ -52,7 +58,8 @@ def silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rejected_messages(bronze(spark, data_dir, spread=True))
+    """Rejected bronze rows, from the same stored single parse as silver."""
+    return stored_parsed(spark, data_dir)[1]
 
 
 def weather_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +85,39 @@ def stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "observations", build)
 
 
-def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver of all bronze rows, stored by event_date once per session."""
+PARSED_TABLE = "raw_messages_parsed"
+
+
+def write_parsed(
+    lake: Lake, bronze_rows: DataFrame, table: str = PARSED_TABLE
+) -> tuple[DataFrame, DataFrame]:
+    """Parse bronze once and store silver and rejects together; returns
+    (silver, rejects) read back from storage."""
+    outcomes = parse_outcomes(bronze_rows)
+    lake.overwrite_parsed(outcomes, table)
+    silver_schema = silver_of_outcomes(outcomes).schema
+    rejects_cols = rejects_of_outcomes(outcomes).columns
+    rejects_schema = T.StructType(
+        [outcomes.schema[c] for c in rejects_cols if c != "datetime"]
+        + [T.StructField("datetime_text", T.StringType()), T.StructField("event_date", T.DateType())]
+    )
+    silver_df = lake.read_parsed(table, True, silver_schema)
+    rejects_df = lake.read_parsed(table, False, rejects_schema)
+    return silver_df, rejects_df.withColumnRenamed("datetime_text", "datetime").select(*rejects_cols)
 
-    def build() -> DataFrame:
-        lake = Lake.for_inputs(spark, data_dir)
-        return lake.overwrite(silver(spark, data_dir), *SILVER_TABLE, partition_by="event_date")
 
-    return _once(spark, data_dir, "silver", build)
+def stored_parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(silver, rejects) of all bronze rows, parsed and stored once per session."""
+
+    def build():
+        return write_parsed(Lake.for_inputs(spark, data_dir), bronze(spark, data_dir, spread=True))
+
+    return _once(spark, data_dir, "parsed", build)
+
+
+def stored_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver of all bronze rows, stored by event_date once per session."""
+    return stored_parsed(spark, data_dir)[0]
 
 
 def stored_gold(spark: SparkSession, data_dir: str, signed: bool = False) -> DataFrame:

@@ -17,10 +17,8 @@ from shipwx.store import Lake
 
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every bronze message into silver (stored by event_date); rejects
-    are written beside it with their reason."""
-    lake = Lake.for_inputs(spark, data_dir)
-    lake.overwrite(inputs.rejects(spark, data_dir), *inputs.REJECTS_TABLE)
+    """Parse every bronze message once into silver (stored by event_date)
+    and rejects with their reason, written together in one pass."""
     return inputs.stored_silver(spark, data_dir)
 
 

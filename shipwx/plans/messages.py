@@ -116,9 +116,41 @@ def rejected_messages(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
     )
 
 
-def split_silver_and_rejects(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outputs of one parse; callers persist or write them together."""
-    return build_silver(bronze), rejected_messages(bronze)
+def parse_outcomes(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every bronze row with its parse outcome, for writing silver and rejects
+    in one pass.
+
+    Columns: the silver columns, ``accepted``, ``reject_reason``, and the
+    original ``datetime_text`` and ``raw_message`` (kept for rejected rows
+    only, null otherwise), then ``carry``.
+    """
+    o = _parse_outcomes(bronze, carry).select("o.*")
+    accepted = F.col("reject_reason").isNull()
+    return o.select(
+        *[
+            F.col("_event_time").alias("datetime") if c == "datetime" else F.col(c)
+            for c in ENVELOPE_COLUMNS
+        ],
+        *[F.col(f"_msg.{name}").alias(name) for name, _ in PAYLOAD_FIELDS],
+        F.to_date(F.col("_event_time")).alias("event_date"),
+        accepted.alias("accepted"),
+        "reject_reason",
+        F.when(~accepted, F.col("datetime")).alias("datetime_text"),
+        F.when(~accepted, F.col("raw_message")).alias("raw_message"),
+        *carry,
+    )
+
+
+def silver_of_outcomes(outcomes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return outcomes.where(F.col("accepted")).select(*SILVER_COLUMNS, *carry)
+
+
+def rejects_of_outcomes(outcomes: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return outcomes.where(~F.col("accepted")).select(
+        *[F.col("datetime_text").alias("datetime") if c == "datetime" else F.col(c) for c in BRONZE_COLUMNS],
+        "reject_reason",
+        *carry,
+    )
 
 
 def with_cells(silver: DataFrame, signed: bool = False) -> DataFrame:

@@ -129,6 +129,24 @@ class Lake:
         writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def overwrite_parsed(self, outcomes: DataFrame, table: str) -> None:
+        """Write parse outcomes once, partitioned by ``accepted`` then
+        ``event_date``; each ``accepted=`` folder is itself a table
+        partitioned by ``event_date``."""
+        (
+            outcomes.hint("rebalance", "accepted", "event_date")
+            .write.mode("overwrite")
+            .partitionBy("accepted", "event_date")
+            .parquet(self.path("production", table))
+        )
+
+    def read_parsed(self, table: str, accepted: bool, schema: T.StructType) -> DataFrame:
+        """One side of a table written by overwrite_parsed, or an empty frame."""
+        path = f"{self.path('production', table)}/accepted={'true' if accepted else 'false'}"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def overwrite_partitions(
         self, df: DataFrame, namespace: str, table: str, partition_by: str
     ) -> DataFrame:
