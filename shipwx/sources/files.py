@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 def _whole_files(spark: SparkSession, path: str, glob: str) -> DataFrame:
     return (
-        spark.read.option("wholetext", "true")
-        .option("pathGlobFilter", glob)
-        .text(path)
+        spark.read.option("pathGlobFilter", glob)
+        .text(path, wholetext=True)
         .select(
             F.xxhash64(F.col("_metadata.file_path")).alias("file_id"),
             F.col("_metadata.file_name").alias("file_name"),

@@ -62,7 +62,12 @@ def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["n_fields"].append(len(record))
                 for i in range(width):
                     out[f"f{i}"].append(record[i] if i < len(record) else None)
-        yield pd.DataFrame(out, columns=list(out))
+        yield pd.DataFrame(
+            {
+                k: pd.Series(v, dtype="int64" if k in ("file_id", "line", "n_fields") else "object")
+                for k, v in out.items()
+            }
+        )
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
