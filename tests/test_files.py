@@ -10,6 +10,7 @@ from shipwx.sources.uploads import load_uploads
 
 def test_files_on_storage(spark):
     folder = tempfile.mkdtemp(prefix="shipwx-landing-")
+    # The files below are made up for the test.
     with open(os.path.join(folder, "positions_1.csv"), "w", newline="") as f:
         f.write("device_id,datetime,address_ip,address_port,original_message_id,raw_message\r\n"
                 'st-a,1550066999,192.0.2.1,4000,msg_1,"A,51.5,N,4.5,E,1,2,150218,0.8,E"\r\n')

@@ -13,6 +13,7 @@ T0 = dt.datetime(2019, 2, 1)
 
 
 def _silver(spark, n=400, seed=3):
+    """Made-up ship fixes for the test, with ties, a repeat and id spellings."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

@@ -4,6 +4,7 @@ import datetime as dt
 
 from shipwx.sources.uploads import load_uploads, upload_report
 
+# File contents below are made up for the test, with deliberately malformed records.
 HEADER = "device_id,datetime,address_ip,address_port,original_message_id,raw_message"
 
 

@@ -13,6 +13,7 @@ from shipwx.plans.weather import (
     unparsable_documents,
 )
 
+# Weather documents below are made up for the test, some deliberately cut off.
 R = dt.datetime(2019, 2, 14, 1)
 OBS = '{"datetime":"2019-02-13:01","temp":12.3,"rh":70.0,"wind_spd":5.0,"weather":{"icon":"c01d","code":"800","description":"Clear sky"}}'
 STATION = '{"lat":51.32,"lon":"-4.18","city_name":"CityA","station_id":"ST-001","timezone":"Europe/Brussels","data":[' + OBS + "]}"
