@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -71,7 +72,11 @@ def fill_wind_gaps(observations: DataFrame, model) -> DataFrame:
 
 
 def anchorage_clusters(
-    silver: DataFrame, cell_degrees: float = 0.01, min_messages: int = 10, max_rounds: int = 200
+    silver: DataFrame,
+    cell_degrees: float = 0.01,
+    min_messages: int = 10,
+    max_rounds: int = 200,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Cluster zero-speed fixes into anchorages and ports.
 
@@ -107,7 +112,7 @@ def anchorage_clusters(
     ).select("gy", "gx", "ny", "nx").checkpoint()
     cell_id = F.col("gy") * F.lit(10_000_000) + F.col("gx")
     labels = cells.select("gy", "gx", cell_id.alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         incoming = edges.join(
             labels.select(F.col("gy").alias("ny"), F.col("gx").alias("nx"), F.col("label").alias("nl")),
             ["ny", "nx"],
@@ -115,9 +120,17 @@ def anchorage_clusters(
         updated = labels.join(incoming, ["gy", "gx"], "left").select(
             "gy", "gx", F.least("label", F.coalesce("nl", "label")).alias("label"),
             (F.col("nl") < F.col("label")).alias("_changed"),
-        ).checkpoint()
+        )
+        # Reliable checkpoint every few rounds bounds lineage (and the work
+        # redone after a lost executor); rounds in between stay cached.
+        if i % checkpoint_every == checkpoint_every - 1:
+            updated = updated.checkpoint()
+        else:
+            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
+        done = updated.where("_changed").isEmpty()
+        labels.unpersist()
         labels = updated.drop("_changed")
-        if updated.where("_changed").isEmpty():
+        if done:
             break
     labelled = stopped.join(labels, ["gy", "gx"])
     return (
