@@ -109,7 +109,8 @@ def nearest_asof_join(
     left_time: str,
     right_time: str,
     bucket_seconds: int = 3600,
-    broadcast_max_rows: int | None = 2_000_000,
+    broadcast_max_rows: int | None = 250_000,
+    bounds_broadcast_max_rows: int = 1_000_000,
 ) -> DataFrame:
     """Left-join each left row to the right row of equal keys nearest in time.
 
@@ -118,16 +119,21 @@ def nearest_asof_join(
     name). Left rows with a null key or time get null right columns. Left
     columns must not share names with right columns other than the keys.
 
-    The bounds table (one row per key) and the interval table are broadcast
-    when their counted size is at most ``broadcast_max_rows``; then the left
-    side is never shuffled at all. Counting runs the (small) right-side plan
-    once more, so pass a stored right side.
+    The bounds table (one row per key, four columns) is broadcast when it
+    counts at most ``bounds_broadcast_max_rows`` rows, the interval table
+    (the right row's columns, some hundred bytes) at most
+    ``broadcast_max_rows``; with both broadcast the left side is never
+    shuffled. Above the limits the joins shuffle on their keys, where
+    adaptive execution splits skewed partitions. ``None`` leaves the choice
+    to the planner without counting.
     """
     width = bucket_seconds * 1_000_000
     intervals, bounds = interval_table(
         right, keys, right_time, bucket_seconds, persist=broadcast_max_rows is not None
     )
-    bounds = broadcast_if_small(bounds, broadcast_max_rows)
+    bounds = broadcast_if_small(
+        bounds, None if broadcast_max_rows is None else bounds_broadcast_max_rows
+    )
     right_cols = [c for c in right.columns if c not in keys]
 
     lt2 = F.col("_lt") * 2

@@ -87,3 +87,16 @@ def test_plan_has_no_cartesian_product(spark):
     plan = nearest_asof_join(_msgs(spark, [(1, 1, 1, T(2019, 2, 1))]), obs, ["lat", "lon"], "t", "obs_time")
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in text and "NestedLoop" not in text
+
+
+def test_shuffle_join_fallback_matches_broadcast(spark):
+    rnd = random.Random(5)
+    obs = [(rnd.randint(0, 2), 0, T(2019, 2, 1) + dt.timedelta(minutes=m), f"o{m}", 1.0) for m in range(0, 5000, 47)]
+    obs = list({(o[0], o[1], o[2]): o for o in obs}.values())
+    msgs = [(i, rnd.randint(0, 3), 0, T(2019, 1, 30) + dt.timedelta(minutes=rnd.randint(0, 9000))) for i in range(200)]
+    left, right = _msgs(spark, msgs), _obs(spark, obs)
+    small = nearest_asof_join(left, right, ["lat", "lon"], "t", "obs_time", broadcast_max_rows=0, bounds_broadcast_max_rows=0)
+    plan = small._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
+    got = {r["id"]: r["name"] for r in small.collect()}
+    assert got == _brute(msgs, obs)
