@@ -10,17 +10,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shipwx.functions.time import instant_to_ntz, ntz_to_instant
 from shipwx.jobs import inputs
 from shipwx.jobs.ingest import UPLOADED_BRONZE, load_new_uploads
 from shipwx.plans.gold import build_gold
-from shipwx.plans.messages import build_silver, rejected_messages
+from shipwx.plans.messages import build_silver, parse_outcomes, rejected_messages
 from shipwx.plans.profile import device_counts, reject_reason_counts
 from shipwx.plans.weather import clean_observations, flatten_observations, merge_observations
 from shipwx.plans.weather import unparsable_documents
-from shipwx.schemas import BRONZE_COLUMNS, OBSERVATION_COLUMNS
+from shipwx.schemas import BRONZE_COLUMNS, OBSERVATION_COLUMNS, SILVER_COLUMNS
 from shipwx.store import Lake, read_latest, write_next_version
 
 SESSION_GAP = "30 minutes 1 microsecond"
@@ -82,14 +83,50 @@ def _stream_lake(spark: SparkSession, data_dir: str, name: str) -> Lake:
 
 
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse arriving bronze rows into silver (by event_date) and rejects."""
+    """Parse arriving bronze rows once per micro-batch into silver (by
+    event_date) and rejects.
+
+    Each batch's outcomes go to one table partitioned by (accepted,
+    event_date, batch_id) with dynamic partition overwrite, so a batch
+    replayed after a failure rewrites exactly its own partitions.
+    """
+    lake = _stream_lake(spark, data_dir, "silver")
+    path = lake.path("production", "raw_messages_parsed")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (
+            parse_outcomes(batch)
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("accepted", "event_date", "batch_id")
+            .parquet(path)
+        )
+
+    q = (
+        table_stream(spark, data_dir, "position_messages")
+        .writeStream.foreachBatch(write)
+        .option("checkpointLocation", _checkpoint(lake, "silver"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _finish(q)
+    schema = build_silver(inputs.bronze(spark, data_dir)).schema
+    silver = lake.read_parsed("raw_messages_parsed", True, T.StructType(
+        schema.fields + [T.StructField("batch_id", T.LongType())]
+    ))
+    return silver.select(*SILVER_COLUMNS)
+
+
+def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejects side output of stream_silver (run it first)."""
     lake = _stream_lake(spark, data_dir, "silver")
-    bronze = table_stream(spark, data_dir, "position_messages")
-    _finish(
-        _file_sink(build_silver(bronze), lake, "silver", inputs.SILVER_TABLE, "event_date"),
-        _file_sink(rejected_messages(bronze), lake, "rejects", inputs.REJECTS_TABLE, None),
+    path = f"{lake.path('production', 'raw_messages_parsed')}/accepted=false"
+    rejected = spark.read.parquet(path)
+    return rejected.select(
+        *[F.col("datetime_text").alias("datetime") if c == "datetime" else F.col(c) for c in BRONZE_COLUMNS],
+        "reject_reason",
     )
-    return spark.read.parquet(lake.path(*inputs.SILVER_TABLE))
 
 
 def stream_gold_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:

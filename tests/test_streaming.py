@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from shipwx.jobs import inputs
-from shipwx.plans.messages import build_silver
+from shipwx.plans.messages import build_silver, rejected_messages
 from shipwx.plans.profile import device_counts
 from shipwx.streaming import jobs as streams
 from tests.compare import assert_same_frames
@@ -37,6 +37,7 @@ def test_streams_equal_batch_and_restart_adds_nothing(spark, data_root):
     batch_silver = build_silver(inputs.bronze(spark, src))
     assert _same(streams.stream_silver(spark, split), batch_silver)
     assert _same(streams.stream_silver(spark, split), batch_silver)
+    assert _same(streams.stream_rejects(spark, split), rejected_messages(inputs.bronze(spark, src)))
     assert _same(streams.stream_device_counts(spark, split), device_counts(inputs.bronze(spark, src)))
     sessions = streams.stream_ship_sessions(spark, split)
     from shipwx.plans.tracks import voyage_segments
