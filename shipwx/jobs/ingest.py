@@ -11,12 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipwx.jobs import inputs
 from shipwx.plans.gold import build_gold, enrichment_side
-from shipwx.plans.messages import build_silver, rejected_messages
+from shipwx.plans.messages import (
+    build_silver,
+    parse_outcomes,
+    rejects_of_outcomes,
+    silver_of_outcomes,
+)
 from shipwx.plans.weather import (
     clean_observations,
     current_observations,
@@ -98,15 +104,20 @@ def append_new_silver(spark: SparkSession, uploaded: DataFrame, lake: Lake) -> D
     done = _ids(lake, SILVER_LEDGER)
     if done is not None:
         pending = pending.join(done, "file_id", "left_anti")
-    pending = pending.persist()
-    if pending.take(1):
-        silver = build_silver(pending, carry=("file_id",))
-        lake.overwrite_partitions(silver, *UPLOADED_SILVER, partition_by="file_id")
-        rejects = rejected_messages(pending, carry=("file_id",))
-        lake.overwrite_partitions(rejects, *UPLOADED_REJECTS, partition_by="file_id")
-        files = pending.select("file_id").distinct().withColumn("parsed_at", F.current_timestamp())
+    carry = ("file_id",)
+    # New files only, so the parsed batch is small: cache it and write silver
+    # and rejects from one parse.
+    outcomes = parse_outcomes(pending, carry=carry).persist(StorageLevel.MEMORY_AND_DISK)
+    if outcomes.take(1):
+        lake.overwrite_partitions(
+            silver_of_outcomes(outcomes, carry), *UPLOADED_SILVER, partition_by="file_id"
+        )
+        lake.overwrite_partitions(
+            rejects_of_outcomes(outcomes, carry), *UPLOADED_REJECTS, partition_by="file_id"
+        )
+        files = outcomes.select("file_id").distinct().withColumn("parsed_at", F.current_timestamp())
         lake.overwrite_partitions(files.select("parsed_at", "file_id"), *SILVER_LEDGER, partition_by="file_id")
-    pending.unpersist()
+    outcomes.unpersist()
     if not lake.exists(*UPLOADED_SILVER):
         return None
     return lake.read(*UPLOADED_SILVER)
