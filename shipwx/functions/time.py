@@ -78,3 +78,10 @@ def instant_to_ntz(ts: Column) -> Column:
     """A zoned instant as its UTC wall time (TIMESTAMP_NTZ), zone-independent."""
     seconds = (F.unix_micros(ts).cast("decimal(38,0)") / 1_000_000).cast("decimal(18,6)")
     return F.expr(EPOCH_NTZ) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
+def ntz_literal(value) -> Column:
+    """A TIMESTAMP_NTZ literal from a ``datetime`` or ``date``, independent of
+    the session and process time zones (it goes through ISO text)."""
+    text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"
+    return F.lit(text).cast("timestamp_ntz")

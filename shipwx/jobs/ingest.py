@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shipwx.functions.time import ntz_literal
 from shipwx.jobs import inputs
 from shipwx.plans.gold import build_gold, enrichment_side
 from shipwx.plans.messages import (
@@ -217,7 +218,7 @@ def late_weather_refresh(
     full rebuild over all files."""
     lake = Lake.for_inputs(spark, data_dir).child("late_refresh")
     files = inputs.weather_files(spark, data_dir)
-    received_before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    received_before = F.col("received_at") < ntz_literal(cutoff)
     silver = inputs.stored_silver(spark, data_dir)
     obs_before = merge_new_weather(spark, files.where(received_before), lake)
     gold_table = ("production", "raw_messages_cleaned_weather")

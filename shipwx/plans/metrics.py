@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipwx.functions.time import ntz_literal
 from shipwx.plans.gold import GOLD_SQL, NEAREST_OBSERVATION_SQL
 from shipwx.plans.messages import SILVER_SQL
 from shipwx.plans.weather import CURRENT_OBSERVATIONS_SQL
@@ -38,8 +39,8 @@ def ship_day_rows(gold: DataFrame, ship: str = DEFAULT_SHIP, day: dt.date = DEFA
     return gold.where(
         (F.col("event_date") == F.lit(day))
         & (F.col("device_id") == F.lit(ship))
-        & (F.col("datetime") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("datetime") < F.lit(end).cast("timestamp_ntz"))
+        & (F.col("datetime") >= ntz_literal(start))
+        & (F.col("datetime") < ntz_literal(end))
     )
 
 
@@ -48,8 +49,8 @@ def day_rows(gold: DataFrame, day: dt.date = DEFAULT_DAY) -> DataFrame:
     end = start + dt.timedelta(days=1)
     return gold.where(
         (F.col("event_date") == F.lit(day))
-        & (F.col("datetime") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("datetime") < F.lit(end).cast("timestamp_ntz"))
+        & (F.col("datetime") >= ntz_literal(start))
+        & (F.col("datetime") < ntz_literal(end))
     )
 
 
