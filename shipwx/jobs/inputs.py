@@ -25,8 +25,6 @@ from shipwx.sources.parquet import read_table
 from shipwx.store import Lake
 
 BRONZE_TABLE = ("staging", "raw_messages")
-SILVER_TABLE = ("production", "raw_messages_cleaned")
-REJECTS_TABLE = ("production", "raw_messages_rejected")
 OBSERVATIONS_TABLE = ("production", "weather_observations")
 GOLD_TABLE = ("production", "raw_messages_cleaned_weather")
 SIGNED_GOLD_TABLE = ("production", "raw_messages_cleaned_weather_signed")
