@@ -117,12 +117,19 @@ def anchorage_clusters(
             labels.select(F.col("gy").alias("ny"), F.col("gx").alias("nx"), F.col("label").alias("nl")),
             ["ny", "nx"],
         ).groupBy("gy", "gx").agg(F.min("nl").alias("nl"))
-        updated = labels.join(incoming, ["gy", "gx"], "left").select(
-            "gy", "gx", F.least("label", F.coalesce("nl", "label")).alias("label"),
-            (F.col("nl") < F.col("label")).alias("_changed"),
+        hooked = labels.join(incoming, ["gy", "gx"], "left").select(
+            "gy", "gx", "label", F.least("label", F.coalesce("nl", "label")).alias("hooked")
+        )
+        # Jump: a label names a cell; that cell's current label is at least
+        # as small, so adopting it shortens chains and cuts the rounds needed.
+        pointers = labels.select(
+            (F.col("gy") * F.lit(10_000_000) + F.col("gx")).alias("hooked"), F.col("label").alias("jl")
+        )
+        updated = hooked.join(pointers, "hooked", "left").select(
+            "gy", "gx",
+            F.least("hooked", F.coalesce("jl", "hooked")).alias("label"),
+            (F.least("hooked", F.coalesce("jl", "hooked")) < F.col("label")).alias("_changed"),
         )
-        # Reliable checkpoint every few rounds bounds lineage (and the work
-        # redone after a lost executor); rounds in between stay cached.
         if i % checkpoint_every == checkpoint_every - 1:
             updated = updated.checkpoint()
         else:
