@@ -41,5 +41,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = small.select("link.*").where("node != to").distinct().checkpoint()
         state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if state == seen:
-            return links.select("node", F.col("to").alias("component"))
+            roots = links.select(F.col("to").alias("node"), F.col("to").alias("component")).distinct()
+            return links.select("node", F.col("to").alias("component")).unionByName(roots)
         seen = state
