@@ -7,9 +7,10 @@ cut into groups of parts, some group differs in few parts only; every group
 therefore gives one signature for each choice of parts left out. Similar sets
 share a signature for certain, and those that share one are compared exactly.
 
-No bucket of equal signatures is expanded into all its pairs. Neighbours in a
-bucket are compared first; once they are linked, the bucket is settled, and
-only buckets that still hold several components are looked at again.
+No bucket of equal signatures is expanded into pairs. A bucket only links its
+members in a row; sets connected this way form a cluster, and all links lie
+within clusters. Each cluster is compared exactly, in blocks of bounded size
+that return no more links than they hold sets.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,11 @@ from shipwx.llm.common import read_table, stored
 from shipwx.llm.lattice import text_groups
 from shipwx.operators.components import connected_components
 
+#: Sets compared with as many others in one task.
+BLOCK = 512
+#: Rows of two or three numbers each that may be sent to every executor; larger tables are shuffled.
+MOST_BROADCAST = 1_000_000
+
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -94,8 +101,9 @@ def set_number(shingles: np.ndarray) -> int:
 class Scheme(NamedTuple):
     """How the domain is cut for one band: ``groups`` of ``parts``, any ``left_out`` of which may differ.
 
-    ``spare`` groups more than needed are similar, so signatures of no
-    shingles, which strangers share, can go where a set has few of them.
+    ``spare`` groups more than needed are similar. So where at most that many
+    groups of a set give signatures without any rare shingle, which strangers
+    share, these can go: a similar set still shares another signature.
     """
 
     groups: int
@@ -127,17 +135,30 @@ class Bands:
         ways = []
         for left_out in range(min(differ, 3) + 1):
             needed = differ // (left_out + 1) + 1
-            spare = 4 if needed > 12 else 0
             for parts in range(left_out + 1, 8):
+                # With many groups some are bound to be empty; the spare ones outnumber these.
+                held = least * (parts - left_out) / (needed * parts)
+                empty = needed * math.comb(parts, left_out) * math.exp(-held)
+                spare = math.ceil(3 + empty + 5 * math.sqrt(empty)) if needed > 12 else 0
                 groups = needed + spare
                 held = least * (parts - left_out) / (groups * parts)
                 ways.append((held < (5 if spare else 9), groups * math.comb(parts, left_out), -held, Scheme(groups, parts, left_out, spare)))
         return min(ways)[3]
 
 
-def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """All signatures of a set, for its own band and the next."""
+def signatures(shingles: np.ndarray, common: np.ndarray, bands: Bands) -> np.ndarray:
+    """All signatures of a set, for its own band and the next.
+
+    ``common`` (sorted) are shingles that very many sets have. Any choice of
+    them keeps the join exact; a good one saves comparing documents that share
+    a passage only.
+    """
     mixed, high, out = _mix(shingles), shingles >> np.uint64(32), []
+    rare = np.ones(len(shingles) + 1, dtype=np.int64)
+    if len(common):
+        rare[1:] = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] != shingles
+    rare[0] = 0
+    rare = np.cumsum(rare)
     own = bands.of(len(shingles))
     for band in (own, own + 1):
         scheme = bands.scheme(band)
@@ -146,13 +167,13 @@ def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
         cuts = np.searchsorted(high * np.uint64(cells) >> np.uint64(32), np.arange(cells + 1))
         sums = np.append(np.uint64(0), np.cumsum(mixed, dtype=np.uint64))[cuts]
         held = (sums[1:] - sums[:-1]).reshape(scheme.groups, scheme.parts)
-        sizes = np.diff(cuts).reshape(held.shape)
+        sizes = np.diff(rare[cuts]).reshape(held.shape)
         keep = list(combinations(range(scheme.parts), scheme.parts - scheme.left_out))
         chosen = np.stack([held[:, list(c)].sum(axis=1, dtype=np.uint64) for c in keep], axis=1)
-        empty = np.stack([sizes[:, list(c)].sum(axis=1) for c in keep], axis=1) == 0
+        plain = np.stack([sizes[:, list(c)].sum(axis=1) for c in keep], axis=1) == 0
         place = np.arange(chosen.size, dtype=np.uint64).reshape(chosen.shape) + np.uint64(band << 32)
         found = _mix(chosen + _mix(place))
-        out.append(found[~empty] if empty.any(axis=1).sum() <= scheme.spare else found.ravel())
+        out.append(found[~plain] if plain.any(axis=1).sum() <= scheme.spare else found.ravel())
     return np.concatenate(out).view(np.int64)
 
 
@@ -173,12 +194,29 @@ def shingle_counts(documents: DataFrame, width: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long, set long")
 
 
-def shared_signatures(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """signature, set and the set before it, for signatures that several sets have.
+def common_shingles(documents: DataFrame, width: int, sampled: int = 20_000, least: int = 4) -> np.ndarray:
+    """Sorted shingles that at least ``least`` of about ``sampled`` documents have."""
+    share = sampled / max(documents.count(), 1)
+    drawn = documents.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < F.lit(share * 1_000_000))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, texts in text_groups(batch):
+                sets = shingle_sets(texts, width)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64))], names=["shingle"])
+
+    counts = drawn.select("text").mapInArrow(read, "shingle long").groupBy("shingle").count()
+    found = counts.where(F.col("count") >= least).select("shingle").toPandas()["shingle"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+
+
+def neighbours_by_signature(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Distinct pairs ``a`` and ``b`` of sets that are next to each other in a bucket of one signature.
 
     Equal sets are sent on once per task, so copies don't fill a bucket. Rows
     arrive sorted and are compared with their neighbours as they stream by.
     """
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, sent = Bands(percent), set()
@@ -189,102 +227,88 @@ def shared_signatures(documents: DataFrame, width: int, percent: int) -> DataFra
                     if len(shingles) and (number := set_number(shingles)) not in sent:
                         sent.add(number)
                         numbers.append(number)
-                        found.append(signatures(shingles, bands))
+                        found.append(signatures(shingles, common.value, bands))
                 if found:
                     sets = np.repeat(np.array(numbers, dtype=np.int64), [len(f) for f in found])
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(sets)], names=["signature", "set"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, sets, before, follows = (np.zeros(0, t) for t in (np.int64, np.int64, np.int64, bool))
+        keys, sets = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             # The last row of what came before waits here for its successor.
-            keys = np.append(keys, batch.column(0).to_numpy())
-            sets = np.append(sets, batch.column(1).to_numpy())
-            differs = (keys[1:] == keys[:-1]) & (sets[1:] != sets[:-1])
-            known = max(len(before), 1)
-            before = np.append(before if len(before) else 0, sets[:-1][known - 1 :])
-            follows = np.append(follows if len(follows) else False, differs[known - 1 :])
-            shared = np.append(follows[:-1] | differs, False)
-            yield members(keys[shared], sets[shared], before[shared], follows[shared])
-            keys, sets, before, follows = (x[-1:] for x in (keys, sets, before, follows))
-        yield members(keys[follows], sets[follows], before[follows], follows[follows])
-
-    def members(keys: np.ndarray, sets: np.ndarray, before: np.ndarray, follows: np.ndarray) -> pa.RecordBatch:
-        columns = [pa.array(keys), pa.array(sets), pa.array(before, mask=~follows)]
-        return pa.RecordBatch.from_arrays(columns, names=["signature", "set", "before"])
+            keys = np.append(keys[-1:], batch.column(0).to_numpy())
+            sets = np.append(sets[-1:], batch.column(1).to_numpy())
+            both = (keys[1:] == keys[:-1]) & (sets[1:] != sets[:-1])
+            yield pa.RecordBatch.from_arrays([pa.array(sets[:-1][both]), pa.array(sets[1:][both])], names=["a", "b"])
 
     signed = documents.select("text").mapInArrow(sign, "signature long, set long")
     ordered = signed.repartition("signature").sortWithinPartitions("signature", "set")
-    return ordered.mapInArrow(neighbours, "signature long, set long, before long")
+    return ordered.mapInArrow(neighbours, "a long, b long").distinct()
 
 
-def shingles_of(documents: DataFrame, examples: DataFrame, width: int) -> DataFrame:
-    """``set`` and its sorted shingles, read from one example document (doc_id) of each set."""
+def spanning_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links (place in ``left``, place in ``right``) that connect all similar sets of the two lists.
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, texts in text_groups(batch):
-                sets = shingle_sets(texts, width)
-                ends = pa.array(np.cumsum([0, *map(len, sets)]), pa.int32())
-                arrays = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(sets).view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("set").slice(first, len(texts)), pa.array([set_number(s) for s in sets]), arrays],
-                    names=["set", "found", "shingles"],
-                )
-
-    texts = documents.select("doc_id", "text").join(examples.hint("shuffle_hash"), "doc_id").select("set", "text")
-    found = texts.mapInArrow(read, "set long, found long, shingles array<long>")
-    return found.where("set = found").select("set", "shingles").dropDuplicates(["set"])
-
-
-def similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a`` and ``b`` of sets whose similarity reaches ``percent`` / 100, compared exactly."""
-    both = pairs.join(shingles.select(F.col("set").alias("a"), F.col("shingles").alias("of_a")), "a").join(
-        shingles.select(F.col("set").alias("b"), F.col("shingles").alias("of_b")), "b"
-    )
-    common = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    sized = both.select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("sizes"))
-    return sized.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
-
-
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """Distinct pairs, smaller set first, that no component holds yet."""
-    of = lambda end: components.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
-    ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return (
-        ordered.join(of("a"), "a", "left").join(of("b"), "b", "left")
-        .where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
-        .select("a", "b")
-    )
-
-
-def link_sets(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """Components (``node``, ``component``) of similar sets among the ``members`` of shared signatures.
-
-    First every set meets the neighbour it shares most signatures with, then
-    all other neighbours in another component. What is left are buckets whose
-    members still lie apart; there all pairs between components are compared,
-    so no link is lost.
+    Intersections of all sets at once are products of 0/1 matrices, whose
+    columns are the shingles that more than one set has.
+    """
+    sizes = np.array([len(s) for s in left + right])
+    shingles, column = np.unique(np.concatenate(left + right), return_inverse=True)
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    often = np.bincount(column, minlength=len(shingles)) > 1
+    column = (np.cumsum(often) - 1)[column[often[column]]], row[often[column]]
+    common = np.zeros((len(left), len(right)), dtype=np.float32)
+    by_column = np.argsort(column[0], kind="stable")
+    columns, rows = column[0][by_column], column[1][by_column]
+    for start in range(0, int(often.sum()), 8192):
+        a, b = np.searchsorted(columns, [start, start + 8192])
+        held = np.zeros((len(sizes), 8192), dtype=np.float32)
+        held[rows[a:b], columns[a:b] - start] = 1
+        common += held[: len(left)] @ held[len(left) :].T
+    union = sizes[: len(left), None] + sizes[None, len(left) :] - common
+    linked = 100 * common.astype(np.float64) >= percent * union
+    none = len(left)
+    of_left, of_right = np.arange(none), np.full(len(right), none)
+    while True:
+        of_right = np.where(linked, of_left[:, None], none).min(axis=0)
+        nearer = np.minimum(of_left, np.where(linked, of_right[None, :], none).min(axis=1))
+        if (nearer == of_left).all():
+            break
+        of_left = nearer
+    # A set's label is the first left set of its component. Left sets reach theirs by way of any right one.
+    links = [(int(x), j) for j, x in enumerate(of_right) if x < none]
+    moved = np.nonzero(of_left != np.arange(none))[0]
+    return links + [(int(i), int(linked[i].argmax())) for i in moved]
+
+
+def link_clusters(documents: DataFrame, clustered: DataFrame, width: int, percent: int) -> DataFrame:
+    """All sets' links ``a`` and ``b`` within clusters, enough to connect what is similar.
+
+    ``clustered`` has set, cluster and doc_id, one document that shows the set.
     """
-    beside = members.where("before IS NOT NULL").groupBy("set", "before").count()
-    beside = stored(beside.select(F.col("set").alias("b"), F.col("before").alias("a"), "count"), "near-neighbours")
-    closest = beside.groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-    links = stored(similar(closest, shingles, percent), "near-links")
-    components = connected_components(links)
-    untried = _apart(beside.join(closest, ["a", "b"], "left_anti"), components)
-    links = stored(links.unionByName(similar(untried, shingles, percent)), "near-links")
-    components = connected_components(links)
-
-    owned = members.select("signature", "set").join(components.withColumnRenamed("node", "set"), "set", "left")
-    owned = stored(owned.withColumn("component", F.coalesce("component", "set")), "near-members")
-    split = owned.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    owned = owned.join(split.select("signature"), "signature", "left_semi")
-    other = owned.select("signature", F.col("set").alias("other"), F.col("component").alias("apart"))
-    across = owned.join(other, "signature").where("component < apart").select(F.col("set").alias("a"), F.col("other").alias("b"))
-    tried = beside.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    rest = _apart(across, components).join(tried, ["a", "b"], "left_anti")
-    found = stored(similar(rest, shingles, percent), "near-links")
-    return connected_components(links.unionByName(found)) if not found.isEmpty() else components
+    sizes = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    if clustered.count() <= MOST_BROADCAST:
+        clustered = F.broadcast(clustered)
+    texts = documents.select("doc_id", "text").join(clustered, "doc_id").join(sizes, "cluster")
+    # Each block meets every other once: as (x, y) with x <= y, sent by both.
+    dealt = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        sets = shingle_sets(group["text"].tolist(), width)
+        numbers = group["set"].to_numpy()
+        # A doc_id with several texts brings some that are not the set's own.
+        right_text = np.array([set_number(s) == n for s, n in zip(sets, numbers)])
+        left, right = (np.nonzero(right_text & (group["own"] == group[c]).to_numpy())[0] for c in "xy")
+        if not len(left) or not len(right):
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        links = spanning_links([sets[i] for i in left], [sets[i] for i in right], percent)
+        ends = np.array(links, dtype=np.int64).reshape(-1, 2)
+        found = pd.DataFrame({"a": numbers[left[ends[:, 0]]], "b": numbers[right[ends[:, 1]]]})
+        return found[found["a"] != found["b"]]
+
+    return dealt.select("cluster", "x", "y", "own", "set", "text").groupBy("cluster", "x", "y").applyInPandas(compare, "a long, b long")
 
 
 def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -295,14 +319,15 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     group and their component is null.
     """
     counts = stored(shingle_counts(documents, width), "near-counts")
-    members = stored(shared_signatures(documents, width, percent), "near-signatures")
+    pairs = stored(neighbours_by_signature(documents, width, percent), "near-neighbours")
     first = counts.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    examples = first.join(members.select("set").distinct(), "set", "left_semi")
-    shingles = stored(shingles_of(documents, examples, width), "near-shingles")
-    components = link_sets(members, shingles, percent)
+    clusters = connected_components(pairs).select(F.col("node").alias("set"), F.col("component").alias("cluster"))
+    clustered = stored(first.join(clusters, "set"), "near-clusters")
+    links = stored(link_clusters(documents, clustered, width, percent), "near-links")
+    components = connected_components(links).withColumnRenamed("node", "set")
 
     group = F.coalesce("component", "set").alias("group")
-    grouped = first.join(components.withColumnRenamed("node", "set"), "set", "left").select("set", "doc_id", group)
+    grouped = first.join(components, "set", "left").select("set", "doc_id", group)
     smallest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     named = stored(grouped.join(smallest, "group").select("set", "component_id"), "near-groups")
     return counts.join(named, "set", "left").select(
@@ -316,8 +341,9 @@ def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
     Rows without a doc_id stay.
     """
     groups = near_copy_groups(documents, width, percent)
-    extra = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return documents.join(extra.hint("shuffle_hash"), "doc_id", "left_anti")
+    extra = stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "near-extra")
+    few = extra.count() <= MOST_BROADCAST
+    return documents.join(F.broadcast(extra) if few else extra, "doc_id", "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ class CachedTokenizer:
         self.feed = self._whole("\n")
         self.feed_id = int.from_bytes(self.feed, "little")
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, limit=900_000)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
@@ -82,10 +82,12 @@ class CachedTokenizer:
         return [self._joined(text, lines) for text, lines in zip(texts, split)]
 
     def _joined(self, text: str, lines: list[list[str]]) -> bytes:
-        known = [[self.words[w] for w in line] for line in lines]
-        if any(None in line for line in known) or any(s in text for s in self.specials):
-            return self._whole(text)
-        return self.feed.join(map(b"".join, known))
+        if not any(s in text for s in self.specials):
+            try:
+                return self.feed.join([b"".join(map(self.words.__getitem__, line)) for line in lines])
+            except TypeError:  # a word without ids of its own
+                pass
+        return self._whole(text)
 
 
 @lru_cache(maxsize=1)
