@@ -11,9 +11,9 @@ EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # Seconds since the epoch of 10000-01-01 00:00:00, the first instant past year 9999.
 END_OF_YEAR_9999_SECONDS = 253402300800
 
-_EPOCH_TEXT = r"^[0-9]+([.][0-9]+)?$"
+_EPOCH_TEXT = r"^[0-9]+([.][0-9]+)?\z"
 _SURROUNDING_BLANKS = r"^\s+|\s+$"
-_HOUR_KEY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}):([0-9]{2})$"
+_HOUR_KEY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}):([0-9]{2})\z"
 
 
 def epoch_text_to_timestamp(text: Column) -> Column:

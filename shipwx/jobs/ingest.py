@@ -10,6 +10,7 @@ written after the data, records what is done.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -168,7 +169,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     again; a run with no new files rebuilds the same tables."""
     lake = Lake.for_inputs(spark, data_dir).child("refresh")
     uploaded = load_new_uploads(spark, inputs.uploads(spark, data_dir), lake)
-    bronze = inputs.bronze(spark, data_dir, spread=True)
+    bronze = inputs.bronze(spark, data_dir)
     if uploaded is not None:
         bronze = bronze.unionByName(uploaded.select(*BRONZE_COLUMNS))
     silver, _ = inputs.write_parsed(lake, bronze)
@@ -216,7 +217,7 @@ def late_weather_refresh(
     """Build gold from weather received before ``cutoff``, then merge the late
     files and recompute only the affected event days; the result equals a
     full rebuild over all files."""
-    lake = Lake.for_inputs(spark, data_dir).child("late_refresh")
+    lake = Lake.for_inputs(spark, data_dir).child(f"late_refresh_{uuid.uuid4().hex}")
     files = inputs.weather_files(spark, data_dir)
     received_before = F.col("received_at") < ntz_literal(cutoff)
     silver = inputs.stored_silver(spark, data_dir)

@@ -3,7 +3,7 @@
 Silver is a pure projection of bronze and is recomputed where needed (the
 scan is pruned to the columns used). Observations and gold need shuffles, so
 each is built once per session and input folder, written to the input's lake
-and then read back by every report that uses it.
+as a build of its own and then read back by every report that uses it.
 """
 
 from __future__ import annotations
@@ -33,26 +33,25 @@ _built: dict[tuple[str, str, str], DataFrame] = {}
 _lock = threading.RLock()
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    return read_table(spark, data_dir, name, spread=spread)
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name)
 
 
-def bronze(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
-    """Bronze messages; ``spread`` parallelises a scan that has too few splits,
-    for jobs that parse every payload."""
-    return read_input(spark, data_dir, "position_messages", spread=spread)
+def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze messages."""
+    return read_input(spark, data_dir, "position_messages")
 
 
 def uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "message_uploads", spread=True)
+    return read_input(spark, data_dir, "message_uploads")
 
 
 def weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_input(spark, data_dir, "weather_files", spread=True)
+    return read_input(spark, data_dir, "weather_files")
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_silver(bronze(spark, data_dir, spread=True))
+    return build_silver(bronze(spark, data_dir))
 
 
 def rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,15 @@ def _once(spark: SparkSession, data_dir: str, name: str, build) -> DataFrame:
         return _built[key]
 
 
+def stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze as it is now, staged as a layer table once per session."""
+
+    def build() -> DataFrame:
+        return Lake.for_inputs(spark, data_dir).overwrite(bronze(spark, data_dir), *BRONZE_TABLE)
+
+    return _once(spark, data_dir, "bronze", build)
+
+
 def stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current observations of all weather files, stored once per session."""
 
@@ -92,15 +100,15 @@ def write_parsed(
     """Parse bronze once and store silver and rejects together; returns
     (silver, rejects) read back from storage."""
     outcomes = parse_outcomes(bronze_rows)
-    lake.overwrite_parsed(outcomes, table)
+    folder = lake.overwrite_parsed(outcomes, table)
     silver_schema = silver_of_outcomes(outcomes).schema
     rejects_cols = rejects_of_outcomes(outcomes).columns
     rejects_schema = T.StructType(
         [outcomes.schema[c] for c in rejects_cols if c != "datetime"]
         + [T.StructField("datetime_text", T.StringType()), T.StructField("event_date", T.DateType())]
     )
-    silver_df = lake.read_parsed(table, True, silver_schema)
-    rejects_df = lake.read_parsed(table, False, rejects_schema)
+    silver_df = lake.read_parsed(folder, True, silver_schema)
+    rejects_df = lake.read_parsed(folder, False, rejects_schema)
     return silver_df, rejects_df.withColumnRenamed("datetime_text", "datetime").select(*rejects_cols)
 
 
@@ -108,7 +116,7 @@ def stored_parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     """(silver, rejects) of all bronze rows, parsed and stored once per session."""
 
     def build():
-        return write_parsed(Lake.for_inputs(spark, data_dir), bronze(spark, data_dir, spread=True))
+        return write_parsed(Lake.for_inputs(spark, data_dir), bronze(spark, data_dir))
 
     return _once(spark, data_dir, "parsed", build)
 

@@ -4,6 +4,7 @@ observations and gold."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,8 +106,7 @@ def layer_table_scan(
     """
     lake = Lake.for_inputs(spark, data_dir)
     lake.path(namespace, table)
-    if not lake.exists(*inputs.BRONZE_TABLE):
-        lake.overwrite(inputs.bronze(spark, data_dir), *inputs.BRONZE_TABLE)
+    inputs.stored_bronze(spark, data_dir)
     return lake.read(namespace, table)
 
 
@@ -136,14 +136,14 @@ def gold_day_backfill(
 
     Only silver rows of those days are enriched (the partition filter prunes
     the silver scan), against all observations, since the nearest one may lie
-    outside the range. The days are replaced in a gold table by dynamic
-    partition overwrite; its other partitions keep their files.
+    outside the range. They go into a copy of gold without these days, so a day
+    that has no rows any more ends up empty; gold itself keeps its files.
     """
-    lake = Lake.for_inputs(spark, data_dir)
-    table = ("production", "raw_messages_cleaned_weather_backfill")
-    if not lake.exists(*table):
-        lake.overwrite(inputs.stored_gold(spark, data_dir), *table, partition_by="event_date")
+    lake = Lake.for_inputs(spark, data_dir).child(f"backfill_{uuid.uuid4().hex}")
+    table = ("production", "raw_messages_cleaned_weather")
     in_range = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
+    others = inputs.stored_gold(spark, data_dir).where(~in_range | F.col("event_date").isNull())
+    lake.overwrite(others, *table, partition_by="event_date")
     silver = inputs.stored_silver(spark, data_dir).where(in_range)
     rebuilt = gold_plan.build_gold(silver, inputs.stored_observations(spark, data_dir))
     stored = lake.overwrite_partitions(rebuilt, *table, partition_by="event_date")
@@ -153,6 +153,6 @@ def gold_day_backfill(
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export gold to a headed CSV folder and read it back with gold's schema."""
     gold = inputs.stored_gold(spark, data_dir)
-    path = Lake.for_inputs(spark, data_dir).root + "/exports/gold_csv"
+    path = f"{Lake.for_inputs(spark, data_dir).root}/exports/gold_csv_{uuid.uuid4().hex}"
     write_csv_folder(gold, path)
     return read_csv_folder(spark, path, gold.schema)

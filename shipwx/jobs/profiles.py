@@ -29,7 +29,7 @@ def approx_top_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.parse_quality(inputs.bronze(spark, data_dir, spread=True))
+    return profile.parse_quality(inputs.bronze(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import Imputer, VectorAssembler
@@ -10,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shipwx.operators.components import connected_components
 from shipwx.store import ensure_checkpoint_dir
 
 WIND_FEATURES = [
@@ -71,77 +71,35 @@ def fill_wind_gaps(observations: DataFrame, model) -> DataFrame:
     )
 
 
-def anchorage_clusters(
-    silver: DataFrame,
-    cell_degrees: float = 0.01,
-    min_messages: int = 10,
-    max_rounds: int = 200,
-    checkpoint_every: int = 5,
-) -> DataFrame:
-    """Cluster zero-speed fixes into anchorages and ports.
+def anchorage_clusters(silver: DataFrame, cell_degrees: float = 0.01) -> DataFrame:
+    """Cluster all zero-speed fixes into anchorages and ports.
 
     Fixes are binned into a fine grid; occupied grid cells that touch
-    (8-neighbourhood) form one cluster. Labels spread by repeated
-    min-label joins until no label changes (connected components); each
-    round is checkpointed, so lineage stays short and a lost executor only
-    recomputes one round. Work per round is proportional to the number of
-    occupied cells, not messages.
+    (8-neighbourhood) form one cluster, named after its first cell. Work grows
+    with the number of occupied cells, not messages. Every fix is in a cluster;
+    one without a ship counts as a message but not as a ship.
     """
-    ensure_checkpoint_dir(silver.sparkSession)
-    stopped = silver.where(
-        (F.col("speed_over_ground_d") == 0) & F.col("device_id").isNotNull()
-    ).select(
-        "device_id",
-        "latitude",
-        "longitude",
-        F.floor(F.col("latitude") / cell_degrees).cast("long").alias("gy"),
-        F.floor(F.col("longitude") / cell_degrees).cast("long").alias("gx"),
+    cell = F.struct(
+        F.floor(F.col("latitude") / cell_degrees).cast("long").alias("y"),
+        F.floor(F.col("longitude") / cell_degrees).cast("long").alias("x"),
     )
-    cells = stopped.groupBy("gy", "gx").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum("latitude").alias("sum_lat"),
-        F.sum("longitude").alias("sum_lon"),
-    ).checkpoint()
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
-                        for dy in (-1, 0, 1) for dx in (-1, 0, 1) if (dy, dx) != (0, 0)])
-    probes = cells.select("gy", "gx", F.inline(offsets)).select(
-        "gy", "gx", (F.col("gy") + F.col("dy")).alias("ny"), (F.col("gx") + F.col("dx")).alias("nx")
+    stopped = silver.where(F.col("speed_over_ground_d") == 0).select(
+        "device_id", "latitude", "longitude", cell.alias("cell")
     )
-    edges = probes.join(
-        cells.select(F.col("gy").alias("ny"), F.col("gx").alias("nx")), ["ny", "nx"]
-    ).select("gy", "gx", "ny", "nx").checkpoint()
-    cell_id = F.col("gy") * F.lit(10_000_000) + F.col("gx")
-    labels = cells.select("gy", "gx", cell_id.alias("label")).checkpoint()
-    for i in range(max_rounds):
-        incoming = edges.join(
-            labels.select(F.col("gy").alias("ny"), F.col("gx").alias("nx"), F.col("label").alias("nl")),
-            ["ny", "nx"],
-        ).groupBy("gy", "gx").agg(F.min("nl").alias("nl"))
-        hooked = labels.join(incoming, ["gy", "gx"], "left").select(
-            "gy", "gx", "label", F.least("label", F.coalesce("nl", "label")).alias("hooked")
-        )
-        # Jump: a label names a cell; that cell's current label is at least
-        # as small, so adopting it shortens chains and cuts the rounds needed.
-        pointers = labels.select(
-            (F.col("gy") * F.lit(10_000_000) + F.col("gx")).alias("hooked"), F.col("label").alias("jl")
-        )
-        updated = hooked.join(pointers, "hooked", "left").select(
-            "gy", "gx",
-            F.least("hooked", F.coalesce("jl", "hooked")).alias("label"),
-            (F.least("hooked", F.coalesce("jl", "hooked")) < F.col("label")).alias("_changed"),
-        )
-        if i % checkpoint_every == checkpoint_every - 1:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist(StorageLevel.MEMORY_AND_DISK)
-        done = updated.where("_changed").isEmpty()
-        labels.unpersist()
-        labels = updated.drop("_changed")
-        if done:
-            break
-    labelled = stopped.join(labels, ["gy", "gx"])
+    ensure_checkpoint_dir(silver.sparkSession)
+    cells = stopped.select("cell").distinct().checkpoint()
+    # Half of the eight neighbours: the others find this cell from their side.
+    steps = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx"))
+                      for dy, dx in ((0, 1), (1, -1), (1, 0), (1, 1))])
+    beside = cells.select(F.col("cell").alias("a"), F.inline(steps)).select(
+        "a", F.struct(F.try_add("a.y", "dy").alias("y"), F.try_add("a.x", "dx").alias("x")).alias("b")
+    )
+    touching = beside.join(cells.select(F.col("cell").alias("b")), "b")
+    clusters = connected_components(touching).withColumnRenamed("node", "cell")
+    first = F.coalesce("component", "cell")
     return (
-        labelled.groupBy(F.col("label").alias("cluster_id"))
+        stopped.join(clusters, "cell", "left")
+        .groupBy(F.concat_ws(":", first["y"].cast("string"), first["x"].cast("string")).alias("cluster_id"))
         .agg(
             F.count(F.lit(1)).alias("messages"),
             F.count_distinct("device_id").alias("ships"),
@@ -152,5 +110,4 @@ def anchorage_clusters(
             F.min("longitude").alias("min_longitude"),
             F.max("longitude").alias("max_longitude"),
         )
-        .where(F.col("messages") >= min_messages)
     )

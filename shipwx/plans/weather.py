@@ -30,7 +30,7 @@ def _documents(files: DataFrame, body_col: str = "body") -> DataFrame:
     one-element array so both shapes flow through the same plan.
     """
     body = F.col(body_col)
-    in_array = F.ltrim(body).startswith("[")
+    in_array = body.rlike(r"^\s*\[")
     as_array = F.when(in_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     return files.withColumns(
         {

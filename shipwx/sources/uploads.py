@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 import sys
 from collections.abc import Iterator
 
@@ -35,8 +37,13 @@ _PORT = r"^[+-]?[0-9]+$"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def restored(field: str | None, lone: str) -> str | None:
+    return field.replace(lone, "\r") if field else field
+
+
 def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     width = len(BRONZE_COLUMNS)
+    csv.field_size_limit(sys.maxsize)
     for pdf in batches:
         out: dict[str, list] = {"file_id": [], "line": [], "n_fields": []}
         for i in range(width):
@@ -46,6 +53,9 @@ def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 continue
             if content.startswith("﻿"):
                 content = content[1:]
+            # Records end with LF or CRLF; a return by itself belongs to its field.
+            lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in content)
+            content = re.sub(r"\r(?!\n)", lone, content)
             reader = csv.reader(io.StringIO(content, newline=""), quoting=csv.QUOTE_NOTNULL)
             header_seen = False
             start = 1
@@ -61,7 +71,7 @@ def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 out["line"].append(line)
                 out["n_fields"].append(len(record))
                 for i in range(width):
-                    out[f"f{i}"].append(record[i] if i < len(record) else None)
+                    out[f"f{i}"].append(restored(record[i], lone) if i < len(record) else None)
         yield pd.DataFrame(
             {
                 k: pd.Series(v, dtype="int64" if k in ("file_id", "line", "n_fields") else "object")

@@ -10,6 +10,8 @@ on the shared storage the cluster is configured with.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -18,6 +20,8 @@ from shipwx import __version__
 
 NAMESPACES = ("staging", "production")
 LAKE_CONF = "spark.shipwx.lake.dir"
+#: Start of the markers that name a table's builds; names starting so are no data to Spark.
+PUBLISHED = "_published-"
 
 
 class UnknownNamespaceError(ValueError):
@@ -40,6 +44,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_text_marker(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file, used as a commit marker."""
     fs, p = _hadoop_path(spark, path)
@@ -94,19 +103,39 @@ class Lake:
             )
         return f"{self.root}/{namespace}/{table}"
 
+    def current(self, namespace: str, table: str) -> str | None:
+        """Folder of the table's latest published build, if any."""
+        path = self.path(namespace, table)
+        fs, p = _hadoop_path(self.spark, path)
+        if not fs.exists(p):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(p)]
+        published = max((n for n in names if n.startswith(PUBLISHED)), default=None)
+        return f"{path}/{published.rsplit('.', 1)[1]}" if published else None
+
+    def _new_build(self, namespace: str, table: str) -> str:
+        return f"{self.path(namespace, table)}/build-{uuid.uuid4().hex}"
+
+    def _publish(self, folder: str) -> None:
+        """Make a finished build the table's current one, by a marker whose name sorts last."""
+        path, build = folder.rsplit("/", 1)
+        write_text_marker(self.spark, f"{path}/{PUBLISHED}{time.time_ns():020d}.{build}", "")
+
     def exists(self, namespace: str, table: str) -> bool:
-        return path_exists(self.spark, self.path(namespace, table) + "/_SUCCESS")
+        return self.current(namespace, table) is not None
 
     def read(
         self, namespace: str, table: str, schema: T.StructType | None = None
     ) -> DataFrame:
-        path = self.path(namespace, table)
-        if not self.exists(namespace, table):
-            raise MissingTableError(f"table {namespace}.{table} does not exist at {path}")
+        folder = self.current(namespace, table)
+        if folder is None:
+            raise MissingTableError(
+                f"table {namespace}.{table} does not exist at {self.path(namespace, table)}"
+            )
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        return reader.parquet(folder)
 
     def overwrite(
         self,
@@ -117,32 +146,37 @@ class Lake:
     ) -> DataFrame:
         """Replace a table and return it read back with the written schema.
 
+        The rows go to a new folder, which is then published. Whoever reads an
+        earlier build, in this application or another, keeps its files.
+
         Partitioned tables are rebalanced on the partition column first: the
         adaptive planner splits hot days and merges small ones, so every day
         is written as a few right-sized files instead of one file per task.
         """
-        path = self.path(namespace, table)
-        writer_df = df.hint("rebalance", partition_by) if partition_by else df
-        writer = writer_df.write.mode("overwrite")
+        folder = self._new_build(namespace, table)
+        writer = (df.hint("rebalance", partition_by) if partition_by else df).write
         if partition_by:
             writer = writer.partitionBy(partition_by)
-        writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        writer.parquet(folder)
+        self._publish(folder)
+        return self.spark.read.schema(df.schema).parquet(folder)
 
-    def overwrite_parsed(self, outcomes: DataFrame, table: str) -> None:
+    def overwrite_parsed(self, outcomes: DataFrame, table: str) -> str:
         """Write parse outcomes once, partitioned by ``accepted`` then
-        ``event_date``; each ``accepted=`` folder is itself a table
-        partitioned by ``event_date``."""
+        ``event_date``, and return their folder; each ``accepted=`` folder in
+        it is itself a table partitioned by ``event_date``."""
+        folder = self._new_build("production", table)
         (
             outcomes.hint("rebalance", "accepted", "event_date")
-            .write.mode("overwrite")
-            .partitionBy("accepted", "event_date")
-            .parquet(self.path("production", table))
+            .write.partitionBy("accepted", "event_date")
+            .parquet(folder)
         )
+        self._publish(folder)
+        return folder
 
-    def read_parsed(self, table: str, accepted: bool, schema: T.StructType) -> DataFrame:
-        """One side of a table written by overwrite_parsed, or an empty frame."""
-        path = f"{self.path('production', table)}/accepted={'true' if accepted else 'false'}"
+    def read_parsed(self, folder: str, accepted: bool, schema: T.StructType) -> DataFrame:
+        """One side of what overwrite_parsed wrote, or an empty frame."""
+        path = f"{folder}/accepted={'true' if accepted else 'false'}"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(path)
@@ -151,25 +185,18 @@ class Lake:
         self, df: DataFrame, namespace: str, table: str, partition_by: str
     ) -> DataFrame:
         """Replace only the partitions present in ``df``; others stay untouched."""
-        path = self.path(namespace, table)
+        folder = self.current(namespace, table)
+        target = folder or self._new_build(namespace, table)
         (
             df.hint("rebalance", partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_by)
-            .parquet(path)
+            .parquet(target)
         )
-        # A dynamic-overwrite commit leaves no marker at the table root.
-        write_text_marker(self.spark, path + "/_SUCCESS", "")
-        return self.spark.read.schema(df.schema).parquet(path)
-
-    def append(
-        self, df: DataFrame, namespace: str, table: str, partition_by: str | None = None
-    ) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.path(namespace, table))
+        if folder is None:
+            self._publish(target)
+        return self.spark.read.schema(df.schema).parquet(target)
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:

@@ -22,22 +22,25 @@ from shipwx.plans.profile import device_counts, reject_reason_counts
 from shipwx.plans.weather import clean_observations, flatten_observations, merge_observations
 from shipwx.plans.weather import unparsable_documents
 from shipwx.schemas import BRONZE_COLUMNS, OBSERVATION_COLUMNS, SILVER_COLUMNS
-from shipwx.store import Lake, read_latest, write_next_version
+from shipwx.store import Lake, is_folder, read_latest, write_next_version
 
-SESSION_GAP = "30 minutes 1 microsecond"
+SESSION_GAP = "30 minutes"
 
 
 def table_stream(
-    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 1
+    spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` files as a stream, a few files per batch."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(data_dir)
-    )
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of part files, as a stream.
+
+    A batch takes all new files, or at most ``max_files_per_trigger``.
+    """
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _checkpoint(lake: Lake, name: str) -> str:
@@ -62,7 +65,7 @@ def _complete_to_table(df: DataFrame, lake: Lake, name: str, table: tuple[str, s
     the table: re-running a batch rewrites the same result."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(lake.path(*table))
+        lake.overwrite(batch, *table)
 
     return (
         df.writeStream.outputMode("complete")
@@ -112,7 +115,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     _finish(q)
     schema = build_silver(inputs.bronze(spark, data_dir)).schema
-    silver = lake.read_parsed("raw_messages_parsed", True, T.StructType(
+    silver = lake.read_parsed(path, True, T.StructType(
         schema.fields + [T.StructField("batch_id", T.LongType())]
     ))
     return silver.select(*SILVER_COLUMNS)
@@ -156,7 +159,7 @@ def stream_hourly_fleet_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     table = ("production", "hourly_fleet_speed")
     _finish(_complete_to_table(hourly, lake, "hourly_speed", table))
-    return spark.read.parquet(lake.path(*table))
+    return lake.read(*table)
 
 
 def stream_ship_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +177,7 @@ def stream_ship_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     ).drop("session_window")
     table = ("production", "ship_sessions")
     _finish(_complete_to_table(sessions, lake, "sessions", table))
-    return spark.read.parquet(lake.path(*table))
+    return lake.read(*table)
 
 
 def stream_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +186,7 @@ def stream_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = device_counts(table_stream(spark, data_dir, "position_messages"))
     table = ("production", "device_counts")
     _finish(_complete_to_table(counts, lake, "device_counts", table))
-    return spark.read.parquet(lake.path(*table))
+    return lake.read(*table)
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +195,7 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = reject_reason_counts(rejected_messages(table_stream(spark, data_dir, "position_messages")))
     table = ("production", "reject_counts")
     _finish(_complete_to_table(counts, lake, "reject_monitor", table))
-    return spark.read.parquet(lake.path(*table))
+    return lake.read(*table)
 
 
 def stream_watermarked_hourly_counts(

@@ -26,5 +26,5 @@ def test_anchorages_are_connected_components(spark):
         rows += [("s1", t, 53.001 + 0.01 * i, 7.001, 0.0)] * 3
     rows += [("s2", t, 55.5, 3.5, 0.0)] * 12 + [("s3", t, 55.5, 3.5, 4.0)]
     silver = spark.createDataFrame(rows, "device_id string, datetime timestamp_ntz, latitude double, longitude double, speed_over_ground_d double")
-    got = sorted((r["messages"], r["ships"]) for r in models.anchorage_clusters(silver, min_messages=1).collect())
+    got = sorted((r["messages"], r["ships"]) for r in models.anchorage_clusters(silver).collect())
     assert got == [(12, 1), (18, 1)]

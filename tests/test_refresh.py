@@ -38,25 +38,19 @@ def test_layer_scan_rejects_unknown_namespace(spark, data_root):
         layers.layer_table_scan(spark, d, namespace="production", table="missing")
 
 
-def test_backfill_replaces_only_its_days(spark, data_root):
+def test_backfill_gives_gold_of_its_days(spark, data_root):
     import datetime as dt
 
+    d, day = f"{data_root}/sf0.001", dt.date(2019, 2, 11)
+    got = layers.gold_day_backfill(spark, d, day, day)
+    want = layers.gold_build(spark, d).where(F.col("event_date") == day)
+    assert _multiset(got) == _multiset(want)
+
+
+def test_rebuilt_tables_leave_their_readers_alone(spark, tmp_path):
     from shipwx.store import Lake
 
-    d = f"{data_root}/sf0.001"
-    lake = Lake.for_inputs(spark, d)
-    layers.gold_day_backfill(spark, d)
-    path = lake.path("production", "raw_messages_cleaned_weather_backfill")
-
-    def files():
-        df = spark.read.parquet(path).select(F.input_file_name().alias("f"), "event_date").distinct()
-        return {(r["event_date"], r["f"]) for r in df.collect()}
-
-    before = files()
-    got = layers.gold_day_backfill(spark, d, dt.date(2019, 2, 11), dt.date(2019, 2, 11))
-    after = files()
-    outside = lambda fs: {f for f in fs if f[0] != dt.date(2019, 2, 11)}
-    assert outside(before) == outside(after)
-    assert {f for f in after if f[0] == dt.date(2019, 2, 11)} != {f for f in before if f[0] == dt.date(2019, 2, 11)}
-    want = layers.gold_build(spark, d).where(F.col("event_date") == dt.date(2019, 2, 11))
-    assert _multiset(got) == _multiset(want)
+    first = Lake(spark, str(tmp_path)).overwrite(spark.range(5), "staging", "numbers")
+    Lake(spark, str(tmp_path)).overwrite(spark.range(7), "staging", "numbers")
+    assert first.count() == 5
+    assert Lake(spark, str(tmp_path)).read("staging", "numbers").count() == 7
