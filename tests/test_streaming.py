@@ -13,16 +13,15 @@ from tests.compare import assert_same_frames
 
 
 def _split_copy(src_dir: str, parts: int) -> str:
-    """A scratch folder holding each table as several Parquet files, in
-    shuffled order, so streams see several micro-batches."""
+    """A scratch folder holding each table as a folder of several Parquet files."""
     out = tempfile.mkdtemp(prefix="shipwx-stream-")
     for name in ("position_messages", "weather_files", "message_uploads"):
         table = pq.read_table(f"{src_dir}/{name}.parquet")
         step = max(1, -(-table.num_rows // parts))
         order = list(range(0, table.num_rows, step))[::-1]
+        os.makedirs(os.path.join(out, f"{name}.parquet"))
         for i, start in enumerate(order):
-            pq.write_table(table.slice(start, step), os.path.join(out, f"{name}_{i:03d}.parquet"))
-        pq.write_table(table.slice(0, 0), os.path.join(out, f"{name}.parquet"))
+            pq.write_table(table.slice(start, step), os.path.join(out, f"{name}.parquet", f"part-{i:03d}.parquet"))
     return out
 
 
