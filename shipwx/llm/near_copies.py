@@ -132,7 +132,8 @@ class Bands:
             self.of(self.tops[-1] + 1)
         top, least = self.tops[band], self.tops[band - 1] + 1 if band else 1
         differ = 2 * top * (100 - self.percent) // (100 + self.percent)
-        ways = []
+        # With spare groups, signatures may be nearly as short as one group for each difference makes them.
+        enough, ways = 0.7 * (100 + self.percent) / (2 * (100 - self.percent)), []
         for left_out in range(min(differ, 3) + 1):
             needed = differ // (left_out + 1) + 1
             for parts in range(left_out + 1, 8):
@@ -142,7 +143,7 @@ class Bands:
                 spare = math.ceil(3 + empty + 5 * math.sqrt(empty)) if needed > 12 else 0
                 groups = needed + spare
                 held = least * (parts - left_out) / (groups * parts)
-                ways.append((held < (5 if spare else 9), groups * math.comb(parts, left_out), -held, Scheme(groups, parts, left_out, spare)))
+                ways.append((held < (enough if spare else 9), groups * math.comb(parts, left_out), -held, Scheme(groups, parts, left_out, spare)))
         return min(ways)[3]
 
 
