@@ -9,14 +9,17 @@ share a signature for certain, and those that share one are compared exactly.
 
 No bucket of equal signatures is expanded into pairs. A bucket only links its
 members in a row; sets connected this way form a cluster, and all links lie
-within clusters. Each cluster is compared exactly, in blocks of bounded size
-that return no more links than they hold sets.
+within clusters. Passages that many documents share can join strangers to one
+large cluster, so clusters are first split by outlines: small counts for each
+set, by which two sets never seem less similar than they are. What is left is
+compared exactly. Both comparisons work in blocks of bounded size that return
+no more links than they hold sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import combinations
 from typing import NamedTuple
@@ -31,8 +34,10 @@ from shipwx.llm.common import read_table, stored
 from shipwx.llm.lattice import text_groups
 from shipwx.operators.components import connected_components
 
-#: Sets compared with as many others in one task.
-BLOCK = 512
+#: Sets compared with as many others at a time, by their texts and by their outlines.
+TEXT_BLOCK, OUTLINE_BLOCK = 512, 2048
+#: Counts in an outline.
+OUTLINE = 256
 #: Rows of two or three numbers each that may be sent to every executor; larger tables are shuffled.
 MOST_BROADCAST = 1_000_000
 
@@ -261,9 +266,9 @@ def spanning_links(left: list[np.ndarray], right: list[np.ndarray], percent: int
     common = np.zeros((len(left), len(right)), dtype=np.float32)
     by_column = np.argsort(column[0], kind="stable")
     columns, rows = column[0][by_column], column[1][by_column]
-    for start in range(0, int(often.sum()), 8192):
-        a, b = np.searchsorted(columns, [start, start + 8192])
-        held = np.zeros((len(sizes), 8192), dtype=np.float32)
+    for start in range(0, int(often.sum()), 2048):
+        a, b = np.searchsorted(columns, [start, start + 2048])
+        held = np.zeros((len(sizes), 2048), dtype=np.float32)
         held[rows[a:b], columns[a:b] - start] = 1
         common += held[: len(left)] @ held[len(left) :].T
     union = sizes[: len(left), None] + sizes[None, len(left) :] - common
@@ -282,26 +287,73 @@ def spanning_links(left: list[np.ndarray], right: list[np.ndarray], percent: int
     return links + [(int(i), int(linked[i].argmax())) for i in moved]
 
 
-def link_clusters(documents: DataFrame, clustered: DataFrame, width: int, percent: int) -> DataFrame:
-    """All sets' links ``a`` and ``b`` within clusters, enough to connect what is similar.
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall to each of ``OUTLINE`` parts of the domain, in as few bytes as they need."""
+    counts = np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE)
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
 
-    ``clustered`` has set, cluster and doc_id, one document that shows the set.
+
+def outlined_set(outline: bytes) -> np.ndarray:
+    """A set as large as the one outlined: the first, second and further shingle of each part.
+
+    Two such sets have at least as much in common as the sets they stand for.
     """
-    sizes = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
+    counts = np.frombuffer(outline, dtype=f"u{len(outline) // OUTLINE}").astype(np.int64)
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return (nth * OUTLINE + np.repeat(np.arange(OUTLINE), counts)).astype(np.uint64)
+
+
+def texts_of(documents: DataFrame, clustered: DataFrame, block: int) -> DataFrame:
+    """set, cluster, its number of blocks and text, for ``clustered`` with set, cluster and doc_id."""
+    blocks = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
+    members = clustered.join(blocks, "cluster").select("doc_id", "set", "cluster", "blocks")
     if clustered.count() <= MOST_BROADCAST:
-        clustered = F.broadcast(clustered)
-    texts = documents.select("doc_id", "text").join(clustered, "doc_id").join(sizes, "cluster")
+        members = F.broadcast(members)
+    return documents.select("doc_id", "text").join(members, "doc_id").select("set", "cluster", "blocks", "text")
+
+
+def own_sets(texts: list[str], numbers: list[int], width: int) -> list[np.ndarray | None]:
+    """The texts' shingle sets; none where a repeated doc_id brought a text that is not the set's own."""
+    found, start, size = [], 0, 0
+    for end, text in enumerate(texts, 1):
+        size += len(text)
+        if size >= 1_000_000 or end == len(texts):
+            found += shingle_sets(texts[start:end], width)
+            start, size = end, 0
+    return [s if set_number(s) == n else None for s, n in zip(found, numbers)]
+
+
+def outlines_of(texts: DataFrame, width: int) -> DataFrame:
+    """The rows of ``texts_of`` with an outline in place of the text."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, group in text_groups(batch):
+                rows = batch.slice(first, len(group))
+                sets = own_sets(group, rows.column("set").to_pylist(), width)
+                drawn = pa.array([None if s is None else outline(s) for s in sets], pa.binary())
+                yield pa.RecordBatch.from_arrays([*rows.columns[:3], drawn], names=["set", "cluster", "blocks", "outline"])
+
+    return texts.mapInArrow(draw, "set long, cluster long, blocks int, outline binary").where("outline IS NOT NULL")
+
+
+def links_within(members: DataFrame, read: Callable[[list, list[int]], list[np.ndarray | None]], percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` within clusters, enough to connect what is similar.
+
+    ``members`` has set, cluster, the cluster's number of blocks and, last, what
+    ``read`` makes sets of.
+    """
+    held = members.columns[-1]
+    own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     # Each block meets every other once: as (x, y) with x <= y, sent by both.
-    dealt = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.withColumns({"x": F.least("own", "other"), "y": F.greatest("own", "other")})
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        sets = shingle_sets(group["text"].tolist(), width)
         numbers = group["set"].to_numpy()
-        # A doc_id with several texts brings some that are not the set's own.
-        right_text = np.array([set_number(s) == n for s, n in zip(sets, numbers)])
-        left, right = (np.nonzero(right_text & (group["own"] == group[c]).to_numpy())[0] for c in "xy")
+        sets = read(group[held].tolist(), numbers.tolist())
+        there = np.array([s is not None for s in sets])
+        left, right = (np.nonzero(there & (group["own"] == group[c]).to_numpy())[0] for c in "xy")
         if not len(left) or not len(right):
             return pd.DataFrame({"a": [], "b": []}, dtype="int64")
         links = spanning_links([sets[i] for i in left], [sets[i] for i in right], percent)
@@ -309,7 +361,7 @@ def link_clusters(documents: DataFrame, clustered: DataFrame, width: int, percen
         found = pd.DataFrame({"a": numbers[left[ends[:, 0]]], "b": numbers[right[ends[:, 1]]]})
         return found[found["a"] != found["b"]]
 
-    return dealt.select("cluster", "x", "y", "own", "set", "text").groupBy("cluster", "x", "y").applyInPandas(compare, "a long, b long")
+    return dealt.select("cluster", "x", "y", "own", "set", held).groupBy("cluster", "x", "y").applyInPandas(compare, "a long, b long")
 
 
 def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -322,9 +374,15 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     counts = stored(shingle_counts(documents, width), "near-counts")
     pairs = stored(neighbours_by_signature(documents, width, percent), "near-neighbours")
     first = counts.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    clusters = connected_components(pairs).select(F.col("node").alias("set"), F.col("component").alias("cluster"))
-    clustered = stored(first.join(clusters, "set"), "near-clusters")
-    links = stored(link_clusters(documents, clustered, width, percent), "near-links")
+
+    def clusters(links: DataFrame) -> DataFrame:
+        found = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("cluster"))
+        return stored(first.join(found, "set"), "near-clusters")
+
+    outlines = outlines_of(texts_of(documents, clusters(pairs), OUTLINE_BLOCK), width)
+    alike = stored(links_within(outlines, lambda drawn, _: [outlined_set(o) for o in drawn], percent), "near-outlines")
+    texts = texts_of(documents, clusters(alike), TEXT_BLOCK)
+    links = stored(links_within(texts, lambda found, sets: own_sets(found, sets, width), percent), "near-links")
     components = connected_components(links).withColumnRenamed("node", "set")
 
     group = F.coalesce("component", "set").alias("group")

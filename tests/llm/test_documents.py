@@ -68,6 +68,16 @@ def test_similar_sets_share_a_signature():
             assert len(shared)
 
 
+def test_outlines_never_hide_a_similarity():
+    rng = np.random.default_rng(5)
+    for size in (1, 7, 300, 90_000):
+        domain = rng.integers(0, 2**64, size * 2, dtype=np.uint64)
+        a, b = (np.unique(rng.choice(domain, size)) for _ in "ab")
+        drawn = [near_copies.outlined_set(near_copies.outline(s)) for s in (a, b)]
+        assert [len(s) for s in drawn] == [len(a), len(b)]
+        assert len(np.intersect1d(*drawn)) >= len(np.intersect1d(a, b))
+
+
 def test_personal_data_equals_plain_patterns(documents, rows):
     patterns = [
         ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), ("ip", r"[0-9]+(\.[0-9]+){3}"),
