@@ -35,7 +35,7 @@ from shipwx.llm.lattice import text_groups
 from shipwx.operators.components import connected_components
 
 #: Sets compared with as many others at a time, by their texts and by their outlines.
-TEXT_BLOCK, OUTLINE_BLOCK = 512, 2048
+TEXT_BLOCK, OUTLINE_BLOCK = 512, 1024
 #: Counts in an outline.
 OUTLINE = 256
 #: Rows of two or three numbers each that may be sent to every executor; larger tables are shuffled.
