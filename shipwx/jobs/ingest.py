@@ -60,9 +60,11 @@ def load_new_uploads(spark: SparkSession, uploads: DataFrame, lake: Lake) -> Dat
     pending = uploads.join(
         firsts.select(F.col("first_file_id").alias("file_id")), "file_id", "left_semi"
     )
-    done = _ids(lake, UPLOAD_LEDGER)
-    if done is not None:
-        pending = pending.join(done, "file_id", "left_anti")
+    pending = pending.withColumn("content_sha", F.sha2("content", 256))
+    if lake.exists(*UPLOAD_LEDGER):
+        # By name and content, so a file uploaded again under a new id is skipped too.
+        done = lake.read(*UPLOAD_LEDGER).select("file_name", "content_sha").distinct()
+        pending = pending.join(done, ["file_name", "content_sha"], "left_anti")
     pending = pending.persist()
     if pending.take(1):
         records = upload_records(pending)
@@ -74,7 +76,7 @@ def load_new_uploads(spark: SparkSession, uploads: DataFrame, lake: Lake) -> Dat
         lake.overwrite_partitions(bad, *UPLOAD_QUARANTINE, partition_by="file_id")
         ledger = pending.select(
             "file_name",
-            F.sha2(F.col("content"), 256).alias("content_sha"),
+            "content_sha",
             F.current_timestamp().alias("loaded_at"),
             "file_id",
         )

@@ -140,13 +140,13 @@ def hemisphere_mismatch_report(silver: DataFrame) -> DataFrame:
 
 
 def sample_messages(bronze: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with probability ``fraction``.
+    """Bernoulli sample of a stored table: each row is kept with probability ``fraction``.
 
-    The draw depends on the seed and on the input's split layout only, so the
-    same seed over the same stored input gives the same sample.
+    The draw hashes the seed with the row's file and place in it, so the same
+    seed over the same files gives the same sample however the scan is split.
     """
-    return bronze.sample(withReplacement=False, fraction=fraction, seed=seed)
-
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return bronze.where(F.pmod(place, F.lit(1_000_000)) < F.lit(fraction * 1_000_000))
 
 
 # Reference SQL (DuckDB) of the bronze reports.

@@ -31,10 +31,12 @@ def _documents(files: DataFrame, body_col: str = "body") -> DataFrame:
     """
     body = F.col(body_col)
     in_array = body.rlike(r"^\s*\[")
+    # The variant parser refuses objects that repeat a key; as one array element they are fine.
+    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     as_array = F.when(in_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     return files.withColumns(
         {
-            "_valid": F.try_parse_json(body).isNotNull(),
+            "_valid": F.try_parse_json(body).isNotNull() | F.coalesce(one_value, F.lit(False)),
             "_in_array": in_array,
             "_stations": F.from_json(as_array, f"array<{STATION_JSON_TYPE}>"),
         }

@@ -49,6 +49,9 @@ def test_sample_size_and_reproducibility(spark, data_root):
     d = f"{data_root}/sf0.01"
     n = inputs.bronze(spark, d).count()
     a = profiles.sampled_message_audit(spark, d).collect()
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
     b = profiles.sampled_message_audit(spark, d).collect()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
     assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     assert abs(len(a) - 0.01 * n) <= 5 * math.sqrt(n * 0.01 * 0.99)

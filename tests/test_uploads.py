@@ -2,7 +2,9 @@
 
 import datetime as dt
 
+from shipwx.jobs.ingest import load_new_uploads
 from shipwx.sources.uploads import load_uploads, upload_report
+from shipwx.store import Lake
 
 # File contents below are made up for the test, with deliberately malformed records.
 HEADER = "device_id,datetime,address_ip,address_port,original_message_id,raw_message"
@@ -42,3 +44,12 @@ def test_reupload_is_loaded_once(spark):
     assert sorted(r["file_id"] for r in valid.collect()) == [1, 3]
     report = {r["file_id"]: r["first_file_id"] for r in upload_report(ups).collect()}
     assert report == {1: 1, 2: 1, 3: 3}
+
+
+def test_reupload_in_a_later_batch_is_skipped(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    content = HEADER + "\nst-a,1,192.0.2.1,4000,msg_1,x\n"
+    ups = _uploads(spark, [("a.csv", content), ("a.csv", content), ("b.csv", content)])
+    assert load_new_uploads(spark, ups.where("file_id = 1"), lake).count() == 1
+    loaded = load_new_uploads(spark, ups.where("file_id > 1"), lake)
+    assert sorted(r["file_id"] for r in loaded.collect()) == [1, 3]
