@@ -2,7 +2,8 @@
 
 Ratios of every document are summed up in mergeable quantile sketches, one
 set per language and source. What is usual there, the middle half of its
-documents, sets the bounds; a document far outside them is dropped.
+documents, sets the bounds; a document far outside them is dropped. The fewer
+documents a source has, the more its language's other sources count too.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from shipwx.llm.common import read_table, stored
 from shipwx.llm.text_stats import n_repeat_words, with_text_stats
 
-#: A source with fewer documents in a language is judged by all of that language.
-LEAST_DOCUMENTS = 200
+#: With this many documents, a source's own quartiles count as much as its language's.
+HALF_KNOWN = 20
 #: Bounds lie this many spreads beyond the middle half of the documents.
 REACH = 4.0
 #: Least spread of each ratio, so that bounds keep a distance where nearly all documents agree.
@@ -39,25 +40,32 @@ def base_failed() -> Column:
 def adaptive_bounds(stats: DataFrame) -> DataFrame:
     """Lower and upper bound of every ratio, one row per language and source.
 
-    Sketches of a source are merged into one of its language where the source
-    has few documents, instead of reading any document again.
+    Quartiles of a source are blended with those of its language. Its own have
+    the weight n / (n + ``HALF_KNOWN``), which grows smoothly with its number of
+    documents n. The language's are the mean of its sources' by the same
+    weights, so a source that has most of the documents counts as one source.
     """
     passing = stats.where(~base_failed()).select("lang", "source", *[r.alias(k) for k, r in ratios().items()])
-    sketches = stored(
-        passing.groupBy("lang", "source").agg(
-            F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in LEAST_SPREAD]
+    sketches = passing.groupBy("lang", "source").agg(
+        F.count("*").alias("n"), *[F.kll_sketch_agg_double(k).alias(k) for k in LEAST_SPREAD]
+    )
+    quartiles = {f"{end}_{k}": (k, at) for k in LEAST_SPREAD for end, at in (("low", 0.25), ("high", 0.75))}
+    own = stored(
+        sketches.select(
+            "lang", "source", (F.col("n") / (F.col("n") + HALF_KNOWN)).alias("weight"),
+            *[F.kll_sketch_get_quantile_double(k, F.lit(at)).alias(q) for q, (k, at) in quartiles.items()],
         ),
-        "quality-sketches",
+        "quality-quartiles",
     )
-    by_lang = sketches.groupBy(F.col("lang").alias("_lang")).agg(
-        *[F.kll_merge_agg_double(k).alias(f"all_{k}") for k in LEAST_SPREAD]
+    by_lang = own.groupBy(F.col("lang").alias("_lang")).agg(
+        *[(F.sum(F.col("weight") * F.col(q)) / F.sum("weight")).alias(f"all_{q}") for q in quartiles]
     )
-    both = sketches.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
+    both = own.join(by_lang, F.col("lang").eqNullSafe(F.col("_lang")))
 
     def bounds(name: str, least: float) -> list[Column]:
-        sketch = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(name)).otherwise(F.col(f"all_{name}"))
-        low = F.kll_sketch_get_quantile_double(sketch, F.lit(0.25))
-        high = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
+        low, high = (
+            F.col("weight") * F.col(q) + (1 - F.col("weight")) * F.col(f"all_{q}") for q in (f"low_{name}", f"high_{name}")
+        )
         reach = F.greatest(high - low, F.lit(least)) * REACH
         return [(low - reach).alias(f"low_{name}"), (high + reach).alias(f"high_{name}")]
 

@@ -182,3 +182,13 @@ def test_quality_operators_judge_every_document(documents):
     intercept, rules = quality_score.fit_rules(stats)
     scored = stats.select("label", quality_score.score_column(intercept, rules).alias("score")).collect()
     assert all((r["score"] >= 0.5) == bool(r["label"]) for r in scored)
+
+
+def test_small_sources_have_bounds_of_their_own(spark):
+    """Made-up texts: a large source of short words, a small one of long words, and a single text of huge words."""
+    rows = [(i, sentence(i, 60), "en", "large") for i in range(400)]
+    rows += [(1000 + i, " ".join(w * 3 for w in sentence(i, 60).split()), "en", "small") for i in range(40)]
+    rows += [(2000, " ".join(w * 20 for w in sentence(7, 60).split()), "en", "single")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    others = quality_rules.judge(table).where("doc_id >= 1000").collect()
+    assert [r["doc_id"] for r in others if not r["kept"]] == [2000]
