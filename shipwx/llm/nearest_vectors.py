@@ -53,18 +53,21 @@ def products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.clip(exact, -(2**63), 2**63 - 1).astype(np.int64)
 
 
-def best_of(query_ids: np.ndarray, scores: np.ndarray, vec_ids: np.ndarray, k: int) -> pd.DataFrame:
-    """Each query's ``k`` highest scores, ties to the smaller vec_id, without the query itself."""
+def best_of(query_ids: np.ndarray, asked: np.ndarray, scores: np.ndarray, vec_ids: np.ndarray, k: int) -> pd.DataFrame:
+    """Each query's ``k`` highest scores, ties to the smaller vec_id, without the query itself.
+
+    ``asked`` tells queries of one id apart.
+    """
     found = []
-    for query, row in zip(query_ids, scores):
+    for query, number, row in zip(query_ids, asked, scores):
         if len(row) > k + 1:
             at = np.flatnonzero(row >= np.partition(row, len(row) - k - 1)[len(row) - k - 1])
         else:
             at = np.arange(len(row))
         at = at[vec_ids[at] != query]
         at = at[np.lexsort((vec_ids[at], -row[at].astype(float), -row[at]))[:k]]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": vec_ids[at], "score": row[at]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+        found.append(pd.DataFrame({"query_id": query, "asked": number, "vec_id": vec_ids[at], "score": row[at]}))
+    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "asked": [], "vec_id": [], "score": []}, dtype="int64")
 
 
 def _solve(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
@@ -88,18 +91,18 @@ def _solve(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
-            return best_of(np.zeros(0), np.zeros((0, 0)), np.zeros(0), k)
+            return best_of(np.zeros(0), np.zeros(0), np.zeros((0, 0)), np.zeros(0), k)
         rows = [np.frombuffer(b"".join(x["packed"]), dtype="<i8").reshape(len(x), -1) for x in (asked, held)]
-        return best_of(asked["query_id"].to_numpy(), products(*rows), held["vec_id"].to_numpy(), k)
+        return best_of(asked["query_id"].to_numpy(), asked["asked"].to_numpy(), products(*rows), held["vec_id"].to_numpy(), k)
 
     key = ["cell", "of_vectors", "of_queries"]
-    left = dealt(queries.select("query_id", "cell", "packed"), "of_queries", "of_vectors").groupBy(*key)
+    left = dealt(queries.select("query_id", "asked", "cell", "packed"), "of_queries", "of_vectors").groupBy(*key)
     right = dealt(vectors.select("vec_id", "cell", "packed"), "of_vectors", "of_queries").groupBy(*key)
-    return left.cogroup(right).applyInPandas(compare, "query_id long, vec_id long, score long")
+    return left.cogroup(right).applyInPandas(compare, "query_id long, asked long, vec_id long, score long")
 
 
 def _best(matches: DataFrame, k: int) -> DataFrame:
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id", "asked").orderBy(F.desc("score"), "vec_id")
     return matches.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
@@ -109,7 +112,9 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     ``vectors`` has vec_id and ``vector`` (array of long), shorter vectors
     counting as ending in zeros. ``is_query`` is a condition on vec_id. Rows of
     the query's own id are no match. With fewer than ``k`` others, all are
-    returned; without vectors the result is empty.
+    returned; without vectors the result is empty. Repeated rows of a query ask
+    once; different vectors under one id are queries of their own. Every row
+    can be a match, repeated or not.
     """
     spark = vectors.sparkSession
     vectors = stored(vectors, "vectors")
@@ -137,7 +142,11 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     radius = np.full(len(chosen), -np.inf)
     for r in placed.groupBy("cell").agg(F.max("gap").alias("gap")).collect():
         radius[r["cell"]] = r["gap"]
-    queries = placed.where(is_query).withColumnRenamed("vec_id", "query_id")
+    # Equal vectors could differ in their cell by rounding: the first one is taken.
+    distinct = placed.where(is_query).groupBy("vec_id", "packed").agg(F.min("cell").alias("cell"))
+    queries = stored(
+        distinct.select(F.col("vec_id").alias("query_id"), F.xxhash64("packed").alias("asked"), "cell", "packed"), "queries"
+    )
     near = stored(_best(_solve(queries, placed, k), k), "matches-near")
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,15 +162,18 @@ def top_matches(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
             wanted[np.arange(len(rows)), batch.column("cell").to_numpy()] = False
             query, cell = np.nonzero(wanted)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("query_id").take(pa.array(query)), pa.array(cell.astype(np.int32)), packed.take(pa.array(query))],
-                names=["query_id", "cell", "packed"],
+                [
+                    *[batch.column(c).take(pa.array(query)) for c in ("query_id", "asked")],
+                    pa.array(cell.astype(np.int32)), packed.take(pa.array(query)),
+                ],
+                names=["query_id", "asked", "cell", "packed"],
             )
 
-    least = near.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("least"))
-    goals = queries.select("query_id", "cell", "packed").join(least, "query_id", "left")
+    least = near.groupBy("query_id", "asked").agg(F.when(F.count("*") == k, F.min("score").cast("double")).alias("least"))
+    goals = queries.join(least, ["query_id", "asked"], "left")
     goals = goals.withColumn("least", F.coalesce("least", F.lit(float("-inf"))))
-    further = stored(goals.mapInArrow(reach, "query_id long, cell int, packed binary"), "queries-sent")
-    found = near.select("query_id", "vec_id", "score").unionByName(_solve(further, placed, k))
+    further = stored(goals.mapInArrow(reach, "query_id long, asked long, cell int, packed binary"), "queries-sent")
+    found = near.select("query_id", "asked", "vec_id", "score").unionByName(_solve(further, placed, k))
     return _best(found, k).select("query_id", "rank", "vec_id", "score")
 
 

@@ -172,6 +172,14 @@ def test_vector_search_equals_brute_force(spark):
         ]
 
 
+def test_repeated_query_rows_ask_once(spark):
+    vectors = [(0, [1.0, 0.0])] * 2 + [(0, [0.0, 1.0])] + [(i, [i / 4, -i / 4]) for i in range(1, 9)] + [(8, [2.0, -2.0])]
+    table = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    got = nearest_vectors.top_matches(nearest_vectors.whole_vectors(table, "embedding"), "vec_id = 0").collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in got if r["score"] > 0) == [(1, 8), (2, 8), (3, 7), (4, 6), (5, 5)]
+    assert sorted((r["rank"], r["vec_id"]) for r in got if r["score"] < 0) == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
+
+
 def test_quality_operators_judge_every_document(documents):
     got = {r["doc_id"]: r for r in quality_rules.judge(documents).collect()}
     assert len(got) == documents.count() and got[1]["base_failed"] and got[3]["kept"]
