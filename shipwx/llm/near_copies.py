@@ -27,7 +27,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwx.llm.common import read_table, stored
@@ -394,15 +394,33 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
 
 
+def without_repeats(documents: DataFrame, row: Column) -> DataFrame:
+    """Documents with rows that are equal in all columns, and so in their number ``row``, taken once."""
+    often = stored(documents.groupBy(row.alias("_row")).count().where("count > 1").select("_row"), "near-repeats")
+    if often.isEmpty():
+        return documents
+    numbered = documents.withColumn("_row", row)
+    once = numbered.join(often, "_row", "left_anti")
+    return stored(once.unionByName(numbered.join(often, "_row", "left_semi").distinct()).drop("_row"), "near-distinct")
+
+
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The document of smallest doc_id of each group, with all its columns.
 
-    Rows without a doc_id stay.
+    Groups are of rows, not of ids: a doc_id may repeat or be missing. A row
+    with a doc_id is preferred to one without, and the row's number decides
+    between rows of one doc_id. Rows equal in all columns count as one.
     """
-    groups = near_copy_groups(documents, width, percent)
-    extra = stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "near-extra")
+    row = F.xxhash64(*documents.columns, *[F.isnull(c) for c in documents.columns])
+    documents = without_repeats(documents, row)
+    groups = near_copy_groups(documents.select(row.alias("doc_id"), "text"), width, percent)
+    ids = documents.select(row.alias("_row"), "doc_id")
+    members = stored(groups.select(F.col("doc_id").alias("_row"), "component_id").join(ids, "_row"), "near-members")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    extra = stored(members.join(kept, "_row", "left_anti").select("_row"), "near-extra")
     few = extra.count() <= MOST_BROADCAST
-    return documents.join(F.broadcast(extra) if few else extra, "doc_id", "left_anti")
+    return documents.withColumn("_row", row).join(F.broadcast(extra) if few else extra, "_row", "left_anti").drop("_row")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

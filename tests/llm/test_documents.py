@@ -56,6 +56,16 @@ def test_near_copies_equal_all_pairs(documents, rows):
     assert near_copies.near_copy_groups(documents.limit(0)).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    """Made-up texts under repeated and missing ids."""
+    a, b, c = (sentence(i, 90) for i in (1, 2, 3))
+    near = a + " again"
+    table = [(1, a, None), (1, a, None), (2, near, "x"), (2, b, "x"), (3, a, None), (None, near, "x"), (None, c, None), (None, c, None)]
+    documents = spark.createDataFrame(table, "doc_id long, text string, source string")
+    got = [tuple(r) for r in near_copies.drop_near_copies(documents).collect()]
+    assert sorted(got, key=str) == sorted([(1, a, None), (2, b, "x"), (None, c, None)], key=str)
+
+
 def test_similar_sets_share_a_signature():
     rng, bands, none = np.random.default_rng(3), near_copies.Bands(85), np.zeros(0, np.uint64)
     for size in (1, 5, 7, 13, 20, 40, 90, 200, 700, 2500):
