@@ -24,6 +24,21 @@ def scrub_noise(text: Column) -> Column:
     return F.regexp_replace(text, NOISE_PATTERN, "")
 
 
+def is_json(text: Column) -> Column:
+    """Whether a text is one valid JSON value with nothing after it; null counts as not valid.
+
+    Repeated keys are allowed. Spark's JSON functions stop reading after the
+    first value and some accept single quotes, so three checks are joined: the
+    text counts as one value of an array, still does with another value after
+    it, and is read by a parser that takes neither single quotes nor ``NaN``.
+    """
+    strict = {"columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    bad = F.from_json(F.concat(F.lit('{"value":'), text, F.lit("}")), "_bad string, other int", strict)["_bad"]
+    return F.coalesce(alone & followed & bad.isNull(), F.lit(False))
+
+
 def parse_unsigned_number(field: Column) -> Column:
     """A payload field as a finite double, or null when it breaks the grammar.
 

@@ -1,10 +1,8 @@
 """Incremental ingest jobs: uploaded CSV files, incremental silver, weather
 merges and the daily refresh.
 
-Every step can be stopped and started again. Writes go to partitions keyed
-by the source file (dynamic partition overwrite), so a repeated write
-replaces the same partitions instead of adding rows, and a per-file ledger,
-written after the data, records what is done.
+Every step can be stopped and started again: a load's rows appear in their
+table together with the record of the files they came from, or not at all.
 """
 
 from __future__ import annotations
@@ -12,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,69 +19,59 @@ from shipwx.plans.gold import build_gold, enrichment_side
 from shipwx.plans.messages import (
     build_silver,
     parse_outcomes,
-    rejects_of_outcomes,
     silver_of_outcomes,
+    with_cells,
 )
-from shipwx.plans.weather import (
-    clean_observations,
-    current_observations,
-    flatten_observations,
-    merge_observations,
-    unparsable_documents,
-)
-from shipwx.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, OBSERVATION_COLUMNS, SILVER_COLUMNS
+from shipwx.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, SILVER_COLUMNS
 from shipwx.sources.uploads import first_uploads, upload_records, upload_report
-from shipwx.store import Lake, read_latest, write_next_version
+from shipwx.store import Lake
 
-UPLOADED_BRONZE = ("staging", "raw_messages_uploaded")
-UPLOAD_QUARANTINE = ("staging", "upload_quarantine")
-UPLOAD_LEDGER = ("staging", "upload_ledger")
-UPLOADED_SILVER = ("production", "raw_messages_cleaned_uploaded")
-UPLOADED_REJECTS = ("production", "raw_messages_rejected_uploaded")
-SILVER_LEDGER = ("production", "silver_upload_ledger")
+UPLOADS = ("staging", "upload_records")
+UPLOADED_PARSED = ("production", "uploaded_messages_parsed")
 
+_UPLOAD_TEXTS = ["reason", *BRONZE_COLUMNS, "file_name", "content_sha", "kind"]
 
-def _ids(lake: Lake, table: tuple[str, str]) -> DataFrame | None:
-    if not lake.exists(*table):
-        return None
-    return lake.read(*table).select("file_id").distinct()
+
+def _as_upload_rows(df: DataFrame, kind: str) -> DataFrame:
+    """Rows in the columns of the table of uploads, null where ``df`` has no such column."""
+    texts = {c: (F.col(c) if c in df.columns else F.lit(None)).cast("string") for c in _UPLOAD_TEXTS}
+    texts["kind"] = F.lit(kind)
+    line = F.col("line") if "line" in df.columns else F.lit(None).cast("int")
+    return df.select("file_id", line.alias("line"), *[c.alias(n) for n, c in texts.items()])
 
 
 def load_new_uploads(spark: SparkSession, uploads: DataFrame, lake: Lake) -> DataFrame | None:
-    """Append the valid records of files not loaded before; quarantine the rest.
+    """Load the records of files not loaded before.
 
-    Returns the uploaded part of bronze (all loaded files, with ``file_id``),
-    or None when no file was ever loaded.
+    Valid records, malformed ones with line and reason, and the list of files
+    loaded go into one table, partitioned by these three kinds. They appear
+    together or not at all, so a stopped load starts again without loss or
+    repeats. Returns the valid records of all files loaded so far (bronze
+    columns and ``file_id``), or None when there are none.
     """
     firsts = first_uploads(uploads)
     pending = uploads.join(
         firsts.select(F.col("first_file_id").alias("file_id")), "file_id", "left_semi"
     )
     pending = pending.withColumn("content_sha", F.sha2("content", 256))
-    if lake.exists(*UPLOAD_LEDGER):
+    if lake.exists(*UPLOADS):
         # By name and content, so a file uploaded again under a new id is skipped too.
-        done = lake.read(*UPLOAD_LEDGER).select("file_name", "content_sha").distinct()
+        done = lake.read(*UPLOADS).where("kind = 'file'").select("file_name", "content_sha")
         pending = pending.join(done, ["file_name", "content_sha"], "left_anti")
     pending = pending.persist()
-    if pending.take(1):
+    if not pending.isEmpty():
         records = upload_records(pending)
-        valid = records.where(F.col("reason").isNull()).select(*BRONZE_COLUMNS, "file_id")
-        bad = records.where(F.col("reason").isNotNull()).select(
-            "line", "reason", *[F.col(c).cast("string").alias(c) for c in BRONZE_COLUMNS], "file_id"
-        )
-        lake.overwrite_partitions(valid, *UPLOADED_BRONZE, partition_by="file_id")
-        lake.overwrite_partitions(bad, *UPLOAD_QUARANTINE, partition_by="file_id")
-        ledger = pending.select(
-            "file_name",
-            "content_sha",
-            F.current_timestamp().alias("loaded_at"),
-            "file_id",
-        )
-        lake.overwrite_partitions(ledger, *UPLOAD_LEDGER, partition_by="file_id")
+        kind = F.when(F.col("reason").isNull(), "valid").otherwise("malformed")
+        rows = _as_upload_rows(records, "valid").withColumn("kind", kind)
+        lake.append(rows.unionByName(_as_upload_rows(pending, "file")), *UPLOADS, partition_by="kind")
     pending.unpersist()
-    if not lake.exists(*UPLOADED_BRONZE):
-        return None
-    return lake.read(*UPLOADED_BRONZE)
+    return uploaded_bronze(lake) if lake.exists(*UPLOADS) else None
+
+
+def uploaded_bronze(lake: Lake) -> DataFrame:
+    """Valid records of all uploads loaded, as bronze rows with their ``file_id``."""
+    valid = lake.read(*UPLOADS).where("kind = 'valid'")
+    return valid.select(*BRONZE_COLUMNS, "file_id").withColumn("address_port", F.col("address_port").cast("int"))
 
 
 def bronze_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,29 +89,22 @@ def upload_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_silver(spark: SparkSession, uploaded: DataFrame, lake: Lake) -> DataFrame | None:
-    """Parse uploaded bronze rows of files not parsed before and append them
-    to silver and rejects, partitioned by (event_date, file_id)."""
+    """Parse uploaded bronze rows of files not parsed before, and append them
+    to silver and rejects of uploads, both stored by event_date.
+
+    One append holds all of a run's rows, with their file, so the table itself
+    tells which files are done.
+    """
     pending = uploaded
-    done = _ids(lake, SILVER_LEDGER)
-    if done is not None:
-        pending = pending.join(done, "file_id", "left_anti")
-    carry = ("file_id",)
-    # New files only, so the parsed batch is small: cache it and write silver
-    # and rejects from one parse.
-    outcomes = parse_outcomes(pending, carry=carry).persist(StorageLevel.MEMORY_AND_DISK)
-    if outcomes.take(1):
-        lake.overwrite_partitions(
-            silver_of_outcomes(outcomes, carry), *UPLOADED_SILVER, partition_by="file_id"
-        )
-        lake.overwrite_partitions(
-            rejects_of_outcomes(outcomes, carry), *UPLOADED_REJECTS, partition_by="file_id"
-        )
-        files = outcomes.select("file_id").distinct().withColumn("parsed_at", F.current_timestamp())
-        lake.overwrite_partitions(files.select("parsed_at", "file_id"), *SILVER_LEDGER, partition_by="file_id")
-    outcomes.unpersist()
-    if not lake.exists(*UPLOADED_SILVER):
+    if lake.exists(*UPLOADED_PARSED):
+        done = lake.read(*UPLOADED_PARSED).select("file_id").distinct()
+        pending = uploaded.join(done, "file_id", "left_anti")
+    if not pending.isEmpty():
+        outcomes = parse_outcomes(pending, carry=("file_id",))
+        lake.append(outcomes, *UPLOADED_PARSED, partition_by=["accepted", "event_date"])
+    if not lake.exists(*UPLOADED_PARSED):
         return None
-    return lake.read(*UPLOADED_SILVER)
+    return silver_of_outcomes(lake.read(*UPLOADED_PARSED), ("file_id",))
 
 
 def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,34 +117,6 @@ def silver_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.select(*SILVER_COLUMNS)
 
 
-def merge_new_weather(spark: SparkSession, files: DataFrame, lake: Lake) -> DataFrame:
-    """Merge weather files not merged before into the stored observation table.
-
-    Each merge writes the next version of the table (the union of the current
-    version and the new files, reduced by the latest-receipt rule) together
-    with the ledger of merged file ids; unparsable bodies are quarantined.
-    """
-    obs_path = lake.path("production", "weather_observations_merged")
-    ledger_path = lake.path("production", "weather_file_ledger")
-    current = read_latest(spark, obs_path)
-    merged_ids = read_latest(spark, ledger_path)
-    pending = files if merged_ids is None else files.join(merged_ids, "file_id", "left_anti")
-    pending = pending.persist()
-    if pending.take(1):
-        lake.overwrite_partitions(
-            unparsable_documents(pending).withColumn("day", F.to_date("received_at")),
-            "staging", "weather_quarantine_merged", partition_by="day",
-        )
-        new_rows = clean_observations(flatten_observations(pending))
-        current = write_next_version(merge_observations(current, new_rows), obs_path)
-        ids = pending.select("file_id")
-        write_next_version(ids if merged_ids is None else merged_ids.unionByName(ids).distinct(), ledger_path)
-    pending.unpersist()
-    if current is None:
-        return current_observations(clean_observations(flatten_observations(files.limit(0))))
-    return current.select(*OBSERVATION_COLUMNS)
-
-
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load new uploads, rebuild silver and rejects, merge new weather files
     and rebuild gold. Each step is idempotent, so a stopped run simply runs
@@ -175,40 +127,66 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     if uploaded is not None:
         bronze = bronze.unionByName(uploaded.select(*BRONZE_COLUMNS))
     silver, _ = inputs.write_parsed(lake, bronze)
-    observations = merge_new_weather(spark, inputs.weather_files(spark, data_dir), lake)
+    observations = inputs.merge_weather(lake, inputs.weather_files(spark, data_dir))
     gold = build_gold(silver, observations)
     return lake.overwrite(gold, *inputs.GOLD_TABLE, partition_by="event_date")
 
 
-def affected_days(before: DataFrame, after: DataFrame, silver_days: DataFrame) -> DataFrame:
-    """Event days whose gold rows can change when the enrichment side changes
-    from ``before`` to ``after`` (both one row per cell and hour).
+def affected_cell_days(before: DataFrame, after: DataFrame, silver_days: DataFrame) -> DataFrame:
+    """Cells and event days whose gold rows can change when the enrichment side
+    changes from ``before`` to ``after`` (both one row per cell and hour).
 
     A message's nearest observation can change only if a changed observation
     lies between that message's neighbouring observations, so it suffices to
     recompute the days spanned by each changed observation's neighbours, on
     the side where it occurs. Open ends are clamped to the days present.
     """
+    cell = ["lat", "lon"]
+
     def spans(side: DataFrame, changed: DataFrame) -> DataFrame:
-        w = Window.partitionBy("lat", "lon").orderBy("obs_time")
+        w = Window.partitionBy(*cell).orderBy("obs_time")
         with_nb = side.withColumns(
             {"_prev": F.lag("obs_time").over(w), "_next": F.lead("obs_time").over(w)}
         )
-        return with_nb.join(changed, ["lat", "lon", "obs_time"], "left_semi").select(
-            F.to_date("_prev").alias("_lo"), F.to_date("_next").alias("_hi")
+        return with_nb.join(changed, [*cell, "obs_time"], "left_semi").select(
+            *cell, F.to_date("_prev").alias("_lo"), F.to_date("_next").alias("_hi")
         )
 
     cols = before.columns
-    removed = before.exceptAll(after.select(*cols)).select("lat", "lon", "obs_time")
-    added = after.select(*cols).exceptAll(before).select("lat", "lon", "obs_time")
+    removed = before.exceptAll(after.select(*cols)).select(*cell, "obs_time")
+    added = after.select(*cols).exceptAll(before).select(*cell, "obs_time")
     ranges = spans(before, removed).unionByName(spans(after, added))
-    bounds = silver_days.agg(F.min("event_date").alias("_min"), F.max("event_date").alias("_max"))
-    first, last = bounds.first()
+    first, last = silver_days.agg(F.min("event_date"), F.max("event_date")).first()
     if first is None:
-        return silver_days.limit(0)
-    lo = F.greatest(F.coalesce("_lo", F.lit(first)), F.lit(first))
-    hi = F.least(F.coalesce("_hi", F.lit(last)), F.lit(last))
-    return ranges.select(F.explode(F.sequence(lo, hi)).alias("event_date")).distinct()
+        return ranges.limit(0).select(*cell, F.col("_lo").alias("event_date"))
+    ranges = ranges.select(
+        *cell,
+        F.greatest(F.coalesce("_lo", F.lit(first)), F.lit(first)).alias("_lo"),
+        F.least(F.coalesce("_hi", F.lit(last)), F.lit(last)).alias("_hi"),
+    ).where("_lo <= _hi")
+    return ranges.select(*cell, F.explode(F.sequence("_lo", "_hi")).alias("event_date")).distinct()
+
+
+def refresh_gold(lake: Lake, silver: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Bring stored gold, built with the observations ``before``, to ``after``.
+
+    Only rows of affected cells and days are matched anew. Others of those
+    days are copied, and other days keep their files.
+    """
+    key = ["lat", "lon", "event_date"]
+    days = silver.select("event_date").distinct()
+    affected = affected_cell_days(enrichment_side(before), enrichment_side(after), days).persist()
+    touched = [r["event_date"] for r in affected.select("event_date").distinct().collect()]
+    gold = lake.read(*inputs.GOLD_TABLE)
+    if touched:
+        on_days = F.col("event_date").isin(touched)
+        same = gold.where(on_days).join(affected, key, "left_anti").select(*gold.columns)
+        changed = with_cells(silver.where(on_days)).join(affected, key, "left_semi").select(*silver.columns)
+        gold = lake.replace_partitions(
+            same.unionByName(build_gold(changed, after)), *inputs.GOLD_TABLE, partition_by="event_date"
+        )
+    affected.unpersist()
+    return gold
 
 
 def late_weather_refresh(
@@ -217,19 +195,11 @@ def late_weather_refresh(
     cutoff: dt.datetime = dt.datetime(2019, 2, 20),
 ) -> DataFrame:
     """Build gold from weather received before ``cutoff``, then merge the late
-    files and recompute only the affected event days; the result equals a
-    full rebuild over all files."""
+    files and refresh only what they affect; the result equals a full rebuild
+    over all files."""
     lake = Lake.for_inputs(spark, data_dir).child(f"late_refresh_{uuid.uuid4().hex}")
     files = inputs.weather_files(spark, data_dir)
-    received_before = F.col("received_at") < ntz_literal(cutoff)
     silver = inputs.stored_silver(spark, data_dir)
-    obs_before = merge_new_weather(spark, files.where(received_before), lake)
-    gold_table = ("production", "raw_messages_cleaned_weather")
-    lake.overwrite(build_gold(silver, obs_before), *gold_table, partition_by="event_date")
-    obs_after = merge_new_weather(spark, files, lake)
-    days = affected_days(
-        enrichment_side(obs_before), enrichment_side(obs_after), silver.select("event_date").distinct()
-    )
-    changed = silver.join(F.broadcast(days), "event_date", "left_semi")
-    lake.overwrite_partitions(build_gold(changed, obs_after), *gold_table, partition_by="event_date")
-    return lake.read(*gold_table)
+    before = inputs.merge_weather(lake, files.where(F.col("received_at") < ntz_literal(cutoff)))
+    lake.overwrite(build_gold(silver, before), *inputs.GOLD_TABLE, partition_by="event_date")
+    return refresh_gold(lake, silver, before, inputs.merge_weather(lake, files))

@@ -3,7 +3,7 @@
 Silver is a pure projection of bronze and is recomputed where needed (the
 scan is pruned to the columns used). Observations and gold need shuffles, so
 each is built once per session and input folder, written to the input's lake
-as a build of its own and then read back by every report that uses it.
+and then read back by every report that uses it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from shipwx.plans.gold import build_gold
 from shipwx.plans.messages import (
@@ -20,12 +20,20 @@ from shipwx.plans.messages import (
     rejects_of_outcomes,
     silver_of_outcomes,
 )
-from shipwx.plans.weather import clean_observations, current_observations, flatten_observations
+from shipwx.plans.weather import (
+    clean_observations,
+    current_observations,
+    document_receipts,
+    flatten_observations,
+    merge_observations,
+)
+from shipwx.schemas import OBSERVATION_COLUMNS
 from shipwx.sources.parquet import read_table
 from shipwx.store import Lake
 
 BRONZE_TABLE = ("staging", "raw_messages")
 OBSERVATIONS_TABLE = ("production", "weather_observations")
+WEATHER_RECEIPTS = ("staging", "weather_receipts")
 GOLD_TABLE = ("production", "raw_messages_cleaned_weather")
 SIGNED_GOLD_TABLE = ("production", "raw_messages_cleaned_weather_signed")
 
@@ -80,13 +88,42 @@ def stored_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return _once(spark, data_dir, "bronze", build)
 
 
+def merge_weather(lake: Lake, files: DataFrame) -> DataFrame:
+    """Merge the files not merged before into the stored current observations, and return these.
+
+    The table is partitioned by day, and only days that new files report on
+    are written again. Receipts name the files merged and those whose body
+    cannot be read. They are written last: after a stop in between, the same
+    files are merged again, which changes nothing.
+    """
+    pending = files
+    if lake.exists(*WEATHER_RECEIPTS):
+        pending = files.join(lake.read(*WEATHER_RECEIPTS).select("file_id"), "file_id", "left_anti")
+    pending = pending.persist()
+    if not pending.isEmpty():
+        new = with_day(current_observations(clean_observations(flatten_observations(pending)))).persist()
+        current = lake.create(*OBSERVATIONS_TABLE, new.schema, partition_by="obs_date")
+        days = [r["obs_date"] for r in new.select("obs_date").distinct().collect()]
+        merged = merge_observations(current.where(F.col("obs_date").isin(days)), new)
+        if days:
+            lake.replace_partitions(with_day(merged), *OBSERVATIONS_TABLE, partition_by="obs_date")
+        lake.append(document_receipts(pending), *WEATHER_RECEIPTS)
+        new.unpersist()
+    pending.unpersist()
+    if not lake.exists(*OBSERVATIONS_TABLE):
+        return current_observations(clean_observations(flatten_observations(files)))
+    return lake.read(*OBSERVATIONS_TABLE).select(*OBSERVATION_COLUMNS)
+
+
+def with_day(observations: DataFrame) -> DataFrame:
+    return observations.withColumn("obs_date", F.to_date("obs_time"))
+
+
 def stored_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current observations of all weather files, stored once per session."""
+    """Current observations, with files received since the last merge merged in once per session."""
 
     def build() -> DataFrame:
-        lake = Lake.for_inputs(spark, data_dir)
-        obs = current_observations(weather_rows(spark, data_dir))
-        return lake.overwrite(obs, *OBSERVATIONS_TABLE)
+        return merge_weather(Lake.for_inputs(spark, data_dir), weather_files(spark, data_dir))
 
     return _once(spark, data_dir, "observations", build)
 
@@ -99,17 +136,10 @@ def write_parsed(
 ) -> tuple[DataFrame, DataFrame]:
     """Parse bronze once and store silver and rejects together; returns
     (silver, rejects) read back from storage."""
-    outcomes = parse_outcomes(bronze_rows)
-    folder = lake.overwrite_parsed(outcomes, table)
-    silver_schema = silver_of_outcomes(outcomes).schema
-    rejects_cols = rejects_of_outcomes(outcomes).columns
-    rejects_schema = T.StructType(
-        [outcomes.schema[c] for c in rejects_cols if c != "datetime"]
-        + [T.StructField("datetime_text", T.StringType()), T.StructField("event_date", T.DateType())]
+    outcomes = lake.overwrite(
+        parse_outcomes(bronze_rows), "production", table, partition_by=["accepted", "event_date"]
     )
-    silver_df = lake.read_parsed(folder, True, silver_schema)
-    rejects_df = lake.read_parsed(folder, False, rejects_schema)
-    return silver_df, rejects_df.withColumnRenamed("datetime_text", "datetime").select(*rejects_cols)
+    return silver_of_outcomes(outcomes), rejects_of_outcomes(outcomes)
 
 
 def stored_parsed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -14,8 +14,16 @@ from shipwx.jobs import inputs
 from shipwx.plans import gold as gold_plan
 from shipwx.plans import messages, weather
 from shipwx.sources.csv_files import read_csv_folder, write_csv_folder
+from shipwx.schemas import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 from shipwx.store import Lake
 
+#: The layer tables with their columns and the column they are partitioned by.
+LAYER_TABLES = [
+    ("staging", "raw_messages", BRONZE_SCHEMA, ()),
+    ("production", "raw_messages_cleaned", SILVER_SCHEMA, "event_date"),
+    ("production", "raw_messages_cleaned_weather", GOLD_SCHEMA, "event_date"),
+]
+
 
 def silver_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every bronze message once into silver (stored by event_date)
@@ -136,17 +144,17 @@ def gold_day_backfill(
 
     Only silver rows of those days are enriched (the partition filter prunes
     the silver scan), against all observations, since the nearest one may lie
-    outside the range. They go into a copy of gold without these days, so a day
-    that has no rows any more ends up empty; gold itself keeps its files.
+    outside the range. The stored gold table takes these days and keeps the
+    files of all others; a day that has no rows any more ends up empty.
     """
-    lake = Lake.for_inputs(spark, data_dir).child(f"backfill_{uuid.uuid4().hex}")
-    table = ("production", "raw_messages_cleaned_weather")
     in_range = F.col("event_date").between(F.lit(first_day), F.lit(last_day))
-    others = inputs.stored_gold(spark, data_dir).where(~in_range | F.col("event_date").isNull())
-    lake.overwrite(others, *table, partition_by="event_date")
+    inputs.stored_gold(spark, data_dir)
     silver = inputs.stored_silver(spark, data_dir).where(in_range)
     rebuilt = gold_plan.build_gold(silver, inputs.stored_observations(spark, data_dir))
-    stored = lake.overwrite_partitions(rebuilt, *table, partition_by="event_date")
+    days = [first_day + dt.timedelta(days=i) for i in range((last_day - first_day).days + 1)]
+    stored = Lake.for_inputs(spark, data_dir).replace_partitions(
+        rebuilt, *inputs.GOLD_TABLE, partition_by="event_date", emptied=days
+    )
     return stored.where(in_range)
 
 
@@ -156,3 +164,54 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{Lake.for_inputs(spark, data_dir).root}/exports/gold_csv_{uuid.uuid4().hex}"
     write_csv_folder(gold, path)
     return read_csv_folder(spark, path, gold.schema)
+
+
+def drop_layer_tables(lake: Lake) -> None:
+    """Drop bronze, silver and gold where they exist."""
+    for namespace, table, _, _ in LAYER_TABLES:
+        lake.drop(namespace, table)
+
+
+def create_layer_tables(lake: Lake) -> None:
+    """Create bronze, silver and gold empty; one that exists keeps its rows and columns."""
+    for namespace, table, schema, partition_by in LAYER_TABLES:
+        lake.create(namespace, table, schema, partition_by)
+
+
+def describe_layer_tables(lake: Lake) -> DataFrame:
+    """One row per column of each layer table, beside the table's row count."""
+    described = None
+    for namespace, table, _, _ in LAYER_TABLES:
+        stored = lake.read(namespace, table)
+        columns = F.array(
+            *[
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(i).alias("position"),
+                    F.lit(f.dataType.simpleString()).alias("column_type"),
+                )
+                for i, f in enumerate(stored.schema, 1)
+            ]
+        )
+        rows = stored.agg(F.count(F.lit(1)).alias("table_rows")).select(
+            F.lit(namespace).alias("namespace"), F.lit(table).alias("table_name"), F.inline(columns), "table_rows"
+        )
+        described = rows if described is None else described.unionByName(rows)
+    return described
+
+
+def layer_tables_reset(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Set up bronze, silver and gold anew: drop, create and refill them.
+
+    ``lake`` holds the tables, by default one that no other job uses; other
+    tables in it stay as they are. Returns the columns and row counts of the
+    refilled tables. The first refill that does not fit a table's columns stops
+    the job with an error.
+    """
+    lake = lake or Lake.for_inputs(spark, data_dir).child("layer_tables")
+    layers = [inputs.bronze(spark, data_dir), silver_build(spark, data_dir), gold_build(spark, data_dir)]
+    drop_layer_tables(lake)
+    create_layer_tables(lake)
+    for (namespace, table, _, _), rows in zip(LAYER_TABLES, layers):
+        lake.append(rows, namespace, table)
+    return describe_layer_tables(lake)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipwx.jobs import inputs
-from shipwx.plans import tracks, weather_reports
+from shipwx.plans import encounters, exposure, tracks, weather_reports
 
 
 def ship_last_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +54,26 @@ def cell_daily_weather_extremes(spark: SparkSession, data_dir: str) -> DataFrame
 
 def weather_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_reports.revisions(inputs.weather_rows(spark, data_dir))
+
+
+def implausible_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encounters.implausible_fixes(inputs.stored_silver(spark, data_dir))
+
+
+def ship_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return encounters.ship_encounters(inputs.stored_silver(spark, data_dir))
+
+
+def storm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.storm_events(cell_hourly_weather(spark, data_dir), inputs.stored_silver(spark, data_dir))
+
+
+def ship_weather_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exposure.weather_exposure(inputs.stored_gold(spark, data_dir))
+
+
+def unmatched_message_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    current = inputs.stored_observations(spark, data_dir)
+    stations = exposure.station_positions(inputs.weather_rows(spark, data_dir), current)
+    unmatched = inputs.stored_gold(spark, data_dir, signed=True).where("station_id IS NULL")
+    return exposure.weather_from_nearest_station(unmatched, stations, current)

@@ -12,85 +12,91 @@ ordered work happens on the right side:
 1. Per key, ``lag``/``lead`` give each right row the half-open time interval
    it owns: ``(prev + t) / 2 < x <= (t + next) / 2``, open-ended for the
    first and last rows. Intervals tile the time line, so exactly one matches.
-2. Intervals are cut into fixed time buckets (one hour by default), clamped
-   to the key's own first and last bucket.
-3. Left rows compute their bucket, clamped the same way through a per-key
-   bounds table (one row per key), and equi-join the intervals on
-   (keys, bucket) with the interval test as a residual condition.
+2. The left side names the buckets (key and hour) in which it has rows at all.
+   Each of these gets the right rows that can be nearest to a time in it: those
+   inside, the last one before and the first one after. However long a gap, or
+   far off a wrong time, no other bucket costs a row.
+3. Left rows equi-join on (keys, bucket) with the interval test as a residual
+   condition.
 
 The left side is never sorted or windowed; a hot key spreads over as many
-join partitions as it has buckets, and adaptive execution can broadcast the
-interval table when its measured size is small or split skewed partitions
-when it is not. Doubled times keep midpoints exact in integer microseconds.
+join partitions as it has buckets. The bucketed right side is broadcast when
+its counted size is small; otherwise the join shuffles and adaptive execution
+splits skewed partitions. Doubled times keep midpoints exact in integer
+microseconds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwx.functions import epoch_micros
+from shipwx.store import ensure_checkpoint_dir
 
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
-def _floor_div(a: Column, b: int) -> Column:
+def floor_div(a: Column, b: int) -> Column:
     """Integer division rounding toward minus infinity."""
     return F.call_function("div", a - F.pmod(a, F.lit(b)), F.lit(b))
 
 
-def interval_table(
-    right: DataFrame,
-    keys: Sequence[str],
-    right_time: str,
-    bucket_seconds: int = 3600,
-    persist: bool = False,
-) -> tuple[DataFrame, DataFrame]:
-    """(bucketed intervals, per-key bucket bounds) of a right side that has one
-    row per (keys, right_time).
+def bucketed_intervals(
+    right: DataFrame, occupied: DataFrame, keys: Sequence[str], right_time: str, width: int
+) -> DataFrame:
+    """For each row (keys, ``_bucket``) of ``occupied``, the right rows that can be nearest
+    to a time in that bucket of ``width`` microseconds, as struct ``_right``, each with the
+    doubled bounds ``_lo2`` and ``_hi2`` of the interval it owns.
 
-    ``persist`` keeps the windowed right side (memory, spilling to disk) so
-    that sizing both tables and joining them read it once.
+    One ordered pass per key finds them: every bucket puts a mark where it
+    begins and one where it ends among the right rows. All rows of a key are
+    right rows and buckets, never left rows.
     """
-    width = bucket_seconds * 1_000_000
-    w = Window.partitionBy(*keys).orderBy(right_time)
+    by_time = Window.partitionBy(*keys).orderBy("_t")
     t = F.col("_t")
-    timed = (
-        right.where(F.col(right_time).isNotNull())
-        .withColumn("_t", epoch_micros(F.col(right_time)))
-        .withColumns({"_prev": F.lag("_t").over(w), "_next": F.lead("_t").over(w)})
+    values = [c for c in right.columns if c not in keys]
+    owned = right.where(F.col(right_time).isNotNull()).withColumn("_t", epoch_micros(F.col(right_time))).select(
+        *keys,
+        "_t",
+        F.struct(
+            F.coalesce(F.lag("_t").over(by_time) + t, F.lit(_LONG_MIN)).alias("_lo2"),
+            F.coalesce(t + F.lead("_t").over(by_time), F.lit(_LONG_MAX)).alias("_hi2"),
+            F.struct(*values).alias("_right"),
+        ).alias("_own"),
     )
-    if persist:
-        timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
-    own_bucket = _floor_div(t, width)
-    intervals = timed.withColumns(
-        {
-            "_lo2": F.coalesce(F.col("_prev") + t, F.lit(_LONG_MIN)),
-            "_hi2": F.coalesce(t + F.col("_next"), F.lit(_LONG_MAX)),
-            "_b_lo": F.when(
-                F.col("_prev").isNull(), own_bucket
-            ).otherwise(_floor_div(F.col("_prev") + t, 2 * width)),
-            "_b_hi": F.when(
-                F.col("_next").isNull(), own_bucket
-            ).otherwise(_floor_div(t + F.col("_next"), 2 * width)),
-        }
-    ).withColumn(
-        "_bucket", F.explode(F.sequence(F.col("_b_lo").cast("long"), F.col("_b_hi").cast("long")))
-    ).drop("_t", "_prev", "_next", "_b_lo", "_b_hi")
-    bounds = (
-        timed.groupBy(*keys)
-        .agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"))
+    marks = occupied.select(
+        *keys, "_bucket", F.explode(F.array(F.lit(0), F.lit(1))).alias("_ends")
+    ).withColumn("_t", (F.col("_bucket") + F.col("_ends")) * F.lit(width))
+    line = owned.unionByName(marks, allowMissingColumns=True)
+    # At equal times a mark precedes the right row, which lies in the bucket that begins there.
+    is_row = F.col("_own").isNotNull()
+    forth = Window.partitionBy(*keys).orderBy("_t", is_row).rowsBetween(Window.unboundedPreceding, 0)
+    back = Window.partitionBy(*keys).orderBy(F.desc("_t"), F.desc(is_row)).rowsBetween(Window.unboundedPreceding, 0)
+    begun = F.last(F.when(F.col("_ends") == 0, F.col("_bucket")), ignorenulls=True).over(forth)
+    own_bucket = floor_div(t, width)
+    return (
+        line.withColumns(
+            {
+                "_before": F.last("_own", ignorenulls=True).over(forth),
+                "_begun": begun,
+                "_after": F.last("_own", ignorenulls=True).over(back),
+            }
+        )
         .select(
             *keys,
-            _floor_div(F.col("_first"), width).cast("long").alias("_first_bucket"),
-            _floor_div(F.col("_last"), width).cast("long").alias("_last_bucket"),
+            F.when(is_row, own_bucket).otherwise(F.col("_bucket")).alias("_bucket"),
+            F.when(is_row, F.when(F.col("_begun") == own_bucket, F.col("_own")))
+            .when(F.col("_ends") == 0, F.col("_before"))
+            .otherwise(F.col("_after"))
+            .alias("_found"),
         )
+        .where("_found IS NOT NULL")
+        .select(*keys, "_bucket", "_found.*")
     )
-    return intervals, bounds
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None) -> DataFrame:
@@ -110,7 +116,6 @@ def nearest_asof_join(
     right_time: str,
     bucket_seconds: int = 3600,
     broadcast_max_rows: int | None = 250_000,
-    bounds_broadcast_max_rows: int = 1_000_000,
 ) -> DataFrame:
     """Left-join each left row to the right row of equal keys nearest in time.
 
@@ -119,48 +124,27 @@ def nearest_asof_join(
     name). Left rows with a null key or time get null right columns. Left
     columns must not share names with right columns other than the keys.
 
-    The bounds table (one row per key, four columns) is broadcast when it
-    counts at most ``bounds_broadcast_max_rows`` rows, the interval table
-    (the right row's columns, some hundred bytes) at most
-    ``broadcast_max_rows``; with both broadcast the left side is never
-    shuffled. Above the limits the joins shuffle on their keys, where
-    adaptive execution splits skewed partitions. ``None`` leaves the choice
-    to the planner without counting.
+    The left side is read twice: its keys and times alone to list the buckets
+    it occupies, then whole for the join. The bucketed right side (some
+    hundred bytes a row) is checkpointed, counted, and broadcast up to
+    ``broadcast_max_rows`` rows, which leaves the left side where it is;
+    above that the join shuffles. ``None`` leaves the choice to the planner.
     """
+    keys = list(keys)
     width = bucket_seconds * 1_000_000
-    intervals, bounds = interval_table(
-        right, keys, right_time, bucket_seconds, persist=broadcast_max_rows is not None
-    )
-    bounds = broadcast_if_small(
-        bounds, None if broadcast_max_rows is None else bounds_broadcast_max_rows
-    )
-    right_cols = [c for c in right.columns if c not in keys]
-
+    timed = left.withColumn("_lt", epoch_micros(F.col(left_time)))
+    probe = timed.withColumn("_bucket", floor_div(F.col("_lt"), width))
+    known = F.col("_bucket").isNotNull()
+    for k in keys:
+        known = known & F.col(k).isNotNull()
+    occupied = probe.where(known).select(*keys, "_bucket").distinct()
+    ensure_checkpoint_dir(left.sparkSession)
+    found = bucketed_intervals(right, occupied, keys, right_time, width).checkpoint()
+    found = broadcast_if_small(found.withColumnsRenamed({k: f"_r_{k}" for k in [*keys, "_bucket"]}), broadcast_max_rows)
     lt2 = F.col("_lt") * 2
-    probe = (
-        left.withColumn("_lt", epoch_micros(F.col(left_time)))
-        .join(bounds, list(keys), "left")
-        .withColumn(
-            "_bucket",
-            F.least(
-                F.greatest(_floor_div(F.col("_lt"), width).cast("long"), F.col("_first_bucket")),
-                F.col("_last_bucket"),
-            ),
-        )
-        .drop("_first_bucket", "_last_bucket")
-    )
-    ivl = intervals.select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_bucket", "_lo2", "_hi2",
-                           *[F.col(c).alias(f"_r_{c}") for c in right_cols]).withColumnRenamed(
-        "_bucket", "_r_bucket")
-    ivl = broadcast_if_small(ivl, broadcast_max_rows)
-    cond = [probe[k] == ivl[f"_r_{k}"] for k in keys]
-    cond += [
-        probe["_bucket"] == ivl["_r_bucket"],
-        ivl["_lo2"] < lt2,
-        lt2 <= ivl["_hi2"],
-    ]
-    joined = probe.join(ivl, cond, "left")
+    cond = [probe[k] == found[f"_r_{k}"] for k in [*keys, "_bucket"]]
+    joined = probe.join(found, [*cond, found["_lo2"] < lt2, lt2 <= found["_hi2"]], "left")
     return joined.select(
-        *[c for c in left.columns],
-        *[F.col(f"_r_{c}").alias(c) for c in right_cols],
+        *[probe[c] for c in left.columns],
+        *[F.col(f"_right.{c}").alias(c) for c in right.columns if c not in keys],
     )

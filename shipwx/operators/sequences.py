@@ -99,3 +99,23 @@ def time_slot(ts: Column, seconds: int = 600) -> Column:
     width = seconds * 1_000_000
     micros = epoch_micros(ts)
     return F.call_function("div", micros - F.pmod(micros, F.lit(width)), F.lit(width))
+
+
+def with_neighbours(df: DataFrame, keys: Sequence[str], order: Sequence[str], slot: str, carry: Sequence[str]) -> DataFrame:
+    """Add structs ``previous`` and ``next``: the carried columns of the rows around each row.
+
+    They are null at the ends of the keys' whole sequence. Rows are ordered
+    within their slot. Only the first and last rows of slots, two for each, are
+    then ordered along the whole sequence, so no step holds all rows of a key.
+    """
+    values, keys = F.struct(*carry), list(keys)
+    inside = Window.partitionBy(*keys, slot).orderBy(*order)
+    near = df.withColumns({"previous": F.lag(values).over(inside), "next": F.lead(values).over(inside)})
+    inner = F.col("previous").isNotNull() & F.col("next").isNotNull()
+    across = Window.partitionBy(*keys, F.when(inner, F.col(slot))).orderBy(*order)
+    return near.withColumns(
+        {
+            "previous": F.coalesce("previous", F.lag(values).over(across)),
+            "next": F.coalesce("next", F.lead(values).over(across)),
+        }
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipwx.functions import hour_key_to_timestamp, iso_text_to_timestamp, text_to_cell
+from shipwx.functions import hour_key_to_timestamp, is_json, iso_text_to_timestamp, text_to_cell
 from shipwx.schemas import (
     OBSERVATION_COLUMNS,
     OBSERVATION_VALUE_FIELDS,
@@ -31,12 +31,10 @@ def _documents(files: DataFrame, body_col: str = "body") -> DataFrame:
     """
     body = F.col(body_col)
     in_array = body.rlike(r"^\s*\[")
-    # The variant parser refuses objects that repeat a key; as one array element they are fine.
-    one_value = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
     as_array = F.when(in_array, body).otherwise(F.concat(F.lit("["), body, F.lit("]")))
     return files.withColumns(
         {
-            "_valid": F.try_parse_json(body).isNotNull() | F.coalesce(one_value, F.lit(False)),
+            "_valid": is_json(body),
             "_in_array": in_array,
             "_stations": F.from_json(as_array, f"array<{STATION_JSON_TYPE}>"),
         }
@@ -68,13 +66,15 @@ def station_objects(files: DataFrame) -> DataFrame:
     )
 
 
+def document_receipts(files: DataFrame) -> DataFrame:
+    """Every document received, with the reason why it cannot be read, if so."""
+    reason = F.when(~is_json(F.col("body")), F.lit("invalid_json"))
+    return files.select("file_id", "file_name", "received_at", reason.alias("reason"))
+
+
 def unparsable_documents(files: DataFrame) -> DataFrame:
     """Quarantine: documents whose body is not valid JSON."""
-    return (
-        _documents(files)
-        .where(~F.col("_valid"))
-        .select("file_id", "file_name", "received_at", F.lit("invalid_json").alias("reason"))
-    )
+    return document_receipts(files).where("reason IS NOT NULL")
 
 
 def flatten_observations(files: DataFrame) -> DataFrame:

@@ -108,3 +108,16 @@ OBSERVATION_COLUMNS = (
     + WEATHER_TEXT_FIELDS
     + ["lat", "lon", "obs_time"]
 )
+
+_TYPES = {"address_port": T.IntegerType(), "lat": T.IntegerType(), "lon": T.IntegerType(), "event_date": T.DateType()}
+_TYPES |= {name: T.TimestampNTZType() for name in ("datetime", "timestamp_utc", "timestamp_local")}
+_TYPES |= {name: T.DoubleType() for name, numeric in PAYLOAD_FIELDS if numeric}
+_TYPES |= {name: T.DoubleType() for name, kind in OBSERVATION_VALUE_FIELDS if kind == "double"}
+
+
+def _schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, _TYPES.get(c, T.StringType())) for c in columns])
+
+
+SILVER_SCHEMA = _schema(SILVER_COLUMNS)
+GOLD_SCHEMA = _schema(GOLD_COLUMNS)

@@ -45,8 +45,8 @@ def _unescaped(text: Column) -> Column:
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a folder of headed CSV files, replacing the folder."""
-    _with_texts(df, _escaped).write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write ``df`` as a new folder of headed CSV files; an error if the folder exists."""
+    _with_texts(df, _escaped).write.options(**_OPTIONS).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -17,7 +17,6 @@ import csv
 import io
 import re
 import sys
-import sys
 from collections.abc import Iterator
 
 import pandas as pd

@@ -10,8 +10,9 @@ on the shared storage the cluster is configured with.
 from __future__ import annotations
 
 import hashlib
-import time
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -20,8 +21,10 @@ from shipwx import __version__
 
 NAMESPACES = ("staging", "production")
 LAKE_CONF = "spark.shipwx.lake.dir"
-#: Start of the markers that name a table's builds; names starting so are no data to Spark.
+#: Start of the markers that publish a table's states; names starting so are no data to Spark.
 PUBLISHED = "_published-"
+#: Folders of one write are named as a partition, so that folders of several writes read as one table.
+BUILD = "lake_build"
 
 
 class UnknownNamespaceError(ValueError):
@@ -32,6 +35,10 @@ class MissingTableError(LookupError):
     """Raised when a stored table does not exist."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Raised when two jobs write one table at once; the later one must run again."""
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -49,10 +56,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file."""
+    fs, p = _hadoop_path(spark, path)
+    source = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(source, "UTF-8")
+    finally:
+        source.close()
+
+
 def write_text_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file, used as a commit marker."""
+    """Create a small text file, used as a commit marker; an error if it exists."""
     fs, p = _hadoop_path(spark, path)
-    out = fs.create(p, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -72,7 +89,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 class Lake:
-    """Namespaced, path-based Parquet tables under one root folder."""
+    """Namespaced Parquet tables under one root folder.
+
+    Every write goes to a new folder. A small numbered marker then publishes
+    the table's next state: its columns and the folders that hold its rows,
+    new ones and those kept from before. So a write shows whole or not at all,
+    a partition is replaced without copying the others, and whoever reads an
+    earlier state keeps its files. Nothing is deleted; old folders go by the
+    owner's own retention rule.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -103,138 +128,135 @@ class Lake:
             )
         return f"{self.root}/{namespace}/{table}"
 
-    def current(self, namespace: str, table: str) -> str | None:
-        """Folder of the table's latest published build, if any."""
-        path = self.path(namespace, table)
+    def _latest(self, path: str) -> tuple[int, dict | None]:
+        """Number and content of the latest whole marker; (0, None) if there is none."""
         fs, p = _hadoop_path(self.spark, path)
-        if not fs.exists(p):
-            return None
+        names = [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+        numbers = sorted((int(n[len(PUBLISHED) :]) for n in names if n.startswith(PUBLISHED)), reverse=True)
+        for n in numbers:
+            text = read_text(self.spark, f"{path}/{PUBLISHED}{n:012d}")
+            if text:  # a writer that stopped halfway leaves an empty marker
+                return numbers[0], json.loads(text)
+        return max(numbers, default=0), None
+
+    def _state(self, namespace: str, table: str) -> dict | None:
+        state = self._latest(self.path(namespace, table))[1]
+        return None if state is None or state.get("dropped") else state
+
+    def _publish(self, path: str, after: int, state: dict) -> None:
+        """Make ``state`` the table's next one, unless another writer was faster."""
+        marker = f"{path}/{PUBLISHED}{after + 1:012d}"
+        if path_exists(self.spark, marker):
+            raise ConcurrentWriteError(f"{path} was written by another job in the meantime")
+        write_text_marker(self.spark, marker, json.dumps(state))
+
+    def _write(self, df: DataFrame, path: str, partition_by: list[str]) -> list[str]:
+        """Write rows to a new folder; returns it, or the folder of each partition.
+
+        Partitioned rows are rebalanced on the partition columns first: the
+        adaptive planner splits hot days and merges small ones, so every day
+        is written as a few right-sized files instead of one file per task.
+        """
+        build = f"{BUILD}={uuid.uuid4().hex}"
+        if not partition_by:
+            df.write.parquet(f"{path}/{build}")
+            return [build]
+        df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{path}/{build}")
+        fs, p = _hadoop_path(self.spark, f"{path}/{build}")
         names = [s.getPath().getName() for s in fs.listStatus(p)]
-        published = max((n for n in names if n.startswith(PUBLISHED)), default=None)
-        return f"{path}/{published.rsplit('.', 1)[1]}" if published else None
-
-    def _new_build(self, namespace: str, table: str) -> str:
-        return f"{self.path(namespace, table)}/build-{uuid.uuid4().hex}"
-
-    def _publish(self, folder: str) -> None:
-        """Make a finished build the table's current one, by a marker whose name sorts last."""
-        path, build = folder.rsplit("/", 1)
-        write_text_marker(self.spark, f"{path}/{PUBLISHED}{time.time_ns():020d}.{build}", "")
+        return [f"{build}/{n}" for n in sorted(names) if "=" in n]
 
     def exists(self, namespace: str, table: str) -> bool:
-        return self.current(namespace, table) is not None
+        return self._state(namespace, table) is not None
 
-    def read(
-        self, namespace: str, table: str, schema: T.StructType | None = None
+    def read(self, namespace: str, table: str) -> DataFrame:
+        state = self._state(namespace, table)
+        path = self.path(namespace, table)
+        if state is None:
+            raise MissingTableError(f"table {namespace}.{table} does not exist at {path}")
+        schema = T.StructType.fromJson(state["schema"])
+        if not state["folders"]:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).option("basePath", path)
+        return rows.parquet(*[f"{path}/{f}" for f in state["folders"]]).select(*schema.names)
+
+    def create(
+        self, namespace: str, table: str, schema: T.StructType, partition_by: str | list[str] = ()
     ) -> DataFrame:
-        folder = self.current(namespace, table)
-        if folder is None:
-            raise MissingTableError(
-                f"table {namespace}.{table} does not exist at {self.path(namespace, table)}"
-            )
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(folder)
+        """Create an empty table; one that exists keeps its rows and columns."""
+        path = self.path(namespace, table)
+        number, state = self._latest(path)
+        if state is None or state.get("dropped"):
+            self._publish(path, number, _table_state(schema, _names(partition_by), []))
+        return self.read(namespace, table)
+
+    def drop(self, namespace: str, table: str) -> None:
+        """Drop a table; no error if there is none. Its files stay for those who still read them."""
+        path = self.path(namespace, table)
+        number, state = self._latest(path)
+        if state is not None and not state.get("dropped"):
+            self._publish(path, number, {"dropped": True})
 
     def overwrite(
+        self, df: DataFrame, namespace: str, table: str, partition_by: str | list[str] = ()
+    ) -> DataFrame:
+        """Replace a table, columns included, and return it as stored."""
+        path, by = self.path(namespace, table), _names(partition_by)
+        number, _ = self._latest(path)
+        self._publish(path, number, _table_state(df.schema, by, self._write(df, path, by)))
+        return self.read(namespace, table)
+
+    def append(
         self,
         df: DataFrame,
         namespace: str,
         table: str,
-        partition_by: str | None = None,
+        partition_by: str | list[str] = (),
+        batch: int | None = None,
     ) -> DataFrame:
-        """Replace a table and return it read back with the written schema.
+        """Add rows to a table, created if missing, and return it.
 
-        The rows go to a new folder, which is then published. Whoever reads an
-        earlier build, in this application or another, keeps its files.
+        The rows must have the table's columns. With ``batch``, the number of
+        a stream's micro-batch, a batch that was added before is left out.
+        """
+        path = self.path(namespace, table)
+        number, state = self._latest(path)
+        if state is None or state.get("dropped"):
+            state = _table_state(df.schema, _names(partition_by), [])
+        if batch is not None and batch <= state.get("batch", -1):
+            return self.read(namespace, table)
+        stored = {f["name"]: f["type"] for f in state["schema"]["fields"]}
+        given = {f["name"]: f["type"] for f in df.schema.jsonValue()["fields"]}
+        if given != stored:
+            raise ValueError(f"columns {given} do not fit {namespace}.{table}, which has {stored}")
+        added = self._write(df.select(*stored), path, state["partition_by"])
+        state = state | {"folders": state["folders"] + added}
+        self._publish(path, number, state if batch is None else state | {"batch": batch})
+        return self.read(namespace, table)
+
+    def replace_partitions(
+        self, df: DataFrame, namespace: str, table: str, partition_by: str, emptied: Iterable = ()
+    ) -> DataFrame:
+        """Replace the partitions that ``df`` has rows of, and empty those of the values ``emptied``.
 
-        Partitioned tables are rebalanced on the partition column first: the
-        adaptive planner splits hot days and merges small ones, so every day
-        is written as a few right-sized files instead of one file per task.
+        Other partitions keep their files. A missing table is created.
         """
-        folder = self._new_build(namespace, table)
-        writer = (df.hint("rebalance", partition_by) if partition_by else df).write
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(folder)
-        self._publish(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
-
-    def overwrite_parsed(self, outcomes: DataFrame, table: str) -> str:
-        """Write parse outcomes once, partitioned by ``accepted`` then
-        ``event_date``, and return their folder; each ``accepted=`` folder in
-        it is itself a table partitioned by ``event_date``."""
-        folder = self._new_build("production", table)
-        (
-            outcomes.hint("rebalance", "accepted", "event_date")
-            .write.partitionBy("accepted", "event_date")
-            .parquet(folder)
-        )
-        self._publish(folder)
-        return folder
-
-    def read_parsed(self, folder: str, accepted: bool, schema: T.StructType) -> DataFrame:
-        """One side of what overwrite_parsed wrote, or an empty frame."""
-        path = f"{folder}/accepted={'true' if accepted else 'false'}"
-        if not path_exists(self.spark, path):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(path)
+        path = self.path(namespace, table)
+        number, state = self._latest(path)
+        old = [] if state is None or state.get("dropped") else state["folders"]
+        if old and state["partition_by"] != [partition_by]:
+            raise ValueError(f"{namespace}.{table} is not partitioned by {partition_by}")
+        new = self._write(df, path, [partition_by])
+        gone = {f.split("/")[1] for f in new} | {f"{partition_by}={v}" for v in emptied}
+        kept = [f for f in old if f.split("/")[1] not in gone]
+        self._publish(path, number, _table_state(df.schema, [partition_by], kept + new))
+        return self.read(namespace, table)
 
-    def overwrite_partitions(
-        self, df: DataFrame, namespace: str, table: str, partition_by: str
-    ) -> DataFrame:
-        """Replace only the partitions present in ``df``; others stay untouched."""
-        folder = self.current(namespace, table)
-        target = folder or self._new_build(namespace, table)
-        (
-            df.hint("rebalance", partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .parquet(target)
-        )
-        if folder is None:
-            self._publish(target)
-        return self.spark.read.schema(df.schema).parquet(target)
-
-
-def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed ``version=N`` folder under ``path``, if any."""
-    fs, p = _hadoop_path(spark, path)
-    if not fs.exists(p):
-        return None
-    best = None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            try:
-                n = int(name.split("=", 1)[1])
-            except ValueError:
-                continue
-            if fs.exists(status.getPath().suffix("/_SUCCESS")) and (best is None or n > best):
-                best = n
-    return best
-
-
-def read_latest(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """The latest committed version of a versioned table, or None."""
-    n = latest_version(spark, path)
-    if n is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{path}/version={n}")
-
-
-def write_next_version(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of a versioned table and return it.
-
-    A new version never overwrites the one being read, so a merge can read
-    the current version and write its successor in one job; readers switch
-    only once the new folder is committed.
-    """
-    spark = df.sparkSession
-    current = latest_version(spark, path)
-    target = f"{path}/version={0 if current is None else current + 1}"
-    df.write.mode("overwrite").parquet(target)
-    return spark.read.schema(df.schema).parquet(target)
+
+def _names(columns: str | Iterable[str]) -> list[str]:
+    return [columns] if isinstance(columns, str) else list(columns)
+
+
+def _table_state(schema: T.StructType, partition_by: list[str], folders: list[str]) -> dict:
+    fields = [T.StructField(f.name, f.dataType) for f in schema]
+    return {"schema": T.StructType(fields).jsonValue(), "partition_by": partition_by, "folders": folders}

@@ -10,21 +10,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shipwx.functions.time import instant_to_ntz, ntz_to_instant
 from shipwx.jobs import inputs
-from shipwx.jobs.ingest import UPLOADED_BRONZE, load_new_uploads
+from shipwx.jobs.ingest import load_new_uploads, uploaded_bronze
 from shipwx.plans.gold import build_gold
-from shipwx.plans.messages import build_silver, parse_outcomes, rejected_messages
+from shipwx.plans.messages import (
+    build_silver, parse_outcomes, rejected_messages, rejects_of_outcomes, silver_of_outcomes,
+)
 from shipwx.plans.profile import device_counts, reject_reason_counts
-from shipwx.plans.weather import clean_observations, flatten_observations, merge_observations
-from shipwx.plans.weather import unparsable_documents
-from shipwx.schemas import BRONZE_COLUMNS, OBSERVATION_COLUMNS, SILVER_COLUMNS
-from shipwx.store import Lake, is_folder, read_latest, write_next_version
+from shipwx.schemas import BRONZE_COLUMNS, GOLD_SCHEMA, OBSERVATION_COLUMNS
+from shipwx.store import Lake, is_folder
 
 SESSION_GAP = "30 minutes"
+PARSED = ("production", inputs.PARSED_TABLE)
 
 
 def table_stream(
@@ -89,22 +89,16 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse arriving bronze rows once per micro-batch into silver (by
     event_date) and rejects.
 
-    Each batch's outcomes go to one table partitioned by (accepted,
-    event_date, batch_id) with dynamic partition overwrite, so a batch
-    replayed after a failure rewrites exactly its own partitions.
+    Each batch is one append to a table partitioned by (accepted, event_date),
+    which remembers the last batch, so one replayed after a failure adds
+    nothing twice.
     """
     lake = _stream_lake(spark, data_dir, "silver")
-    path = lake.path("production", "raw_messages_parsed")
+    outcomes = parse_outcomes(inputs.bronze(spark, data_dir))
+    lake.create(*PARSED, outcomes.schema, partition_by=["accepted", "event_date"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            parse_outcomes(batch)
-            .withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("accepted", "event_date", "batch_id")
-            .parquet(path)
-        )
+        lake.append(parse_outcomes(batch), *PARSED, batch=batch_id)
 
     q = (
         table_stream(spark, data_dir, "position_messages")
@@ -114,37 +108,37 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     _finish(q)
-    schema = build_silver(inputs.bronze(spark, data_dir)).schema
-    silver = lake.read_parsed(path, True, T.StructType(
-        schema.fields + [T.StructField("batch_id", T.LongType())]
-    ))
-    return silver.select(*SILVER_COLUMNS)
+    return silver_of_outcomes(lake.read(*PARSED))
 
 
 def stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejects side output of stream_silver (run it first)."""
     lake = _stream_lake(spark, data_dir, "silver")
-    path = f"{lake.path('production', 'raw_messages_parsed')}/accepted=false"
-    rejected = spark.read.parquet(path)
-    return rejected.select(
-        *[F.col("datetime_text").alias("datetime") if c == "datetime" else F.col(c) for c in BRONZE_COLUMNS],
-        "reject_reason",
-    )
+    return rejects_of_outcomes(lake.read(*PARSED))
 
 
 def stream_gold_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich arriving messages against the stored observation table.
 
-    The as-of join is a stream-static join: the static side (intervals and
-    bounds of the observations) is planned once, the streaming side is only
-    probed, so no streaming state is kept.
+    Each micro-batch is joined as a table of its own, so no streaming state is
+    kept, and appended once however often it is replayed.
     """
     lake = _stream_lake(spark, data_dir, "gold")
     observations = inputs.stored_observations(spark, data_dir)
-    silver = build_silver(table_stream(spark, data_dir, "position_messages"))
-    gold = build_gold(silver, observations)
-    _finish(_file_sink(gold, lake, "gold", inputs.GOLD_TABLE, "event_date"))
-    return spark.read.parquet(lake.path(*inputs.GOLD_TABLE))
+    lake.create(*inputs.GOLD_TABLE, GOLD_SCHEMA, partition_by="event_date")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        lake.append(build_gold(build_silver(batch), observations), *inputs.GOLD_TABLE, batch=batch_id)
+
+    q = (
+        table_stream(spark, data_dir, "position_messages")
+        .writeStream.foreachBatch(enrich)
+        .option("checkpointLocation", _checkpoint(lake, "gold"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    _finish(q)
+    return lake.read(*inputs.GOLD_TABLE)
 
 
 def stream_hourly_fleet_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,25 +221,14 @@ def stream_watermarked_hourly_counts(
 def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge arriving weather files into the current observation table.
 
-    Each micro-batch merges its files into the next version of the table;
-    since the merge keeps the latest receipt per station hour whatever the
-    order, arrival order and replays do not change the result.
+    Each micro-batch writes only the days its files report on. Since the merge
+    keeps the latest receipt per station hour whatever the order, arrival order
+    and replays do not change the result.
     """
     lake = _stream_lake(spark, data_dir, "weather_upsert")
-    obs_path = lake.path("production", "weather_observations")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.select("file_id", "file_name", "received_at").write.mode("overwrite").parquet(
-            f"{lake.path('staging', 'weather_receipts')}/batch={batch_id}"
-        )
-        unparsable_documents(batch).write.mode("overwrite").parquet(
-            f"{lake.path('staging', 'weather_quarantine')}/batch={batch_id}"
-        )
-        current = read_latest(spark, obs_path)
-        new_rows = clean_observations(flatten_observations(batch))
-        write_next_version(merge_observations(current, new_rows), obs_path)
-        batch.unpersist()
+    def merge(batch: DataFrame, _batch_id: int) -> None:
+        inputs.merge_weather(lake, batch)
 
     q = (
         table_stream(spark, data_dir, "weather_files")
@@ -255,14 +238,14 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     _finish(q)
-    return read_latest(spark, obs_path).select(*OBSERVATION_COLUMNS)
+    return lake.read(*inputs.OBSERVATIONS_TABLE).select(*OBSERVATION_COLUMNS)
 
 
 def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving upload files into bronze, each distinct file once.
 
-    Re-uploads are recognised against the ledger of loaded files, which is
-    written after each file's rows, so replays rewrite rather than add.
+    Re-uploads and replays are recognised by the files loaded before, which
+    are recorded together with their rows.
     """
     lake = _stream_lake(spark, data_dir, "upload_ingest")
 
@@ -277,4 +260,4 @@ def stream_upload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     _finish(q)
-    return lake.read(*UPLOADED_BRONZE).select(*BRONZE_COLUMNS)
+    return uploaded_bronze(lake).select(*BRONZE_COLUMNS)

@@ -95,7 +95,7 @@ def test_shuffle_join_fallback_matches_broadcast(spark):
     obs = list({(o[0], o[1], o[2]): o for o in obs}.values())
     msgs = [(i, rnd.randint(0, 3), 0, T(2019, 1, 30) + dt.timedelta(minutes=rnd.randint(0, 9000))) for i in range(200)]
     left, right = _msgs(spark, msgs), _obs(spark, obs)
-    small = nearest_asof_join(left, right, ["lat", "lon"], "t", "obs_time", broadcast_max_rows=0, bounds_broadcast_max_rows=0)
+    small = nearest_asof_join(left, right, ["lat", "lon"], "t", "obs_time", broadcast_max_rows=0)
     plan = small._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
     got = {r["id"]: r["name"] for r in small.collect()}
