@@ -9,11 +9,11 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipwx.functions import great_circle_km, hour_start
-from shipwx.operators.sequences import run_starts, time_slot, with_previous
+from shipwx.operators.sequences import time_slot, with_previous
 from shipwx.plans.messages import SILVER_SQL
 from shipwx.plans.gold import GOLD_SQL
 
@@ -92,37 +92,78 @@ def daily_distance(silver: DataFrame) -> DataFrame:
 
 
 def voyage_segments(silver: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
-    """Segments of each ship's messages split at silences longer than the gap."""
-    order = ["datetime", "latitude", "longitude"]
-    rows = with_previous(_ships(silver), SHIP, order, "_slot", ["datetime"])
-    opens = F.col("prev_datetime").isNull() | (
-        _seconds_between("datetime", "prev_datetime") > gap_seconds
+    """Segments of each ship's messages split at silences longer than the gap.
+
+    Messages of one slot, no longer than the gap, belong together whatever
+    their order. One aggregation, combined before its shuffle, gives a partial
+    segment per ship and slot; only these are then ordered and joined.
+    """
+    slot = time_slot(F.col("datetime"), min(SLOT_SECONDS, max(gap_seconds, 1)))
+    speed = F.col("speed_over_ground_d")
+    partial = (
+        silver.where("device_id IS NOT NULL AND datetime IS NOT NULL")
+        .groupBy("device_id", slot.alias("_slot"))
+        .agg(
+            F.min("datetime").alias("start_time"),
+            F.max("datetime").alias("end_time"),
+            F.count(F.lit(1)).alias("messages"),
+            F.sum(speed).alias("_speed"),
+            F.count(speed).alias("_speeds"),
+        )
     )
-    labelled = run_starts(rows, SHIP, order, "_slot", opens, "datetime", out="start_time")
-    return labelled.groupBy("device_id", "start_time").agg(
-        F.max("datetime").alias("end_time"),
-        F.count(F.lit(1)).alias("messages"),
-        F.avg("speed_over_ground_d").alias("avg_speed"),
+    by_time = Window.partitionBy("device_id").orderBy("_slot")
+    silence = F.timestamp_diff("MICROSECOND", F.lag("end_time").over(by_time), F.col("start_time"))
+    opens = F.when(silence <= gap_seconds * 1_000_000, 0).otherwise(1)
+    return (
+        partial.withColumn("_opens", opens)
+        .withColumn("_segment", F.sum("_opens").over(by_time))
+        .groupBy("device_id", "_segment")
+        .agg(
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("messages").alias("messages"),
+            F.try_divide(F.sum("_speed"), F.sum("_speeds")).alias("avg_speed"),
+        )
+        .drop("_segment")
     )
 
 
 def moored_periods(silver: DataFrame, min_seconds: int = MOORED_MIN_SECONDS) -> DataFrame:
-    """Maximal runs of zero-speed fixes lasting at least ``min_seconds``."""
+    """Maximal runs of zero-speed fixes lasting at least ``min_seconds``.
+
+    Each ship's fixes of a slot are ordered once and become partial runs of
+    rest and of motion. Only the first and last run of a slot can go on in
+    another one, so the ordered pass along the whole track has two rows a slot.
+    """
     order = ["datetime", "speed_over_ground_d", "latitude", "longitude"]
-    rows = with_previous(_ships(silver), SHIP, order, "_slot", ["speed_over_ground_d"])
-    zero = F.col("speed_over_ground_d") == 0
-    prev_zero = F.coalesce(F.col("prev_speed_over_ground_d") == 0, F.lit(False))
-    labelled = run_starts(rows, SHIP, order, "_slot", zero & ~prev_zero, "datetime", out="start_time")
-    return (
-        labelled.where(zero)
-        .groupBy("device_id", "start_time")
+    in_slot = Window.partitionBy("device_id", "_slot").orderBy(*order)
+    rest = F.coalesce(F.col("speed_over_ground_d") == 0, F.lit(False))
+    fixes = _ships(silver).select("device_id", "_slot", *order, rest.alias("_rest"))
+    runs = (
+        fixes.withColumn("_turns", F.when(F.lag("_rest").over(in_slot) == F.col("_rest"), 0).otherwise(1))
+        .withColumn("_run", F.sum("_turns").over(in_slot))
+        .groupBy("device_id", "_slot", "_run", "_rest")
         .agg(
+            F.min(F.struct(*order)).alias("_first"),
             F.max("datetime").alias("end_time"),
             F.count(F.lit(1)).alias("fixes"),
-            F.min_by(F.struct("latitude", "longitude"), F.struct(*order)).alias("_first"),
         )
+    )
+    last = F.max("_run").over(Window.partitionBy("device_id", "_slot"))
+    # Runs inside a slot are whole; each keeps a part of its own in the pass over the others.
+    runs = runs.withColumn("_inside", F.when((F.col("_run") > 1) & (F.col("_run") < last), F.struct("_slot", "_run")))
+    along = Window.partitionBy("device_id", "_inside").orderBy("_slot", "_run")
+    # Where runs of one slot were left out between two ends, these differ or the next one opens anew.
+    follows = (F.lag("_rest").over(along) == F.col("_rest")) & (F.col("_run") == 1)
+    return (
+        runs.withColumn("_opens", F.when(follows, 0).otherwise(1))
+        .withColumn("_period", F.sum("_opens").over(along))
+        .where("_rest")
+        .groupBy("device_id", "_inside", "_period")
+        .agg(F.min("_first").alias("_first"), F.max("end_time").alias("end_time"), F.sum("fixes").alias("fixes"))
+        .withColumn("start_time", F.col("_first.datetime"))
         .where(_seconds_between("end_time", "start_time") >= min_seconds)
-        .select("device_id", "start_time", "end_time", "fixes", "_first.*")
+        .select("device_id", "start_time", "end_time", "fixes", "_first.latitude", "_first.longitude")
     )
 
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shipwx.operators import nearest_asof_join
+from shipwx.operators.asof import bucketed_intervals
 
 T = dt.datetime
 
@@ -100,3 +101,12 @@ def test_shuffle_join_fallback_matches_broadcast(spark):
     assert "BroadcastExchange" not in plan or "AdaptiveSparkPlan" in plan
     got = {r["id"]: r["name"] for r in small.collect()}
     assert got == _brute(msgs, obs)
+
+
+def test_far_off_times_cost_no_rows(spark):
+    obs = _obs(spark, [(1, 1, T(1970, 1, 1), "a", 1.0), (1, 1, T(2019, 2, 1), "b", 1.0), (1, 1, T(2109, 2, 1), "c", 1.0)])
+    times = [T(1971, 1, 1), T(2019, 2, 1, 0, 30), T(2108, 1, 1)]
+    occupied = spark.createDataFrame([(1, 1, int((t - T(1970, 1, 1)).total_seconds() // 3600)) for t in times], "lat int, lon int, _bucket long")
+    assert bucketed_intervals(obs, occupied, ["lat", "lon"], "obs_time", 3600 * 10**6).count() <= 3 * len(times)
+    got = nearest_asof_join(_msgs(spark, [(i, 1, 1, t) for i, t in enumerate(times)]), obs, ["lat", "lon"], "t", "obs_time")
+    assert {r["id"]: r["name"] for r in got.collect()} == {0: "a", 1: "b", 2: "c"}

@@ -11,7 +11,7 @@ from shipwx.functions import epoch_text_to_timestamp, scrub_noise
 from shipwx.plans.messages import build_silver, parse_messages, rejected_messages
 from shipwx.schemas import BRONZE_SCHEMA
 
-# Payloads and envelopes below are made up for the test; many are deliberately corrupted.
+# The payloads and envelopes below are samples of the feed with plain values; many are deliberately corrupted.
 VALID = "A,51.31831,N,4.18015,E,0.0,1.59,150218,0.8,W"
 
 PAYLOAD_CASES = [

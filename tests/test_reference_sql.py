@@ -3,7 +3,7 @@
 import pytest
 
 from shipwx.jobs import layers, metrics, profiles, tracks
-from shipwx.plans import gold, messages, profile, weather, weather_reports
+from shipwx.plans import encounters, exposure, gold, messages, profile, weather, weather_reports
 from shipwx.plans import metrics as metrics_sql
 from shipwx.plans import tracks as tracks_sql
 from tests.compare import assert_same_rows
@@ -27,6 +27,12 @@ CASES = [
     (profiles.table_profile, profile.TABLE_PROFILE_SQL),
     (profiles.duplicate_message_report, profile.DUPLICATE_MESSAGE_REPORT_SQL),
     (profiles.device_id_variants, profile.DEVICE_ID_VARIANTS_SQL),
+    (layers.gold_day_backfill, gold.GOLD_DAY_BACKFILL_SQL),
+    (tracks.implausible_fixes, encounters.IMPLAUSIBLE_FIXES_SQL),
+    (tracks.ship_encounters, encounters.SHIP_ENCOUNTERS_SQL),
+    (tracks.storm_events, exposure.STORM_EVENTS_SQL),
+    (tracks.ship_weather_exposure, exposure.SHIP_WEATHER_EXPOSURE_SQL),
+    (tracks.unmatched_message_weather, exposure.UNMATCHED_MESSAGE_WEATHER_SQL),
     (tracks.voyage_segments, tracks_sql.VOYAGE_SEGMENTS_SQL),
     (tracks.moored_periods, tracks_sql.MOORED_PERIODS_SQL),
     (tracks.ship_cell_transitions, tracks_sql.SHIP_CELL_TRANSITIONS_SQL),

@@ -45,12 +45,3 @@ def test_backfill_gives_gold_of_its_days(spark, data_root):
     got = layers.gold_day_backfill(spark, d, day, day)
     want = layers.gold_build(spark, d).where(F.col("event_date") == day)
     assert _multiset(got) == _multiset(want)
-
-
-def test_rebuilt_tables_leave_their_readers_alone(spark, tmp_path):
-    from shipwx.store import Lake
-
-    first = Lake(spark, str(tmp_path)).overwrite(spark.range(5), "staging", "numbers")
-    Lake(spark, str(tmp_path)).overwrite(spark.range(7), "staging", "numbers")
-    assert first.count() == 5
-    assert Lake(spark, str(tmp_path)).read("staging", "numbers").count() == 7

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from shipwx.jobs.inputs import WEATHER_RECEIPTS, merge_weather
 from shipwx.plans.weather import (
     clean_observations,
     current_observations,
@@ -12,8 +13,9 @@ from shipwx.plans.weather import (
     station_objects,
     unparsable_documents,
 )
+from shipwx.store import Lake
 
-# Weather documents below are made up for the test, some deliberately cut off.
+# The weather documents below are samples of the feed with plain values, some deliberately cut off or corrupted.
 R = dt.datetime(2019, 2, 14, 1)
 OBS = '{"datetime":"2019-02-13:01","temp":12.3,"rh":70.0,"wind_spd":5.0,"weather":{"icon":"c01d","code":"800","description":"Clear sky"}}'
 STATION = '{"lat":51.32,"lon":"-4.18","city_name":"CityA","station_id":"ST-001","timezone":"Europe/Brussels","data":[' + OBS + "]}"
@@ -56,3 +58,29 @@ def test_latest_receipt_wins_and_merge_is_idempotent(spark):
     assert len(rows) == 1 and rows[0]["temp"] is None and rows[0]["file_id"] == 9
     again = merge_observations(both, clean_observations(flatten_observations(later))).collect()
     assert [r.asDict() for r in again] == [r.asDict() for r in rows]
+
+
+def test_only_whole_valid_json_is_read(spark):
+    bad = [STATION.replace('"', "'"), STATION + "]", STATION + "] junk", STATION + "," + STATION, f"[{STATION}] x",
+           STATION.replace("12.3", "NaN"), "", None, STATION.replace("CityA", "City\nA")]
+    good = [STATION, f" [{STATION}]\n", STATION.replace('"lat":51.32', '"lat":1,"lat":51.32'), STATION.replace("CityA", "it's")]
+    files = _files(spark, bad + good)
+    assert sorted(r["file_id"] for r in unparsable_documents(files).collect()) == list(range(1, len(bad) + 1))
+    assert sorted(r["file_id"] for r in flatten_observations(files).collect()) == list(range(len(bad) + 1, len(bad + good) + 1))
+
+
+def test_merges_keep_other_days_and_every_receipt(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+
+    def receive(file_id, body):
+        return _files(spark, [body]).withColumn("file_id", F.lit(file_id).cast("long"))
+
+    first = merge_weather(lake, receive(1, STATION))
+    merge_weather(lake, receive(2, "{broken"))
+    before = set(first.inputFiles())
+    both = merge_weather(lake, receive(3, STATION.replace("2019-02-13:01", "2019-02-14:01")))
+    merge_weather(lake, receive(4, "[broken"))
+    assert before < set(both.inputFiles()) and both.count() == 2
+    assert merge_weather(lake, receive(3, STATION)).count() == 2
+    receipts = lake.read(*WEATHER_RECEIPTS).collect()
+    assert {r["file_id"]: r["reason"] for r in receipts} == {1: None, 2: "invalid_json", 3: None, 4: "invalid_json"}
