@@ -18,20 +18,25 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 class WordCache(dict):
     """Results by word; ``solve`` gets the new words of a group and returns theirs.
 
-    At ``limit`` words it starts anew, which bounds memory and changes no result.
+    At ``limit`` words the cache starts anew, but words that it held are taken
+    over when they are used again, so only rare ones are solved twice. That
+    bounds memory and changes no result.
     """
 
-    def __init__(self, solve: Callable[[list[str]], Iterable], limit: int = 500_000):
+    def __init__(self, solve: Callable[[list[str]], Iterable], limit: int = 250_000):
         super().__init__()
-        self.solve, self.limit = solve, limit
+        self.solve, self.limit, self.before = solve, limit, {}
 
     def learn(self, words: Iterable[str]) -> None:
         words = set(words)
         new = words.difference(self)
         if len(self) + len(new) > self.limit:
+            self.before = dict(self)
             self.clear()
             new = words
-        new = list(new)
+        held = new.intersection(self.before)
+        self.update(zip(held, map(self.before.__getitem__, held)))
+        new = list(new - held)
         self.update(zip(new, self.solve(new)))
 
 
