@@ -318,7 +318,8 @@ def merge_runs(spark: SparkSession, blocks: DataFrame, ranges: int | None = None
         frame.insert(1, "place", range(len(frame)))
         return frame
 
-    placed = blocks.mapInPandas(shards_of, "run string, block long, shard int")
+    # The number is given, since tasks would otherwise be joined by the few bytes that name their blocks.
+    placed = blocks.mapInPandas(shards_of, "run string, block long, shard int").repartition(len(starts) + 1, "shard")
     return placed.groupBy("shard").applyInPandas(merge, _HISTORY)
 
 
