@@ -7,19 +7,19 @@ cut into groups of parts, some group differs in few parts only; every group
 therefore gives one signature for each choice of parts left out. Similar sets
 share a signature for certain, and those that share one are compared exactly.
 
-No bucket of equal signatures is expanded into pairs. A bucket only links its
-members in a row; sets connected this way form a cluster, and all links lie
-within clusters. Passages that many documents share can join strangers to one
-large cluster, so clusters are first split by outlines: small counts for each
-set, by which two sets never seem less similar than they are. What is left is
-compared exactly. Both comparisons work in blocks of bounded size that return
-no more links than they hold sets.
+Sets that share a signature form a bucket. Passages that many documents share
+bring strangers together there, so the members of a bucket are first compared
+by outlines: small counts for each set, by which two sets never seem less
+similar than they are. A bucket of copies is settled by one look at each
+member. Sets that still hang together form a cluster, and what is in a cluster
+is compared exactly. Both comparisons work in blocks of bounded size that
+return no more links than they hold sets.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
 from typing import NamedTuple
@@ -35,7 +35,7 @@ from shipwx.llm.lattice import text_groups
 from shipwx.operators.components import connected_components
 
 #: Sets compared with as many others at a time, by their texts and by their outlines.
-TEXT_BLOCK, OUTLINE_BLOCK = 512, 1024
+TEXT_BLOCK, OUTLINE_BLOCK = 512, 8192
 #: Counts in an outline.
 OUTLINE = 256
 #: Rows of two or three numbers each that may be sent to every executor; larger tables are shuffled.
@@ -183,8 +183,39 @@ def signatures(shingles: np.ndarray, common: np.ndarray, bands: Bands) -> np.nda
     return np.concatenate(out).view(np.int64)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """How many shingles fall to each of ``OUTLINE`` parts of the domain, in as few bytes as they need."""
+    counts = np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE)
+    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
+
+
+def outline_counts(outlines: list[bytes]) -> np.ndarray:
+    """The counts of outlines, one row each."""
+    if all(len(o) == OUTLINE for o in outlines):
+        return np.frombuffer(b"".join(outlines), dtype=np.uint8).reshape(-1, OUTLINE)
+    return np.stack([np.frombuffer(o, dtype=f"u{len(o) // OUTLINE}").astype(np.uint64) for o in outlines])
+
+
+def links_by_outline(counts: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets whose outlines allow a similarity of ``percent``, at most one less than sets.
+
+    Two sets have at most the smaller count of each part in common.
+    """
+    sizes, groups, links = counts.sum(axis=1, dtype=np.int64), np.arange(len(counts)), []
+    for i in range(len(counts) - 1):
+        apart = np.nonzero(groups[i + 1 :] != groups[i])[0] + i + 1
+        if not len(apart):
+            continue
+        common = np.minimum(counts[apart], counts[i]).sum(axis=1, dtype=np.int64)
+        for j in apart[100 * common >= percent * (sizes[apart] + sizes[i] - common)].tolist():
+            if groups[j] != groups[i]:
+                links.append((i, j))
+                groups[groups == groups[j]] = groups[i]
+    return links
+
+
 def shingle_counts(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles and ``set``, the number of its shingle set (null for an empty one)."""
+    """doc_id, n_shingles, ``set``, the number of its shingle set, and ``outline`` (both null for an empty one)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,10 +225,12 @@ def shingle_counts(documents: DataFrame, width: int) -> DataFrame:
                     batch.column("doc_id").slice(first, len(texts)),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_number(s) if len(s) else None for s in sets], pa.int64()),
+                    pa.array([outline(s) if len(s) else None for s in sets], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set"])
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set", "outline"])
 
-    return documents.select("doc_id", "text").mapInArrow(count, "doc_id long, n_shingles long, set long")
+    schema = "doc_id long, n_shingles long, set long, outline binary"
+    return documents.select("doc_id", "text").mapInArrow(count, schema)
 
 
 def common_shingles(documents: DataFrame, width: int, sampled: int = 20_000, least: int = 4) -> np.ndarray:
@@ -216,11 +249,13 @@ def common_shingles(documents: DataFrame, width: int, sampled: int = 20_000, lea
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
-def neighbours_by_signature(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """Distinct pairs ``a`` and ``b`` of sets that are next to each other in a bucket of one signature.
+def buckets_by_signature(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """``bucket`` and ``set`` of all sets that share a signature with another one.
 
-    Equal sets are sent on once per task, so copies don't fill a bucket. Rows
-    arrive sorted and are compared with their neighbours as they stream by.
+    Similar sets share many signatures. Buckets of the same sets have the same
+    number and are given once. Equal sets are sent on once per task, so copies
+    don't fill a bucket. Rows arrive sorted, and two numbers for each set of
+    one bucket are all that is held.
     """
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, width))
 
@@ -238,18 +273,82 @@ def neighbours_by_signature(documents: DataFrame, width: int, percent: int) -> D
                     sets = np.repeat(np.array(numbers, dtype=np.int64), [len(f) for f in found])
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), pa.array(sets)], names=["signature", "set"])
 
-    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+
+        def shared(keys: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+            starts = np.nonzero(np.append(True, keys[1:] != keys[:-1]))[0]
+            sizes = np.diff(np.append(starts, len(keys)))
+            numbers = np.add.reduceat(_mix(sets.view(np.uint64)), starts).view(np.int64)
+            many = np.nonzero(sizes > 1)[0]
+            once = many[np.unique(numbers[many], return_index=True)[1]]
+            new = once[[n not in seen for n in numbers[once].tolist()]] if len(once) else once
+            seen.update(numbers[new].tolist())
+            own = np.isin(np.repeat(np.arange(len(starts)), sizes), new)
+            return pa.RecordBatch.from_arrays([pa.array(np.repeat(numbers, sizes)[own]), pa.array(sets[own])], names=["bucket", "set"])
+
         keys, sets = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            # The last row of what came before waits here for its successor.
-            keys = np.append(keys[-1:], batch.column(0).to_numpy())
-            sets = np.append(sets[-1:], batch.column(1).to_numpy())
-            both = (keys[1:] == keys[:-1]) & (sets[1:] != sets[:-1])
-            yield pa.RecordBatch.from_arrays([pa.array(sets[:-1][both]), pa.array(sets[1:][both])], names=["a", "b"])
+            keys, sets = np.append(keys, batch.column(0).to_numpy()), np.append(sets, batch.column(1).to_numpy())
+            first = np.append(True, (keys[1:] != keys[:-1]) | (sets[1:] != sets[:-1]))[: len(keys)]
+            keys, sets = keys[first], sets[first]
+            # The last bucket waits here, since it may go on in the next batch.
+            whole = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+            if whole:
+                yield shared(keys[:whole], sets[:whole])
+                keys, sets = keys[whole:], sets[whole:]
+        if len(keys):
+            yield shared(keys, sets)
 
     signed = documents.select("text").mapInArrow(sign, "signature long, set long")
     ordered = signed.repartition("signature").sortWithinPartitions("signature", "set")
-    return ordered.mapInArrow(neighbours, "a long, b long").distinct()
+    return ordered.mapInArrow(members, "bucket long, set long").distinct()
+
+
+def links_in_buckets(buckets: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Links ``a`` and ``b`` that connect all sets of a bucket whose outlines allow their similarity.
+
+    ``outlines`` has set and outline. Members of a bucket larger than a block
+    are dealt so that each block meets every other; most buckets are far smaller.
+    """
+    large = buckets.groupBy("bucket").count().where(F.col("count") > OUTLINE_BLOCK)
+    blocks = F.coalesce(F.ceil(F.col("count") / OUTLINE_BLOCK), F.lit(1)).cast("int")
+    dealt = (
+        buckets.join(large, "bucket", "left")
+        .withColumn("blocks", blocks)
+        .withColumn("own", F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("set", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("part"))
+    )
+    ordered = dealt.join(outlines, "set").select("part", "set", "outline").repartition("part").sortWithinPartitions("part")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def linked(rows: pa.Table) -> pa.RecordBatch:
+            parts, sets = rows.column("part").to_numpy(), rows.column("set").to_numpy()
+            cuts = [0, *(np.nonzero(parts[1:] != parts[:-1])[0] + 1).tolist(), len(parts)]
+            drawn, a, b = rows.column("outline").to_pylist(), [], []
+            for start, end in zip(cuts, cuts[1:]):
+                for i, j in links_by_outline(outline_counts(drawn[start:end]), percent):
+                    a.append(sets[start + i])
+                    b.append(sets[start + j])
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            parts = batch.column(0).to_numpy()
+            last = int(np.searchsorted(parts, parts[-1])) if len(parts) else 0
+            if waiting and len(parts) and parts[0] != waiting[-1].column(0)[-1].as_py():
+                yield linked(pa.Table.from_batches(waiting))
+                waiting = []
+            if last:
+                yield linked(pa.Table.from_batches([*waiting, batch.slice(0, last)]))
+                waiting = []
+            if len(parts):
+                waiting.append(batch.slice(last))
+        if waiting:
+            yield linked(pa.Table.from_batches(waiting))
+
+    return ordered.mapInArrow(compare, "a long, b long").distinct()
 
 
 def spanning_links(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -287,22 +386,6 @@ def spanning_links(left: list[np.ndarray], right: list[np.ndarray], percent: int
     return links + [(int(i), int(linked[i].argmax())) for i in moved]
 
 
-def outline(shingles: np.ndarray) -> bytes:
-    """How many shingles fall to each of ``OUTLINE`` parts of the domain, in as few bytes as they need."""
-    counts = np.bincount((shingles % np.uint64(OUTLINE)).astype(np.int64), minlength=OUTLINE)
-    return counts.astype(np.min_scalar_type(counts.max())).tobytes()
-
-
-def outlined_set(outline: bytes) -> np.ndarray:
-    """A set as large as the one outlined: the first, second and further shingle of each part.
-
-    Two such sets have at least as much in common as the sets they stand for.
-    """
-    counts = np.frombuffer(outline, dtype=f"u{len(outline) // OUTLINE}").astype(np.int64)
-    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    return (nth * OUTLINE + np.repeat(np.arange(OUTLINE), counts)).astype(np.uint64)
-
-
 def texts_of(documents: DataFrame, clustered: DataFrame, block: int) -> DataFrame:
     """set, cluster, its number of blocks and text, for ``clustered`` with set, cluster and doc_id."""
     blocks = clustered.groupBy("cluster").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
@@ -323,27 +406,11 @@ def own_sets(texts: list[str], numbers: list[int], width: int) -> list[np.ndarra
     return [s if set_number(s) == n else None for s, n in zip(found, numbers)]
 
 
-def outlines_of(texts: DataFrame, width: int) -> DataFrame:
-    """The rows of ``texts_of`` with an outline in place of the text."""
-
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, group in text_groups(batch):
-                rows = batch.slice(first, len(group))
-                sets = own_sets(group, rows.column("set").to_pylist(), width)
-                drawn = pa.array([None if s is None else outline(s) for s in sets], pa.binary())
-                yield pa.RecordBatch.from_arrays([*rows.columns[:3], drawn], names=["set", "cluster", "blocks", "outline"])
-
-    return texts.mapInArrow(draw, "set long, cluster long, blocks int, outline binary").where("outline IS NOT NULL")
-
-
-def links_within(members: DataFrame, read: Callable[[list, list[int]], list[np.ndarray | None]], percent: int) -> DataFrame:
+def links_within(members: DataFrame, width: int, percent: int) -> DataFrame:
     """Links ``a`` and ``b`` within clusters, enough to connect what is similar.
 
-    ``members`` has set, cluster, the cluster's number of blocks and, last, what
-    ``read`` makes sets of.
+    ``members`` is what ``texts_of`` returns.
     """
-    held = members.columns[-1]
     own = F.pmod(F.xxhash64("set"), F.col("blocks")).cast("int")
     # Each block meets every other once: as (x, y) with x <= y, sent by both.
     dealt = members.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -351,7 +418,7 @@ def links_within(members: DataFrame, read: Callable[[list, list[int]], list[np.n
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
         numbers = group["set"].to_numpy()
-        sets = read(group[held].tolist(), numbers.tolist())
+        sets = own_sets(group["text"].tolist(), numbers.tolist(), width)
         there = np.array([s is not None for s in sets])
         left, right = (np.nonzero(there & (group["own"] == group[c]).to_numpy())[0] for c in "xy")
         if not len(left) or not len(right):
@@ -361,7 +428,7 @@ def links_within(members: DataFrame, read: Callable[[list, list[int]], list[np.n
         found = pd.DataFrame({"a": numbers[left[ends[:, 0]]], "b": numbers[right[ends[:, 1]]]})
         return found[found["a"] != found["b"]]
 
-    return dealt.select("cluster", "x", "y", "own", "set", held).groupBy("cluster", "x", "y").applyInPandas(compare, "a long, b long")
+    return dealt.select("cluster", "x", "y", "own", "set", "text").groupBy("cluster", "x", "y").applyInPandas(compare, "a long, b long")
 
 
 def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -372,17 +439,15 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
     group and their component is null.
     """
     counts = stored(shingle_counts(documents, width), "near-counts")
-    pairs = stored(neighbours_by_signature(documents, width, percent), "near-neighbours")
-    first = counts.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-
-    def clusters(links: DataFrame) -> DataFrame:
-        found = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("cluster"))
-        return stored(first.join(found, "set"), "near-clusters")
-
-    outlines = outlines_of(texts_of(documents, clusters(pairs), OUTLINE_BLOCK), width)
-    alike = stored(links_within(outlines, lambda drawn, _: [outlined_set(o) for o in drawn], percent), "near-outlines")
-    texts = texts_of(documents, clusters(alike), TEXT_BLOCK)
-    links = stored(links_within(texts, lambda found, sets: own_sets(found, sets, width), percent), "near-links")
+    named_sets = counts.where("set IS NOT NULL AND doc_id IS NOT NULL")
+    first = named_sets.groupBy("set").agg(F.min("doc_id").alias("doc_id"))
+    buckets = stored(buckets_by_signature(documents, width, percent), "near-buckets")
+    outlines = named_sets.groupBy("set").agg(F.any_value("outline").alias("outline"))
+    alike = stored(links_in_buckets(buckets, outlines, percent), "near-outlines")
+
+    clusters = connected_components(alike).select(F.col("node").alias("set"), F.col("component").alias("cluster"))
+    texts = texts_of(documents, stored(first.join(clusters, "set"), "near-clusters"), TEXT_BLOCK)
+    links = stored(links_within(texts, width, percent), "near-links")
     components = connected_components(links).withColumnRenamed("node", "set")
 
     group = F.coalesce("component", "set").alias("group")

@@ -83,9 +83,22 @@ def test_outlines_never_hide_a_similarity():
     for size in (1, 7, 300, 90_000):
         domain = rng.integers(0, 2**64, size * 2, dtype=np.uint64)
         a, b = (np.unique(rng.choice(domain, size)) for _ in "ab")
-        drawn = [near_copies.outlined_set(near_copies.outline(s)) for s in (a, b)]
-        assert [len(s) for s in drawn] == [len(a), len(b)]
-        assert len(np.intersect1d(*drawn)) >= len(np.intersect1d(a, b))
+        drawn = near_copies.outline_counts([near_copies.outline(s) for s in (a, b)])
+        assert drawn.sum(axis=1).tolist() == [len(a), len(b)]
+        assert np.minimum(*drawn).sum() >= len(np.intersect1d(a, b))
+        similar = 100 * len(np.intersect1d(a, b)) // len(np.union1d(a, b))
+        assert near_copies.links_by_outline(drawn, similar) == [(0, 1)]
+
+
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    """Copies with one changed word each, all in one bucket of several blocks, and a stranger."""
+    monkeypatch.setattr(near_copies, "OUTLINE_BLOCK", 5)
+    monkeypatch.setattr(near_copies, "TEXT_BLOCK", 5)
+    words = sentence(3, 200).split()
+    rows = [(i, " ".join([*words[:-1], f"end{i}"])) for i in range(40)] + [(99, sentence(4, 200))]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_groups(table).collect()}
+    assert got == {i: 0 for i in range(40)} | {99: 99}
 
 
 def test_personal_data_equals_plain_patterns(documents, rows):
