@@ -26,7 +26,7 @@ from shipwx.llm.sentencepiece import load_model
 UNKNOWN = "und"
 START = "▁"
 _RUN = re.compile(r"[^\W\d_]+")
-#: Longer runs of letters are read in slices of this length, which keeps their chances above zero.
+#: Longer runs of letters are learnt from in slices of this length; they are scored whole.
 LONGEST_RUN = 40
 #: Chance of a letter that is no piece, in every language.
 UNSEEN = 1e-6
@@ -34,8 +34,8 @@ UNSEEN = 1e-6
 
 def letter_runs(text: str) -> list[str]:
     """Lower-case runs of letters, each after the sign for a word's start."""
-    runs = ["".join(filter(str.isalpha, r)) for r in _RUN.findall(text.lower())]
-    return [START + r[i : i + LONGEST_RUN] for r in runs for i in range(0, len(r), LONGEST_RUN)]
+    runs = ("".join(filter(str.isalpha, r)) for r in _RUN.findall(text.lower()))
+    return [START + r for r in runs if r]
 
 
 def letter_pieces(model_path: str) -> list[str]:
@@ -51,7 +51,12 @@ def count_runs(labelled: DataFrame) -> DataFrame:
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             for first, texts in text_groups(batch):
-                seen = Counter((lang, run) for lang, text in zip(langs[first:], texts) for run in letter_runs(text))
+                seen = Counter(
+                    (lang, START + run[i : i + LONGEST_RUN])
+                    for lang, text in zip(langs[first:], texts)
+                    for run in letter_runs(text)
+                    for i in range(1, len(run), LONGEST_RUN)
+                )
                 if seen:
                     yield pa.RecordBatch.from_pydict(
                         {"lang": [k[0] for k in seen], "run": [k[1] for k in seen], "n": list(seen.values())}
@@ -105,10 +110,11 @@ class LanguageScorer:
         """For each word the number of its letter runs, then its log chance in each language."""
         runs = [letter_runs(w) for w in words]
         flat = Words([r for own in runs for r in own])
-        mass = self.lattice.forward(flat, self.chances, UNSEEN)[flat.nodes + flat.lengths]
+        scaled = np.zeros((len(flat.lengths), len(self.langs)))
+        mass = self.lattice.forward(flat, self.chances, UNSEEN, logs=scaled)[flat.nodes + flat.lengths]
         logs = np.zeros((len(flat.lengths) + 1, len(self.langs) + 1))
         logs[flat.order, 0] = 1
-        logs[flat.order, 1:] = np.log(mass)
+        logs[flat.order, 1:] = np.log(mass) + scaled
         sums = np.vstack([np.zeros(logs.shape[1]), np.cumsum(logs, axis=0)])
         ends = np.cumsum([0, *map(len, runs)])
         return list(sums[ends[1:]] - sums[ends[:-1]])
@@ -129,16 +135,19 @@ class LanguageScorer:
         return names, scores
 
 
-def identify(documents: DataFrame, pieces: list[str], chances: dict[str, np.ndarray]) -> DataFrame:
-    """Documents with ``lang_pred`` and ``score``, its probability among the learned languages.
+def identify(
+    documents: DataFrame, pieces: list[str], chances: dict[str, np.ndarray],
+    prediction: str = "lang_pred", certainty: str = "score",
+) -> DataFrame:
+    """Documents with ``prediction`` and ``certainty``, its probability among the learned languages.
 
     A null text, or one without a letter, is ``und`` with score 0. Columns of
-    these names are replaced.
+    these names are replaced. Repeated rows are judged alike, each on its own.
     """
     shared = documents.sparkSession.sparkContext.broadcast((pieces, chances))
-    documents = documents.drop("lang_pred", "score")
+    documents = documents.drop(prediction, certainty)
     names = documents.columns
-    schema = documents.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
+    schema = documents.withColumns({prediction: F.lit(""), certainty: F.lit(0.0)}).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = LanguageScorer(*shared.value)
@@ -147,7 +156,7 @@ def identify(documents: DataFrame, pieces: list[str], chances: dict[str, np.ndar
                 langs, scores = scorer.predict(texts)
                 own = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
-                    [*own.columns, pa.array(langs, pa.string()), pa.array(scores)], names=[*names, "lang_pred", "score"]
+                    [*own.columns, pa.array(langs, pa.string()), pa.array(scores)], names=[*names, prediction, certainty]
                 )
 
     return documents.mapInArrow(score, schema)

@@ -13,6 +13,8 @@ import numpy as np
 import pyarrow as pa
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Letters after which sums over long words are scaled.
+_SCALED_LETTERS = 32
 
 
 class WordCache(dict):
@@ -154,8 +156,16 @@ class Lattice:
         pieces = np.stack(found)[n - 1, char]
         return pieces, words.codes[char], np.searchsorted(word, np.arange(len(words.lengths) + 1))
 
-    def forward(self, words: Words, chances: np.ndarray, unknown: float, found: list[np.ndarray] | None = None) -> np.ndarray:
-        """Sum over all ways to reach each node; ``chances`` has a row per piece and a column per model."""
+    def forward(
+        self, words: Words, chances: np.ndarray, unknown: float, found: list[np.ndarray] | None = None,
+        logs: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """Sum over all ways to reach each node; ``chances`` has a row per piece and a column per model.
+
+        The sums of long words become too small for a number. With ``logs``, a
+        row per word and a column per model, they are scaled up on the way, and
+        what they were scaled down by, as a logarithm, is added there.
+        """
         found = found or self.find(words)
         chances = np.vstack([chances, np.zeros(chances.shape[1])])
         mass = np.zeros((words.total, chances.shape[1]))
@@ -169,6 +179,10 @@ class Lattice:
                 hit = np.nonzero(piece != self.none)[0]
                 total[hit] += mass[nodes[hit] - n] * chances[piece[hit]]
             mass[nodes] = total
+            if logs is not None and end % _SCALED_LETTERS == 0:
+                logs[:k] += np.log(total)
+                for n in range(min(end, len(found)) + 1):
+                    mass[nodes - n] /= total
         return mass
 
     def expected_counts(self, words: Words, chances: np.ndarray, unknown: float, times: np.ndarray) -> np.ndarray:

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipwx.llm.common import read_table, stored
+from shipwx.llm.common import read_table, stored, unused_name
 from shipwx.llm.lattice import text_groups
 from shipwx.operators.components import connected_components
 
@@ -461,12 +461,13 @@ def near_copy_groups(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 def without_repeats(documents: DataFrame, row: Column) -> DataFrame:
     """Documents with rows that are equal in all columns, and so in their number ``row``, taken once."""
-    often = stored(documents.groupBy(row.alias("_row")).count().where("count > 1").select("_row"), "near-repeats")
+    name = unused_name(documents, "_row")
+    often = stored(documents.groupBy(row.alias(name)).count().where("count > 1").select(name), "near-repeats")
     if often.isEmpty():
         return documents
-    numbered = documents.withColumn("_row", row)
-    once = numbered.join(often, "_row", "left_anti")
-    return stored(once.unionByName(numbered.join(often, "_row", "left_semi").distinct()).drop("_row"), "near-distinct")
+    numbered = documents.withColumn(name, row)
+    once = numbered.join(often, name, "left_anti")
+    return stored(once.unionByName(numbered.join(often, name, "left_semi").distinct()).drop(name), "near-distinct")
 
 
 def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -484,8 +485,11 @@ def drop_near_copies(documents: DataFrame, width: int = 5, percent: int = 80) ->
     order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
     kept = members.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
     extra = stored(members.join(kept, "_row", "left_anti").select("_row"), "near-extra")
-    few = extra.count() <= MOST_BROADCAST
-    return documents.withColumn("_row", row).join(F.broadcast(extra) if few else extra, "_row", "left_anti").drop("_row")
+    name = unused_name(documents, "_row")
+    gone = extra.withColumnRenamed("_row", name)
+    if extra.count() <= MOST_BROADCAST:
+        gone = F.broadcast(gone)
+    return documents.withColumn(name, row).join(gone, name, "left_anti").drop(name)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ with very many copies makes it, is subdivided by the record's own id.
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,15 +59,25 @@ def _range_of(bounds: list[int]) -> Column:
     )
 
 
-def _balanced(cells: list, shards: int) -> dict[int, list[tuple[int, int]]]:
-    """Shard and first slot of every cell, by range and part: fullest cells first,
-    each to the shard with the fewest bytes so far."""
-    loads = [(0, shard, 0) for shard in range(shards)]
-    placed: dict[int, dict[int, tuple[int, int]]] = {}
-    for cell in sorted(cells, key=lambda c: (-c["size"], c["range"], c["part"])):
+def _balanced(cells: list, shards: int, most: float) -> list[tuple[int, int, int, int, int]]:
+    """Shard and first slot of every cell: fullest units first, each to the shard with the fewest bytes so far.
+
+    The cells of one unit stay together, unless it has more than ``most`` bytes.
+    """
+    units: dict[tuple, list] = {}
+    sizes = Counter()
+    for cell in cells:
+        sizes[cell["range"], cell["unit"]] += cell["size"]
+    for cell in cells:
+        unit = cell["range"], cell["unit"]
+        units.setdefault((*unit, cell["cut"] if sizes[unit] > most else -1), []).append(cell)
+    loads, placed = [(0, shard, 0) for shard in range(shards)], []
+    for _, unit in sorted(units.items(), key=lambda u: (-sum(c["size"] for c in u[1]), u[0])):
         load, shard, rows = heapq.heappop(loads)
-        placed.setdefault(cell["range"], {})[cell["part"]] = (shard, rows)
-        heapq.heappush(loads, (load + cell["size"], shard, rows + cell["rows"]))
+        for cell in sorted(unit, key=lambda c: c["cut"]):
+            placed.append((cell["range"], cell["unit"], cell["cut"], shard, rows))
+            load, rows = load + cell["size"], rows + cell["rows"]
+        heapq.heappush(loads, (load, shard, rows))
     return placed
 
 
@@ -75,35 +86,44 @@ def shard_by_size(records: DataFrame, shards: int) -> DataFrame:
 
     ``records`` has ``key`` and ``spread`` (64-bit hashes: where a record
     belongs, and how to divide records of one key) and ``size`` in bytes, and
-    is read several times, so it should be stored. What reaches the driver is
-    one row per range, at most ``RANGES_PER_SHARD`` a shard, and one per part
-    of an overfull range. An empty table gives an empty result.
+    is read several times, so it should be stored. An overfull range is divided
+    by key, so records of one key share a shard. Only a key that alone would
+    fill more than half a shard is spread over several. A key with more bytes
+    than a range is numbered in parts of about that size. What reaches the
+    driver is a few rows for each range, at most ``RANGES_PER_SHARD`` ranges a
+    shard. An empty table gives an empty result.
     """
     spark = records.sparkSession
     total = records.agg(F.sum("size")).first()[0] or 0
     ranges = shards * RANGES_PER_SHARD
-    placed = records.withColumn("range", _range_of(splitters(records, total, ranges)).cast("int"))
     usual = max(total / ranges, 1)
-    sizes = placed.groupBy("range").agg(F.sum("size").alias("size")).collect()
-    parts = {r["range"]: max(1, round(r["size"] / usual)) for r in sizes}
-    divided = spark.createDataFrame(list(parts.items()), "range int, parts int")
-    # One row per range: a fixed bound, whatever the input.
-    placed = placed.join(F.broadcast(divided), "range").withColumn(
-        "part", F.floor(_share(F.col("spread")) * F.col("parts")).cast("int")
+    # Fewer keys than ranges can have more bytes than a range.
+    heavy = records.groupBy("key").agg(F.sum("size").alias("heavy")).where(F.col("heavy") > usual)
+    placed = (
+        records.withColumn("range", _range_of(splitters(records, total, ranges)).cast("int"))
+        .join(F.broadcast(heavy), "key", "left")
+    )
+    light = placed.where("heavy IS NULL").groupBy("range").agg(F.sum("size").alias("size")).collect()
+    divided = spark.createDataFrame([(r["range"], max(1, round(r["size"] / usual))) for r in light], "range int, parts int")
+    part = F.floor(_share(F.xxhash64("key")) * F.coalesce("parts", F.lit(1)))
+    cut = F.floor(_share(F.col("spread")) * F.ceil(F.col("heavy") / usual))
+    cell = ["range", "unit", "cut"]
+    placed = placed.join(F.broadcast(divided), "range", "left").withColumns(
+        {
+            "unit": F.when(F.col("heavy").isNull(), part).otherwise(F.col("key")).cast("long"),
+            "cut": F.coalesce(cut, F.lit(0)).cast("int"),
+        }
+    )
+    cells = placed.groupBy(*cell).agg(F.sum("size").alias("size"), F.count("*").alias("rows")).collect()
+    homes = spark.createDataFrame(
+        _balanced(cells, shards, total / shards / 2), "range int, unit long, cut int, shard int, first long"
     )
-    cells = placed.groupBy("range", "part").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-    homes = [
-        (r, part, shard, first)
-        for r, of in _balanced(cells.collect(), shards).items()
-        for part, (shard, first) in of.items()
-    ]
-    homes_df = spark.createDataFrame(homes, "range int, part int, shard int, first long")
-    within = Window.partitionBy("range", "part").orderBy("key", "spread")
+    within = Window.partitionBy(*cell).orderBy("key", "spread")
     return (
         placed.withColumn("slot", F.row_number().over(within) - 1)
-        .join(F.broadcast(homes_df), ["range", "part"])
+        .join(F.broadcast(homes), cell)
         .withColumn("slot", F.col("slot") + F.col("first"))
-        .drop("range", "part", "parts", "first")
+        .drop(*cell, "parts", "heavy", "first")
     )
 
 

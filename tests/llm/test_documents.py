@@ -2,6 +2,8 @@
 
 import re
 import zlib
+from decimal import Decimal
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -181,6 +183,31 @@ def test_shards_are_gapless(spark):
     assert sharding.shard_by_size(records.limit(0), 6).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    """Made-up sizes: one key with a third of all bytes, some with more than a range, and many small ones."""
+    heavy = F.when(F.col("id") < 2000, 1).when(F.col("id") < 3000, F.col("id") % 10 + 10).otherwise(F.xxhash64(F.col("id") % 2000))
+    records = spark.range(6000).select("id", heavy.cast("long").alias("key"), F.xxhash64("id").alias("spread"), F.lit(10).alias("size")).persist()
+    placed = sharding.shard_by_size(records, 6).persist()
+    spread = {r["key"]: r["n"] for r in placed.groupBy("key").agg(F.count_distinct("shard").alias("n")).collect()}
+    assert spread.pop(1) > 1 and set(spread.values()) == {1}
+    sizes = [r["count"] for r in placed.groupBy("shard").count().collect()]
+    assert sum(sizes) == 6000 and len(sizes) == 6 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_long_runs_of_letters_are_summed_whole():
+    """Chances made up for the test; the plain sums are kept as whole fractions."""
+    pieces, chances = ["a", "ab", "b", "bba"], np.array([[0.2, 0.01], [0.3, 0.2], [0.1, 0.4], [0.05, 0.02]])
+    scorer = language.LanguageScorer(pieces, {"x": chances[:, 0], "y": chances[:, 1]})
+    for word in ("abba" * 150, "b" * 33, "a"):
+        got = scorer._score_words([word])[0][1:]
+        for col, log in enumerate(got):
+            sums = [Fraction(1), Fraction(language.UNSEEN)]  # the sign for a word's start is no piece here
+            for end in range(1, len(word) + 1):
+                ways = (sums[end + 1 - len(p)] * Fraction(c) for p, c in zip(pieces, chances[:, col]) if word[:end].endswith(p))
+                sums.append(sum(ways))
+            assert abs(log - float(Decimal(sums[-1].numerator).ln() - Decimal(sums[-1].denominator).ln())) < 1e-6
+
+
 def test_vector_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = [(i, [float(x) for x in (rng.normal(size=4) if i % 3 else np.ones(4))]) for i in range(300)]
