@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipwx.llm import language, mixing, near_copies, privacy, sentencepiece
-from shipwx.llm.common import read_table, stored, tokenizer_file
+from shipwx.llm.common import read_table, stored, tokenizer_file, unused_name
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and fill in missing languages."""
-    judged = language.identify(docs, *language.train(docs, F.lit(True)))
-    known = judged.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    found, certainty = unused_name(docs, "lang_pred"), unused_name(docs, "certainty")
+    judged = language.identify(docs, *language.train(docs, F.lit(True)), found, certainty)
+    known = judged.where(F.col(found) != language.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", found)).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
