@@ -20,7 +20,8 @@ def test_gold_never_shuffles_messages_when_weather_is_small(spark, data_root):
     d = f"{data_root}/sf0.001"
     gold = build_gold(inputs.stored_silver(spark, d), inputs.stored_observations(spark, d))
     text = _plan(gold)
-    assert text.count("BroadcastHashJoin") == 2
+    # One join, with the observations of the hours that hold messages.
+    assert text.count("BroadcastHashJoin") == 1 and text.count("Join") == 1
     assert "Python" not in text and "CartesianProduct" not in text
     # Every exchange sits below a broadcast, on the weather side.
     message_side = text.split("BroadcastExchange")[0]
