@@ -9,6 +9,8 @@ tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,43 +93,74 @@ def daily_distance(silver: DataFrame) -> DataFrame:
     )
 
 
-def voyage_segments(silver: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
-    """Segments of each ship's messages split at silences longer than the gap.
+def segment_parts(silver: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
+    """One partial segment per ship and time slot, from one aggregation.
 
     Messages of one slot, no longer than the gap, belong together whatever
-    their order. One aggregation, combined before its shuffle, gives a partial
-    segment per ship and slot; only these are then ordered and joined.
+    their order. With the usual gap no slot crosses midnight. ``join_parts`` makes larger
+    parts of these, and ``segments_of_parts`` the segments.
     """
     slot = time_slot(F.col("datetime"), min(SLOT_SECONDS, max(gap_seconds, 1)))
     speed = F.col("speed_over_ground_d")
-    partial = (
+    return (
         silver.where("device_id IS NOT NULL AND datetime IS NOT NULL")
         .groupBy("device_id", slot.alias("_slot"))
         .agg(
             F.min("datetime").alias("start_time"),
             F.max("datetime").alias("end_time"),
             F.count(F.lit(1)).alias("messages"),
-            F.sum(speed).alias("_speed"),
-            F.count(speed).alias("_speeds"),
+            F.sum(speed).alias("speed_sum"),
+            F.count(speed).alias("speeds"),
         )
+        .drop("_slot")
     )
-    by_time = Window.partitionBy("device_id").orderBy("_slot")
-    silence = F.timestamp_diff("MICROSECOND", F.lag("end_time").over(by_time), F.col("start_time"))
+
+
+def join_parts(parts: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS, within: Sequence[str] = ()) -> DataFrame:
+    """Join each ship's parts that overlap or lie no further apart than the gap.
+
+    With ``within``, only parts that agree in these columns are joined.
+    """
+    keys = ["device_id", *within]
+    by_time = Window.partitionBy(*keys).orderBy("start_time", "end_time")
+    latest = F.max("end_time").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    silence = F.timestamp_diff("MICROSECOND", latest, F.col("start_time"))
     opens = F.when(silence <= gap_seconds * 1_000_000, 0).otherwise(1)
     return (
-        partial.withColumn("_opens", opens)
-        .withColumn("_segment", F.sum("_opens").over(by_time))
-        .groupBy("device_id", "_segment")
+        parts.withColumn("_opens", opens)
+        .withColumn("_segment", F.sum("_opens").over(by_time.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy(*keys, "_segment")
         .agg(
             F.min("start_time").alias("start_time"),
             F.max("end_time").alias("end_time"),
-            F.sum("messages").alias("messages"),
-            F.try_divide(F.sum("_speed"), F.sum("_speeds")).alias("avg_speed"),
+            *[F.sum(c).alias(c) for c in ("messages", "speed_sum", "speeds")],
         )
         .drop("_segment")
     )
 
 
+def segments_of_parts(parts: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
+    return join_parts(parts, gap_seconds).select(
+        "device_id", "start_time", "end_time", "messages", F.try_divide("speed_sum", "speeds").alias("avg_speed")
+    )
+
+
+def voyage_segments(silver: DataFrame, gap_seconds: int = SEGMENT_GAP_SECONDS) -> DataFrame:
+    """Segments of each ship's messages split at silences longer than the gap."""
+    return segments_of_parts(segment_parts(silver, gap_seconds), gap_seconds)
+
+
+def merge_parts(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """``stored`` parts by ``event_date``, with those of the ships and days in ``new`` joined with its parts.
+
+    Parts of other ships pass unchanged.
+    """
+    keys = ["device_id", "event_date"]
+    touched = new.select(*keys).distinct()
+    joined = join_parts(stored.join(touched, keys, "left_semi").unionByName(new), within=["event_date"])
+    return stored.join(touched, keys, "left_anti").unionByName(joined)
+
+
 def moored_periods(silver: DataFrame, min_seconds: int = MOORED_MIN_SECONDS) -> DataFrame:
     """Maximal runs of zero-speed fixes lasting at least ``min_seconds``.
 

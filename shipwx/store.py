@@ -235,21 +235,33 @@ class Lake:
         return self.read(namespace, table)
 
     def replace_partitions(
-        self, df: DataFrame, namespace: str, table: str, partition_by: str, emptied: Iterable = ()
+        self,
+        df: DataFrame,
+        namespace: str,
+        table: str,
+        partition_by: str,
+        emptied: Iterable = (),
+        batch: int | None = None,
     ) -> DataFrame:
         """Replace the partitions that ``df`` has rows of, and empty those of the values ``emptied``.
 
-        Other partitions keep their files. A missing table is created.
+        Other partitions keep their files. A missing table is created. With
+        ``batch``, the number of a stream's micro-batch, a batch that was
+        written before changes nothing.
         """
         path = self.path(namespace, table)
         number, state = self._latest(path)
-        old = [] if state is None or state.get("dropped") else state["folders"]
+        known = {} if state is None or state.get("dropped") else state
+        old, last = known.get("folders", []), known.get("batch", -1)
+        if batch is not None and batch <= last:
+            return self.read(namespace, table)
         if old and state["partition_by"] != [partition_by]:
             raise ValueError(f"{namespace}.{table} is not partitioned by {partition_by}")
         new = self._write(df, path, [partition_by])
         gone = {f.split("/")[1] for f in new} | {f"{partition_by}={v}" for v in emptied}
         kept = [f for f in old if f.split("/")[1] not in gone]
-        self._publish(path, number, _table_state(df.schema, [partition_by], kept + new))
+        state = _table_state(df.schema, [partition_by], kept + new)
+        self._publish(path, number, state | {"batch": last if batch is None else batch})
         return self.read(namespace, table)
 
 

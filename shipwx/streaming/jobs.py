@@ -20,10 +20,11 @@ from shipwx.plans.messages import (
     build_silver, parse_outcomes, rejected_messages, rejects_of_outcomes, silver_of_outcomes,
 )
 from shipwx.plans.profile import device_counts, reject_reason_counts
+from shipwx.plans.tracks import merge_parts, segment_parts, segments_of_parts
 from shipwx.schemas import BRONZE_COLUMNS, GOLD_SCHEMA, OBSERVATION_COLUMNS
 from shipwx.store import Lake, is_folder
 
-SESSION_GAP = "30 minutes"
+SESSION_PARTS = ("production", "ship_session_parts")
 PARSED = ("production", inputs.PARSED_TABLE)
 
 
@@ -156,22 +157,42 @@ def stream_hourly_fleet_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read(*table)
 
 
+def merge_sessions(lake: Lake, messages: DataFrame, batch_id: int) -> None:
+    """Merge a micro-batch of bronze rows into the stored parts of ship sessions.
+
+    The table holds one part per ship, day and session. Only days that the
+    batch has messages of are written again, and there only the parts of its
+    ships are joined anew. A batch that was merged before changes nothing.
+    """
+    new = segment_parts(build_silver(messages)).withColumn("event_date", F.to_date("start_time")).persist()
+    stored = lake.create(*SESSION_PARTS, new.schema, partition_by="event_date")
+    days = [r["event_date"] for r in new.select("event_date").distinct().collect()]
+    if days:
+        merged = merge_parts(stored.where(F.col("event_date").isin(days)), new).select(*new.columns)
+        lake.replace_partitions(merged, *SESSION_PARTS, partition_by="event_date", batch=batch_id)
+    new.unpersist()
+
+
 def stream_ship_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions of each ship's messages split by more than thirty minutes of
-    silence; late rows that bridge or extend sessions merge them."""
+    silence; late rows that bridge or extend sessions merge them.
+
+    Parts of sessions are kept by day and joined across midnight when read.
+    """
     lake = _stream_lake(spark, data_dir, "sessions")
-    silver = build_silver(table_stream(spark, data_dir, "position_messages")).where(
-        F.col("device_id").isNotNull()
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_sessions(lake, batch, batch_id)
+
+    q = (
+        table_stream(spark, data_dir, "position_messages")
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", _checkpoint(lake, "session_parts"))
+        .trigger(availableNow=True)
+        .start()
     )
-    sessions = silver.groupBy("device_id", F.session_window("datetime", SESSION_GAP)).agg(
-        F.min("datetime").alias("start_time"),
-        F.max("datetime").alias("end_time"),
-        F.count(F.lit(1)).alias("messages"),
-        F.avg("speed_over_ground_d").alias("avg_speed"),
-    ).drop("session_window")
-    table = ("production", "ship_sessions")
-    _finish(_complete_to_table(sessions, lake, "sessions", table))
-    return lake.read(*table)
+    _finish(q)
+    return segments_of_parts(lake.read(*SESSION_PARTS))
 
 
 def stream_device_counts(spark: SparkSession, data_dir: str) -> DataFrame:
