@@ -242,6 +242,28 @@ def test_quality_operators_judge_every_document(documents):
     assert all((r["score"] >= 0.5) == bool(r["label"]) for r in scored)
 
 
+def test_quality_counts_equal_plain_counting(documents, rows, spark):
+    """Repeated lines and words, white space of all kinds, and signs, made up for the test."""
+    odd = [
+        "a b c a b c a", "same line\nother\nsame line\n\n \nsame line ", "x\ty\x0bz\x0cw\rv\u00a0u #*$ <|>", "# " * 70,
+        "one two three four " * 20, " \n\t\n ", "\U0001F600 \U0001F600 \U0001F600 \U0001F600", "a a a a", sentence(9, 55) + "\n" + sentence(9, 55),
+    ]
+    table = documents.select("doc_id", "text", "lang", "source").unionByName(
+        spark.createDataFrame([(1000 + i, t, "en", "odd") for i, t in enumerate(odd)], "doc_id long, text string, lang string, source string")
+    )
+    columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    got = {r["doc_id"]: tuple(r[c] for c in columns) for r in quality_rules.judge(table).collect()}
+    for doc_id, text in [(r[0], r[1] or "") for r in rows] + [(1000 + i, t) for i, t in enumerate(odd)]:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
+        assert got[doc_id] == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated), failed
+        ), text[:80]
+
+
 def test_small_sources_have_bounds_of_their_own(spark):
     """Made-up texts: a large source of short words, a small one of long words, and a single text of huge words."""
     rows = [(i, sentence(i, 60), "en", "large") for i in range(400)]
