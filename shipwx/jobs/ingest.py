@@ -128,8 +128,8 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         bronze = bronze.unionByName(uploaded.select(*BRONZE_COLUMNS))
     silver, _ = inputs.write_parsed(lake, bronze)
     observations = inputs.merge_weather(lake, inputs.weather_files(spark, data_dir))
-    gold = build_gold(silver, observations)
-    return lake.overwrite(gold, *inputs.GOLD_TABLE, partition_by="event_date")
+    gold = build_gold(silver, observations, to_store=True)
+    return lake.overwrite(gold, *inputs.GOLD_TABLE, partition_by="event_date", balanced=True)
 
 
 def affected_cell_days(before: DataFrame, after: DataFrame, silver_days: DataFrame) -> DataFrame:
@@ -201,5 +201,6 @@ def late_weather_refresh(
     files = inputs.weather_files(spark, data_dir)
     silver = inputs.stored_silver(spark, data_dir)
     before = inputs.merge_weather(lake, files.where(F.col("received_at") < ntz_literal(cutoff)))
-    lake.overwrite(build_gold(silver, before), *inputs.GOLD_TABLE, partition_by="event_date")
+    first = build_gold(silver, before, to_store=True)
+    lake.overwrite(first, *inputs.GOLD_TABLE, partition_by="event_date", balanced=True)
     return refresh_gold(lake, silver, before, inputs.merge_weather(lake, files))

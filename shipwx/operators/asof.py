@@ -14,8 +14,9 @@ ordered work happens on the right side:
    first and last rows. Intervals tile the time line, so exactly one matches.
 2. The left side names the buckets (key and hour) in which it has rows at all.
    Each of these gets the right rows that can be nearest to a time in it: those
-   inside, the last one before and the first one after. However long a gap, or
-   far off a wrong time, no other bucket costs a row.
+   inside, the last one before and the first one after, where their intervals
+   reach into it. However long a gap, or far off a wrong time, no other bucket
+   costs a row.
 3. Left rows equi-join on (keys, bucket) with the interval test as a residual
    condition.
 
@@ -96,18 +97,11 @@ def bucketed_intervals(
         )
         .where("_found IS NOT NULL")
         .select(*keys, "_bucket", "_found.*")
+        # The rows just outside are left out unless their interval reaches into the bucket.
+        .where((F.col("_lo2") < (F.col("_bucket") + 1) * (2 * width)) & (F.col("_hi2") >= F.col("_bucket") * (2 * width)))
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None) -> DataFrame:
-    """Mark ``df`` for broadcast only when it is measured to hold at most
-    ``max_rows`` rows; otherwise leave the join strategy to the planner
-    (a shuffle join, which adaptive execution can split when skewed)."""
-    if max_rows is None:
-        return df
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def nearest_asof_join(
     left: DataFrame,
     right: DataFrame,
@@ -116,6 +110,8 @@ def nearest_asof_join(
     right_time: str,
     bucket_seconds: int = 3600,
     broadcast_max_rows: int | None = 250_000,
+    times: DataFrame | None = None,
+    rebalance_by: Sequence[str] = (),
 ) -> DataFrame:
     """Left-join each left row to the right row of equal keys nearest in time.
 
@@ -125,26 +121,41 @@ def nearest_asof_join(
     columns must not share names with right columns other than the keys.
 
     The left side is read twice: its keys and times alone to list the buckets
-    it occupies, then whole for the join. The bucketed right side (some
-    hundred bytes a row) is checkpointed, counted, and broadcast up to
-    ``broadcast_max_rows`` rows, which leaves the left side where it is;
-    above that the join shuffles. ``None`` leaves the choice to the planner.
+    it occupies, then whole for the join. Where the left side is costly to
+    compute, ``times`` names a cheaper table that holds at least its keys and
+    times. The bucketed right side (some hundred bytes a row) is checkpointed,
+    counted, and broadcast up to ``broadcast_max_rows`` rows, which leaves the
+    left side where it is; above that the join shuffles. ``None`` leaves the
+    choice to the planner.
+
+    With ``rebalance_by``, rows of equal values in these left columns come out
+    together, in partitions of even size, ready to be stored by them. When the
+    right side is broadcast, left rows are moved before the join, while they
+    are still narrow.
     """
     keys = list(keys)
     width = bucket_seconds * 1_000_000
-    timed = left.withColumn("_lt", epoch_micros(F.col(left_time)))
-    probe = timed.withColumn("_bucket", floor_div(F.col("_lt"), width))
+
+    def bucketed(rows: DataFrame) -> DataFrame:
+        timed = rows.withColumn("_lt", epoch_micros(F.col(left_time)))
+        return timed.withColumn("_bucket", floor_div(F.col("_lt"), width))
+
     known = F.col("_bucket").isNotNull()
     for k in keys:
         known = known & F.col(k).isNotNull()
-    occupied = probe.where(known).select(*keys, "_bucket").distinct()
+    occupied = bucketed(left if times is None else times).where(known).select(*keys, "_bucket").distinct()
     ensure_checkpoint_dir(left.sparkSession)
     found = bucketed_intervals(right, occupied, keys, right_time, width).checkpoint()
-    found = broadcast_if_small(found.withColumnsRenamed({k: f"_r_{k}" for k in [*keys, "_bucket"]}), broadcast_max_rows)
+    small = broadcast_max_rows is not None and found.count() <= broadcast_max_rows
+    found = found.withColumnsRenamed({k: f"_r_{k}" for k in [*keys, "_bucket"]})
+    moved = rebalance_by and small
+    probe = bucketed(left.hint("rebalance", *rebalance_by) if moved else left)
     lt2 = F.col("_lt") * 2
-    cond = [probe[k] == found[f"_r_{k}"] for k in [*keys, "_bucket"]]
-    joined = probe.join(found, [*cond, found["_lo2"] < lt2, lt2 <= found["_hi2"]], "left")
-    return joined.select(
-        *[probe[c] for c in left.columns],
+    cond = [F.col(k) == F.col(f"_r_{k}") for k in [*keys, "_bucket"]]
+    joined = probe.join(
+        F.broadcast(found) if small else found, [*cond, F.col("_lo2") < lt2, lt2 <= F.col("_hi2")], "left"
+    ).select(
+        *left.columns,
         *[F.col(f"_right.{c}").alias(c) for c in right.columns if c not in keys],
     )
+    return joined.hint("rebalance", *rebalance_by) if rebalance_by and not moved else joined

@@ -31,15 +31,19 @@ def build_gold(
     observations: DataFrame,
     signed: bool = False,
     bucket_seconds: int = 3600,
+    to_store: bool = False,
 ) -> DataFrame:
     """Gold rows: one per silver row, repeats kept, in the gold column order.
 
     ``signed`` honours hemisphere letters before cells are taken; by default
-    the parsed (unsigned) values are used as they are.
+    the parsed (unsigned) values are used as they are. With ``to_store``, rows come
+    out rebalanced by event_date, ready to be stored by it: they are moved before
+    the weather makes them several times as wide.
     """
     cells = with_cells(silver, signed=signed)
     joined = nearest_asof_join(
-        cells, enrichment_side(observations), CELL_KEYS, "datetime", "obs_time", bucket_seconds
+        cells, enrichment_side(observations), CELL_KEYS, "datetime", "obs_time", bucket_seconds,
+        rebalance_by=["event_date"] if to_store else (),
     )
     return joined.select(*GOLD_COLUMNS)
 
@@ -52,9 +56,11 @@ def nearest_observation_per_cell_time(
     ``gap_seconds`` is the message time minus the observation time in whole
     seconds, rounded down; all three match columns are null without a match.
     """
-    keys = with_cells(silver).select(*CELL_KEYS, "datetime").distinct()
+    times = with_cells(silver).select(*CELL_KEYS, "datetime")
     right = enrichment_side(observations).select(*CELL_KEYS, "obs_time", "station_id")
-    joined = nearest_asof_join(keys, right, CELL_KEYS, "datetime", "obs_time", bucket_seconds)
+    joined = nearest_asof_join(
+        times.distinct(), right, CELL_KEYS, "datetime", "obs_time", bucket_seconds, times=times
+    )
     gap_micros = F.timestamp_diff("MICROSECOND", F.col("obs_time"), F.col("datetime"))
     gap = F.call_function(
         "div", gap_micros - F.pmod(gap_micros, F.lit(1_000_000)), F.lit(1_000_000)

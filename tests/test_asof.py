@@ -110,3 +110,25 @@ def test_far_off_times_cost_no_rows(spark):
     assert bucketed_intervals(obs, occupied, ["lat", "lon"], "obs_time", 3600 * 10**6).count() <= 3 * len(times)
     got = nearest_asof_join(_msgs(spark, [(i, 1, 1, t) for i, t in enumerate(times)]), obs, ["lat", "lon"], "t", "obs_time")
     assert {r["id"]: r["name"] for r in got.collect()} == {0: "a", 1: "b", 2: "c"}
+
+
+def test_a_bucket_takes_no_rows_that_cannot_match_in_it(spark):
+    hours = [T(2019, 2, 1) + dt.timedelta(hours=h) for h in range(24)]
+    obs = _obs(spark, [(1, 1, t, f"o{t.hour}", 1.0) for t in hours])
+    first = int((hours[0] - T(1970, 1, 1)).total_seconds() // 3600)
+    occupied = spark.createDataFrame([(1, 1, first + h) for h in range(24)], "lat int, lon int, _bucket long")
+    # Each hour has its own observation and the next one, but not the one before.
+    assert bucketed_intervals(obs, occupied, ["lat", "lon"], "obs_time", 3600 * 10**6).count() == 2 * 24 - 1
+
+
+def test_rows_are_rebalanced_before_the_right_side_widens_them(spark):
+    left = _msgs(spark, [(i, 1, 1, T(2019, 2, 1, i)) for i in range(20)])
+    obs = _obs(spark, [(1, 1, T(2019, 2, 1), "a", 1.0)])
+    for limit, moves_wide_rows in ((1000, False), (0, True)):
+        df = nearest_asof_join(
+            left, obs, ["lat", "lon"], "t", "obs_time", broadcast_max_rows=limit, times=left.select("lat", "lon", "t"),
+            rebalance_by=["id"],
+        )
+        top = df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+        assert top.startswith("RebalancePartitions") == moves_wide_rows
+        assert df.where("name = 'a'").count() == 20
