@@ -26,17 +26,24 @@ REJECT_REASONS = ["null_message", "too_few_fields", "bad_number", "bad_timestamp
 MIN_FIELDS = len(PAYLOAD_FIELDS)
 
 
-def _payload_outcome(parts: Column) -> tuple[Column, Column, Column]:
+def _numbers(parts: Column) -> Column:
+    """The numeric fields of a split payload as an array, null where one is not valid."""
+    fields = F.array(*[F.get(parts, i) for i, (_, numeric) in enumerate(PAYLOAD_FIELDS) if numeric])
+    return F.transform(fields, parse_unsigned_number)
+
+
+def _payload_outcome(parts: Column, numbers: Column) -> tuple[Column, Column, Column]:
     """(parsed struct or null, field count, all-numbers-valid flag) of a split
-    payload."""
-    values = []
-    numbers_ok = F.lit(True)
+    payload and its ``_numbers``.
+
+    The numbers are parsed as a column of their own. Within the outcome they
+    would be parsed once per use, in one method too long for Java to compile.
+    """
+    values, n = [], 0
     for i, (name, numeric) in enumerate(PAYLOAD_FIELDS):
-        field = F.get(parts, i)
-        value = parse_unsigned_number(field) if numeric else field
-        if numeric:
-            numbers_ok = numbers_ok & value.isNotNull()
-        values.append(value.alias(name))
+        values.append((F.get(numbers, n) if numeric else F.get(parts, i)).alias(name))
+        n += numeric
+    numbers_ok = ~F.array_contains(F.transform(numbers, F.isnull), True)
     n_fields = F.size(parts)
     valid = parts.isNotNull() & (n_fields >= MIN_FIELDS) & numbers_ok
     return F.when(valid, F.struct(*values)), n_fields, numbers_ok
@@ -49,8 +56,9 @@ def _split_payload(raw: Column) -> Column:
 def parse_messages(bronze: DataFrame, payload_col: str = "raw_message") -> DataFrame:
     """Add ``msg``: the ten parsed payload fields as a struct, null if invalid."""
     with_parts = bronze.withColumn("_parts", _split_payload(F.col(payload_col)))
-    msg, _, _ = _payload_outcome(F.col("_parts"))
-    return with_parts.withColumn("msg", msg).drop("_parts")
+    with_numbers = with_parts.withColumn("_numbers", _numbers(F.col("_parts")))
+    msg, _, _ = _payload_outcome(F.col("_parts"), F.col("_numbers"))
+    return with_numbers.withColumn("msg", msg).drop("_parts", "_numbers")
 
 
 def _parse_outcomes(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -69,8 +77,8 @@ def _parse_outcomes(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
         *carry,
         _split_payload(raw).alias("_parts"),
         epoch_text_to_timestamp(F.col("datetime")).alias("_event_time"),
-    )
-    msg, n_fields, numbers_ok = _payload_outcome(F.col("_parts"))
+    ).withColumn("_numbers", _numbers(F.col("_parts")))
+    msg, n_fields, numbers_ok = _payload_outcome(F.col("_parts"), F.col("_numbers"))
     reason = (
         F.when(raw.isNull(), F.lit("null_message"))
         .when(n_fields < MIN_FIELDS, F.lit("too_few_fields"))

@@ -1,6 +1,7 @@
 """Payload parsing and epoch conversion on hand-built rows."""
 
 import datetime as dt
+import re
 
 import pytest
 from hypothesis import given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shipwx.functions import epoch_text_to_timestamp, scrub_noise
-from shipwx.plans.messages import build_silver, parse_messages, rejected_messages
+from shipwx.plans.messages import build_silver, parse_messages, parse_outcomes, rejected_messages
 from shipwx.schemas import BRONZE_SCHEMA
 
 # The payloads and envelopes below are samples of the feed with plain values; many are deliberately corrupted.
@@ -132,3 +133,11 @@ def test_silver_plan_has_no_shuffle_and_no_python(spark):
     plan = build_silver(_bronze(spark, [VALID]))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_parsing_stays_within_what_java_compiles(spark):
+    rows = spark.createDataFrame([], BRONZE_SCHEMA).union(spark.range(3).selectExpr(*["null"] * len(BRONZE_SCHEMA)))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = parse_outcomes(rows)._jdf.queryExecution().explainString(mode)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000  # bytes; a longer method is interpreted on every call
