@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+#: A file whose fields may hold line breaks is read by one task from start to end, so files are kept short.
+_RECORDS_PER_FILE = 100_000
 _OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -44,9 +46,13 @@ def _unescaped(text: Column) -> Column:
     return F.when(text.rlike(r"^\\{2,}N\z"), F.substring(text, 2, 2**31 - 1)).otherwise(text)
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new folder of headed CSV files; an error if the folder exists."""
-    _with_texts(df, _escaped).write.options(**_OPTIONS).csv(path)
+def write_csv_folder(df: DataFrame, path: str, records_per_file: int = _RECORDS_PER_FILE) -> None:
+    """Write ``df`` as a new folder of headed CSV files; an error if the folder exists.
+
+    No file has more than ``records_per_file`` records.
+    """
+    rows = _with_texts(df, _escaped)
+    rows.write.options(**_OPTIONS, maxRecordsPerFile=records_per_file).csv(path)
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -42,3 +42,11 @@ def test_documents_with_repeated_keys_are_read(spark):
         "file_id long, file_name string, received_at timestamp_ntz, body string",
     )
     assert sorted(r["file_id"] for r in flatten_observations(files).collect()) == [0, 1]
+
+
+def test_csv_folder_spreads_one_partition_over_short_files(spark, tmp_path):
+    table = spark.range(25).coalesce(1)
+    write_csv_folder(table, str(tmp_path / "out"), records_per_file=10)
+    back = read_csv_folder(spark, str(tmp_path / "out"), table.schema)
+    assert len(back.inputFiles()) == 3
+    assert sorted(r["id"] for r in back.collect()) == list(range(25))
