@@ -19,7 +19,7 @@ import re
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,7 @@ _RECORD_SCHEMA = (
     "file_id long, line int, n_fields int, "
     + ", ".join(f"f{i} string" for i in range(len(BRONZE_COLUMNS)))
 )
+_RECORDS_PER_BATCH = 10_000
 _PORT = r"^[+-]?[0-9]+$"
 
 # Ship this module's task code by value, so executors need no installed copy.
@@ -40,43 +41,50 @@ def restored(field: str | None, lone: str) -> str | None:
     return field.replace(lone, "\r") if field else field
 
 
-def _split_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _records(content: str) -> Iterator[tuple[int, list[str | None]]]:
+    """First line and fields of each record after the header."""
+    if content.startswith("\ufeff"):
+        content = content[1:]
+    # Records end with LF or CRLF; a return by itself belongs to its field.
+    lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in content)
+    content = re.sub(r"\r(?!\n)", lone, content)
+    header_seen = False
+    start = 1
+    reader = csv.reader(io.StringIO(content, newline=""), quoting=csv.QUOTE_NOTNULL)
+    for record in reader:
+        line = start
+        start = reader.line_num + 1
+        if not record:
+            continue
+        if header_seen:
+            yield line, [restored(field, lone) for field in record]
+        header_seen = True
+
+
+def _split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of all files, a bounded number at a time, holding one file's text at a time."""
     width = len(BRONZE_COLUMNS)
+    types = [pa.int64(), pa.int32(), pa.int32(), *[pa.string()] * width]
+    names = ["file_id", "line", "n_fields", *[f"f{i}" for i in range(width)]]
     csv.field_size_limit(sys.maxsize)
-    for pdf in batches:
-        out: dict[str, list] = {"file_id": [], "line": [], "n_fields": []}
-        for i in range(width):
-            out[f"f{i}"] = []
-        for file_id, content in zip(pdf["file_id"], pdf["content"]):
-            if content is None:
+
+    def batch(rows: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*rows, strict=True)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    rows: list[tuple] = []
+    for files in batches:
+        for file_id, content in zip(files["file_id"], files["content"], strict=True):
+            if not content.is_valid:
                 continue
-            if content.startswith("﻿"):
-                content = content[1:]
-            # Records end with LF or CRLF; a return by itself belongs to its field.
-            lone = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in content)
-            content = re.sub(r"\r(?!\n)", lone, content)
-            reader = csv.reader(io.StringIO(content, newline=""), quoting=csv.QUOTE_NOTNULL)
-            header_seen = False
-            start = 1
-            for record in reader:
-                line = start
-                start = reader.line_num + 1
-                if not record:
-                    continue
-                if not header_seen:
-                    header_seen = True
-                    continue
-                out["file_id"].append(int(file_id))
-                out["line"].append(line)
-                out["n_fields"].append(len(record))
-                for i in range(width):
-                    out[f"f{i}"].append(restored(record[i], lone) if i < len(record) else None)
-        yield pd.DataFrame(
-            {
-                k: pd.Series(v, dtype="int64" if k in ("file_id", "line", "n_fields") else "object")
-                for k, v in out.items()
-            }
-        )
+            for line, record in _records(content.as_py()):
+                fields = (record + [None] * width)[:width]
+                rows.append((file_id.as_py(), line, len(record), *fields))
+                if len(rows) == _RECORDS_PER_BATCH:
+                    yield batch(rows)
+                    rows = []
+    if rows:
+        yield batch(rows)
 
 
 def first_uploads(uploads: DataFrame) -> DataFrame:
@@ -99,7 +107,7 @@ def upload_records(uploads: DataFrame) -> DataFrame:
     ``n_fields``, the six bronze columns (``address_port`` typed) and
     ``reason`` (null for a valid record).
     """
-    raw = uploads.select("file_id", "content").mapInPandas(_split_files, _RECORD_SCHEMA)
+    raw = uploads.select("file_id", "content").mapInArrow(_split_files, _RECORD_SCHEMA)
     port_text = F.col("f3")
     port = port_text.try_cast("int")
     port_ok = port_text.isNull() | (port_text == "") | (port_text.rlike(_PORT) & port.isNotNull())

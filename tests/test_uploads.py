@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pyarrow as pa
+
 from shipwx.jobs.ingest import load_new_uploads
+from shipwx.sources import uploads
 from shipwx.sources.uploads import load_uploads, upload_report
 from shipwx.store import Lake
 
@@ -53,3 +56,11 @@ def test_reupload_in_a_later_batch_is_skipped(spark, tmp_path):
     assert load_new_uploads(spark, ups.where("file_id = 1"), lake).count() == 1
     loaded = load_new_uploads(spark, ups.where("file_id > 1"), lake)
     assert sorted(r["file_id"] for r in loaded.collect()) == [1, 3]
+
+
+def test_records_leave_a_task_in_bounded_batches():
+    # Made-up files: one upload much longer than a batch, one without content.
+    text = "a,b,c,d,e,f\n" + "x,1,ip,2,m,r\n" * 25_000
+    files = pa.RecordBatch.from_pydict({"file_id": [1, 2, 3], "content": [text, None, text]})
+    sizes = [b.num_rows for b in uploads._split_files(iter([files]))]
+    assert sum(sizes) == 50_000 and max(sizes) <= 10_000
