@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shipwx.jobs.inputs import WEATHER_RECEIPTS, merge_weather
 from shipwx.plans.weather import (
+    cell_observations,
     clean_observations,
     current_observations,
     flatten_observations,
@@ -84,3 +85,12 @@ def test_merges_keep_other_days_and_every_receipt(spark, tmp_path):
     assert merge_weather(lake, receive(3, STATION)).count() == 2
     receipts = lake.read(*WEATHER_RECEIPTS).collect()
     assert {r["file_id"]: r["reason"] for r in receipts} == {1: None, 2: "invalid_json", 3: None, 4: "invalid_json"}
+
+
+def test_only_kept_observations_are_moved_with_their_values(spark):
+    rows = [(1, 1, 0, "b", 2.0), (1, 1, 0, "a", 1.0), (1, 1, 1, "b", 3.0), (None, 1, 0, "c", 4.0)]
+    current = spark.createDataFrame(rows, "lat int, lon int, obs_time int, station_id string, wind_spd double")
+    kept = cell_observations(current)
+    assert sorted((r["obs_time"], r["station_id"], r["wind_spd"]) for r in kept.collect()) == [(0, "a", 1.0), (1, "b", 3.0)]
+    # No ordering of all stations' rows within a cell.
+    assert "Window" not in kept._jdf.queryExecution().optimizedPlan().toString()
