@@ -8,6 +8,7 @@ result table as written.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -129,7 +130,11 @@ def stream_gold_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.create(*inputs.GOLD_TABLE, GOLD_SCHEMA, partition_by="event_date")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        lake.append(build_gold(build_silver(batch), observations), *inputs.GOLD_TABLE, batch=batch_id)
+        # The join reads its messages twice; kept on disk, they are parsed once.
+        silver = build_silver(batch).persist(StorageLevel.DISK_ONLY)
+        gold = build_gold(silver, observations, to_store=True)
+        lake.append(gold, *inputs.GOLD_TABLE, batch=batch_id, balanced=True)
+        silver.unpersist()
 
     q = (
         table_stream(spark, data_dir, "position_messages")
