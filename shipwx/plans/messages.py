@@ -15,50 +15,49 @@ from pyspark.sql import functions as F
 
 from shipwx.functions import (
     epoch_text_to_timestamp,
-    parse_unsigned_number,
     scrub_noise,
     signed_degrees,
     truncate_cell,
 )
+from shipwx.functions.text import UNSIGNED_NUMBER
 from shipwx.schemas import BRONZE_COLUMNS, ENVELOPE_COLUMNS, PAYLOAD_FIELDS, SILVER_COLUMNS
 
 REJECT_REASONS = ["null_message", "too_few_fields", "bad_number", "bad_timestamp"]
 MIN_FIELDS = len(PAYLOAD_FIELDS)
+#: A scrubbed payload with enough fields and a number wherever one belongs.
+PAYLOAD_PATTERN = "^" + ",".join(UNSIGNED_NUMBER if numeric else "[^,]*+" for _, numeric in PAYLOAD_FIELDS) + "(?:,|$)"
 
 
-def _numbers(parts: Column) -> Column:
-    """The numeric fields of a split payload as an array, null where one is not valid."""
-    fields = F.array(*[F.get(parts, i) for i, (_, numeric) in enumerate(PAYLOAD_FIELDS) if numeric])
-    return F.transform(fields, parse_unsigned_number)
+def _split_payload(bronze: DataFrame, payload_col: str) -> DataFrame:
+    """Add ``_parts``, the fields of the scrubbed payload, and ``_numbers``, its numeric
+    ones: null unless there are enough fields and a number wherever one belongs.
+
+    One pattern tests the whole payload, so no field is looked at by itself.
+    """
+    scrubbed = bronze.withColumn("_scrubbed", scrub_noise(F.col(payload_col)))
+    parts = scrubbed.withColumn("_parts", F.split("_scrubbed", ",", -1))
+    values = [F.get("_parts", F.lit(i)).try_cast("double") for i, (_, numeric) in enumerate(PAYLOAD_FIELDS) if numeric]
+    numbers = F.when(F.col("_scrubbed").rlike(PAYLOAD_PATTERN), F.array(*values))
+    return parts.withColumn("_numbers", numbers).drop("_scrubbed")
 
 
-def _payload_outcome(parts: Column, numbers: Column) -> tuple[Column, Column, Column]:
-    """(parsed struct or null, field count, all-numbers-valid flag) of a split
-    payload and its ``_numbers``.
+def _payload_outcome() -> tuple[Column, Column]:
+    """(parsed struct or null, all-numbers-valid flag) of a payload split by ``_split_payload``.
 
-    The numbers are parsed as a column of their own. Within the outcome they
-    would be parsed once per use, in one method too long for Java to compile.
+    A number such as ``1e999`` fits the grammar but is infinite, and so not valid.
     """
     values, n = [], 0
     for i, (name, numeric) in enumerate(PAYLOAD_FIELDS):
-        values.append((F.get(numbers, n) if numeric else F.get(parts, i)).alias(name))
+        values.append((F.get("_numbers", F.lit(n)) if numeric else F.get("_parts", F.lit(i))).alias(name))
         n += numeric
-    numbers_ok = ~F.array_contains(F.transform(numbers, F.isnull), True)
-    n_fields = F.size(parts)
-    valid = parts.isNotNull() & (n_fields >= MIN_FIELDS) & numbers_ok
-    return F.when(valid, F.struct(*values)), n_fields, numbers_ok
-
-
-def _split_payload(raw: Column) -> Column:
-    return F.split(scrub_noise(raw), ",", -1)
+    numbers_ok = F.coalesce(F.array_max("_numbers") < F.lit(float("inf")), F.lit(False))
+    return F.when(numbers_ok, F.struct(*values)), numbers_ok
 
 
 def parse_messages(bronze: DataFrame, payload_col: str = "raw_message") -> DataFrame:
     """Add ``msg``: the ten parsed payload fields as a struct, null if invalid."""
-    with_parts = bronze.withColumn("_parts", _split_payload(F.col(payload_col)))
-    with_numbers = with_parts.withColumn("_numbers", _numbers(F.col("_parts")))
-    msg, _, _ = _payload_outcome(F.col("_parts"), F.col("_numbers"))
-    return with_numbers.withColumn("msg", msg).drop("_parts", "_numbers")
+    msg, _ = _payload_outcome()
+    return _split_payload(bronze, payload_col).withColumn("msg", msg).drop("_parts", "_numbers")
 
 
 def _parse_outcomes(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -72,16 +71,13 @@ def _parse_outcomes(bronze: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     whole parse inlined into its condition and computed again above it.
     """
     raw = F.col("raw_message")
-    staged = bronze.select(
-        *BRONZE_COLUMNS,
-        *carry,
-        _split_payload(raw).alias("_parts"),
-        epoch_text_to_timestamp(F.col("datetime")).alias("_event_time"),
-    ).withColumn("_numbers", _numbers(F.col("_parts")))
-    msg, n_fields, numbers_ok = _payload_outcome(F.col("_parts"), F.col("_numbers"))
+    staged = _split_payload(bronze.select(*BRONZE_COLUMNS, *carry), "raw_message").withColumn(
+        "_event_time", epoch_text_to_timestamp(F.col("datetime"))
+    )
+    msg, numbers_ok = _payload_outcome()
     reason = (
         F.when(raw.isNull(), F.lit("null_message"))
-        .when(n_fields < MIN_FIELDS, F.lit("too_few_fields"))
+        .when(F.size("_parts") < MIN_FIELDS, F.lit("too_few_fields"))
         .when(~numbers_ok, F.lit("bad_number"))
         .when(F.col("_event_time").isNull(), F.lit("bad_timestamp"))
     )

@@ -141,3 +141,15 @@ def test_parsing_stays_within_what_java_compiles(spark):
     code = parse_outcomes(rows)._jdf.queryExecution().explainString(mode)
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
     assert sizes and max(sizes) < 8000  # bytes; a longer method is interpreted on every call
+
+
+def test_payload_fields_are_not_looked_at_one_by_one(spark):
+    plan = parse_outcomes(_bronze(spark, [VALID]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan  # Spark interprets these for every row
+
+
+def test_long_runs_of_digits_are_read_once(spark):
+    # Made up for the test: a number of 300 digits is finite, one of 400 is not.
+    payloads = [f"A,{'1' * n},N,4.5,E,1,2,150218,0.8,E" for n in (300, 400)]
+    reasons = [r["reject_reason"] for r in parse_outcomes(_bronze(spark, payloads)).collect()]
+    assert reasons == [None, "bad_number"]
