@@ -18,11 +18,12 @@ ordered work happens on the right side:
    reach into it. However long a gap, or far off a wrong time, no other bucket
    costs a row.
 3. Left rows equi-join on (keys, bucket) with the interval test as a residual
-   condition.
+   condition. This finds the time of their right row; a second equi-join on
+   (keys, time) adds its values. So values are held once, not once per bucket.
 
 The left side is never sorted or windowed; a hot key spreads over as many
-join partitions as it has buckets. The bucketed right side is broadcast when
-its counted size is small; otherwise the join shuffles and adaptive execution
+join partitions as it has buckets. The right side is broadcast when its
+counted size is small; otherwise the joins shuffle and adaptive execution
 splits skewed partitions. Doubled times keep midpoints exact in integer
 microseconds.
 """
@@ -39,6 +40,8 @@ from shipwx.store import ensure_checkpoint_dir
 
 _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
+#: How many times as long as the right side a table of keys and times may be to be broadcast with it.
+_TIMES_PER_ROW = 8
 
 
 def floor_div(a: Column, b: int) -> Column:
@@ -123,10 +126,11 @@ def nearest_asof_join(
     The left side is read twice: its keys and times alone to list the buckets
     it occupies, then whole for the join. Where the left side is costly to
     compute, ``times`` names a cheaper table that holds at least its keys and
-    times. The bucketed right side (some hundred bytes a row) is checkpointed,
-    counted, and broadcast up to ``broadcast_max_rows`` rows, which leaves the
-    left side where it is; above that the join shuffles. ``None`` leaves the
-    choice to the planner.
+    times. The right side (some hundred bytes a row) is checkpointed, counted,
+    and broadcast up to ``broadcast_max_rows`` rows, beside a table of the times
+    that can be nearest in each bucket, which may have several times as many.
+    This leaves the left side where it is; above that the joins shuffle.
+    ``None`` leaves the choice to the planner.
 
     With ``rebalance_by``, rows of equal values in these left columns come out
     together, in partitions of even size, ready to be stored by them. When the
@@ -145,17 +149,26 @@ def nearest_asof_join(
         known = known & F.col(k).isNotNull()
     occupied = bucketed(left if times is None else times).where(known).select(*keys, "_bucket").distinct()
     ensure_checkpoint_dir(left.sparkSession)
-    found = bucketed_intervals(right, occupied, keys, right_time, width).checkpoint()
-    small = broadcast_max_rows is not None and found.count() <= broadcast_max_rows
-    found = found.withColumnsRenamed({k: f"_r_{k}" for k in [*keys, "_bucket"]})
+    right = right.checkpoint()
+    found = bucketed_intervals(right.select(*keys, right_time), occupied, keys, right_time, width).checkpoint()
+    small = (
+        broadcast_max_rows is not None
+        and right.count() <= broadcast_max_rows
+        and found.count() <= _TIMES_PER_ROW * broadcast_max_rows
+    )
+    nearest = found.select(
+        *[F.col(k).alias(f"_n_{k}") for k in [*keys, "_bucket"]], "_lo2", "_hi2", F.col(f"_right.{right_time}").alias("_at")
+    )
+    added = [c for c in right.columns if c not in keys]
+    values = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[F.col(c).alias(f"_r_{c}") for c in added])
     moved = rebalance_by and small
     probe = bucketed(left.hint("rebalance", *rebalance_by) if moved else left)
     lt2 = F.col("_lt") * 2
-    cond = [F.col(k) == F.col(f"_r_{k}") for k in [*keys, "_bucket"]]
-    joined = probe.join(
-        F.broadcast(found) if small else found, [*cond, F.col("_lo2") < lt2, lt2 <= F.col("_hi2")], "left"
-    ).select(
-        *left.columns,
-        *[F.col(f"_right.{c}").alias(c) for c in right.columns if c not in keys],
+    in_bucket = [F.col(k) == F.col(f"_n_{k}") for k in [*keys, "_bucket"]]
+    same_row = [F.col(k) == F.col(f"_r_{k}") for k in keys] + [F.col("_at") == F.col(f"_r_{right_time}")]
+    joined = (
+        probe.join(F.broadcast(nearest) if small else nearest, [*in_bucket, F.col("_lo2") < lt2, lt2 <= F.col("_hi2")], "left")
+        .join(F.broadcast(values) if small else values, same_row, "left")
+        .select(*left.columns, *[F.col(f"_r_{c}").alias(c) for c in added])
     )
     return joined.hint("rebalance", *rebalance_by) if rebalance_by and not moved else joined

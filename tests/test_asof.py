@@ -132,3 +132,12 @@ def test_rows_are_rebalanced_before_the_right_side_widens_them(spark):
         top = df._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
         assert top.startswith("RebalancePartitions") == moves_wide_rows
         assert df.where("name = 'a'").count() == 20
+
+
+def test_right_rows_are_broadcast_once_however_many_buckets_they_serve(spark):
+    left = _msgs(spark, [(i, 1, 1, T(2019, 2, 1, i)) for i in range(6)])
+    obs = _obs(spark, [(1, 1, T(2019, 2, 1), "a", 1.0)])
+    df = nearest_asof_join(left, obs, ["lat", "lon"], "t", "obs_time", broadcast_max_rows=1, rebalance_by=["id"])
+    # One right row serves six hours. It is still small, so messages are moved before it widens them.
+    assert not df._jdf.queryExecution().optimizedPlan().toString().startswith("RebalancePartitions")
+    assert [r["name"] for r in df.collect()] == ["a"] * 6
