@@ -170,22 +170,25 @@ def affected_cell_days(before: DataFrame, after: DataFrame, silver_days: DataFra
 def refresh_gold(lake: Lake, silver: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Bring stored gold, built with the observations ``before``, to ``after``.
 
-    Only rows of affected cells and days are matched anew. Others of those
-    days are copied, and other days keep their files.
+    Only rows of affected cells and days are matched anew, and moved by day
+    before the weather widens them. Others of those days are copied, and other
+    days keep their files.
     """
     key = ["lat", "lon", "event_date"]
     days = silver.select("event_date").distinct()
-    affected = affected_cell_days(enrichment_side(before), enrichment_side(after), days).persist()
+    # Each side is read several times to compare them, and the later one again to match rows anew.
+    sides = [enrichment_side(before).persist(), enrichment_side(after).persist()]
+    affected = affected_cell_days(*sides, days).persist()
     touched = [r["event_date"] for r in affected.select("event_date").distinct().collect()]
     gold = lake.read(*inputs.GOLD_TABLE)
     if touched:
         on_days = F.col("event_date").isin(touched)
         same = gold.where(on_days).join(affected, key, "left_anti").select(*gold.columns)
         changed = with_cells(silver.where(on_days)).join(affected, key, "left_semi").select(*silver.columns)
-        gold = lake.replace_partitions(
-            same.unionByName(build_gold(changed, after)), *inputs.GOLD_TABLE, partition_by="event_date"
-        )
-    affected.unpersist()
+        rows = same.hint("rebalance", "event_date").unionByName(build_gold(changed, after, to_store=True))
+        gold = lake.replace_partitions(rows, *inputs.GOLD_TABLE, partition_by="event_date", balanced=True)
+    for held in (affected, *sides):
+        held.unpersist()
     return gold
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shipwx.jobs import ingest, inputs, layers
-from shipwx.store import UnknownNamespaceError
+from shipwx.store import Lake, UnknownNamespaceError
 from tests.compare import _rows
 
 
@@ -29,6 +29,23 @@ def test_late_weather_refresh_equals_full_rebuild(spark, data_root):
     assert _multiset(ingest.late_weather_refresh(spark, d)) == _multiset(layers.gold_build(spark, d))
 
 
+def test_refresh_moves_messages_before_the_weather_widens_them(spark, data_root, monkeypatch):
+    plans = []
+    replace = Lake.replace_partitions
+
+    def recorded(lake, df, namespace, table, *args, **options):
+        if (namespace, table) == inputs.GOLD_TABLE:
+            plans.append((df._jdf.queryExecution().optimizedPlan().toString(), options.get("balanced", False)))
+        return replace(lake, df, namespace, table, *args, **options)
+
+    monkeypatch.setattr(Lake, "replace_partitions", recorded)
+    ingest.late_weather_refresh(spark, f"{data_root}/sf0.001")
+    [(plan, balanced)] = plans
+    # Copied rows and rows matched anew are each moved by day on their own, the latter below the joins with weather.
+    assert balanced and plan.count("RebalancePartitions") == 2
+    assert plan.rindex("RebalancePartitions") > plan.index("Join LeftOuter")
+
+
 def test_layer_scan_rejects_unknown_namespace(spark, data_root):
     d = f"{data_root}/sf0.001"
     assert layers.layer_table_scan(spark, d).count() == inputs.bronze(spark, d).count()
