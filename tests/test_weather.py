@@ -41,6 +41,15 @@ def test_object_and_array_bodies(spark):
     assert rows[0]["weather_description"] == "Clear sky"
 
 
+def test_bodies_without_stations_give_no_rows_and_each_body_is_parsed_once(spark):
+    bodies = ["[]", "{}", "5", "null", "[null]", '"text"', '{"lat":1,"data":[]}', "[" + STATION + ",null,{}]"]
+    rows = flatten_observations(_files(spark, bodies))
+    assert [(r["file_id"], r["station_id"]) for r in rows.collect()] == [(8, "ST-001")]
+    # Stations are read by one parser; another only tests whether the body is valid.
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType") == 1
+
+
 def test_clean_cells_and_hours(spark):
     bad_hours = [OBS.replace("2019-02-13:01", h) for h in ["2019-02-13:24", "", "2019-02-30:01"]]
     body = STATION.replace(OBS, ",".join([OBS] + bad_hours)).replace('"data":[', '"data":[')
