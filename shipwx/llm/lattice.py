@@ -31,16 +31,22 @@ class WordCache(dict):
 
     def learn(self, words: Iterable[str]) -> None:
         words = set(words)
-        new = words.difference(self)
+        # Set operations with a dict would go through all of its words.
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > self.limit:
             self.before = dict(self)
             self.clear()
-            new = words
-        held = new.intersection(self.before)
-        self.update(zip(held, map(self.before.__getitem__, held)))
-        new = list(new - held)
+            new = list(words)
+        self.update((w, self.before[w]) for w in new if w in self.before)
+        new = [w for w in new if w not in self.before]
         self.update(zip(new, self.solve(new)))
 
+    def results(self, words: list) -> list:
+        """The result of each word, none of which may be None; new words are learned."""
+        found = list(map(self.get, words))
+        self.learn(w for w, x in zip(words, found) if x is None)
+        return [self[w] if x is None else x for w, x in zip(words, found)]
+
 
 def text_groups(batch: pa.RecordBatch, column: str = "text", most_chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
     """First row and texts (null as empty) of consecutive rows, of about ``most_chars`` together."""

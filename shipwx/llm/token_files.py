@@ -9,10 +9,12 @@ sequence ``k`` is found by arithmetic. A second file lists the documents.
 
 from __future__ import annotations
 
+import os
 import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,78 +23,154 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shipwx.llm.alignment import byte_alphabet
 from shipwx.llm.common import read_table, shared_folder, stored, tokenizer_file
 from shipwx.llm.lattice import WordCache, text_groups
 
 SEQUENCE = 2048
 BATCH = 256
-#: New words encoded in one call.
-_WORDS_PER_CALL = 500
-
-
-class CachedTokenizer:
-    """Encodes texts with a byte-level BPE tokenizer, new words only.
-
-    The tokenizer never joins characters across a single space or line feed
-    between words, so ids by word, with and without a space in front, give
-    the ids of the text.
+#: New pieces of text encoded in one call.
+_PIECES_PER_CALL = 500
+#: Characters of the texts cut together; more would find more repeats, but take more memory.
+_CHARS_PER_GROUP = 4_000_000
+#: Bytes of the longest piece whose ids are kept for later texts.
+_LONGEST_KEPT = 100
+#: A byte that no text has in UTF-8.
+_NO_BYTE = b"\xff"
+_SPACE, _LETTER, _DIGIT, _SIGN, _UNKNOWN = range(5)
+#: A character of each kind that the tokenizer keeps together.
+_LIKE = {_LETTER: "a", _DIGIT: "1", _SIGN: "!"}
+
+
+class PieceTokenizer:
+    """Encodes texts with a byte-level BPE tokenizer, each distinct piece of text once.
+
+    The tokenizer cuts texts where letters, digits, other signs and white
+    space meet, and never joins bytes across a cut. The same cuts are made
+    here for all texts of a group together, and the tokenizer's model encodes
+    the pieces that are new. Pieces where its cuts depend on more than that
+    are left to the whole tokenizer, as are all texts if it is of another kind.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks already keep every core busy
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
-        self.feed = self._whole("\n")
-        self.feed_id = int.from_bytes(self.feed, "little")
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words = WordCache(self._encode_words, limit=900_000)
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes | None]:
-        """Ids of each word, or None where white space other than its one space in front touches its ends.
-
-        Words are encoded as lines of one text, whose ids are cut at the line feeds.
-        """
-        size, result = self.dtype.itemsize, dict.fromkeys(words)
-        even = [w for w in words if (x := w.removeprefix(" ")) and not x[0].isspace() and not x[-1].isspace()]
-        groups = [even[i : i + _WORDS_PER_CALL] for i in range(0, len(even), _WORDS_PER_CALL)]
-        encoded = self.tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False)
-        for group, encoding in zip(groups, encoded):
+        model, cutter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        vocabulary, alphabet = self.tokenizer.get_vocab(with_added_tokens=False), byte_alphabet()
+        self.cuts_known = (
+            isinstance(model, models.BPE) and not model.dropout
+            and not model.continuing_subword_prefix and not model.end_of_word_suffix
+            and isinstance(cutter, pre_tokenizers.ByteLevel) and cutter.use_regex and not cutter.add_prefix_space
+            and self.tokenizer.normalizer is None and vocabulary.keys() >= alphabet.keys()
+        )
+        #: Finds pieces for the whole tokenizer: those with a special token's name or an apostrophe, as in "it's".
+        self.uneven = re.compile("|".join(map(re.escape, ["'", *self.specials])).encode() if self.cuts_known else b"")
+        # The model alone reads pieces in the byte alphabet, one to a line.
+        self.model = Tokenizer(model)
+        self.model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        self.symbols = np.zeros(256, dtype="<u2")
+        self.symbols[list(alphabet.values())] = list(map(ord, alphabet))
+        self.symbols[_NO_BYTE[0]] = ord("\n")  # ends a line
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        self.lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.kinds = np.full(0x110000, _UNKNOWN, dtype=np.uint8)
+        self.pieces = WordCache(self._encode_pieces, limit=900_000)
+
+    def _kinds_of(self, chars: np.ndarray) -> np.ndarray:
+        """Letter, digit, other sign or white space, as the tokenizer takes each character."""
+        kinds = self.kinds[chars]
+        if len(new := np.unique(chars[kinds == _UNKNOWN])):
+            cut = self.tokenizer.pre_tokenizer.pre_tokenize_str
+            for c in new.tolist():
+                self.kinds[c] = next((k for k, like in _LIKE.items() if len(cut(like + chr(c))) == 1), _SPACE)
+            kinds = self.kinds[chars]
+        return kinds
+
+    def _cuts(self, chars: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Whether a piece begins at each character; ``first`` marks those that begin a text."""
+        if not self.cuts_known:
+            return first
+        kinds = self._kinds_of(chars)
+        change = kinds[1:] != kinds[:-1]
+        before, blank = chars[:-1], kinds == _SPACE
+        # One space belongs to what follows it; what an apostrophe belongs to is left open.
+        held = (before == ord(" ")) & ~blank[1:] | (before == ord("'")) & (kinds[1:] == _LETTER)
+        cuts = first.copy()
+        cuts[1:] |= change & ~held
+        # White space before a word is cut in front of its last character.
+        cuts[:-1] |= blank[:-1] & change & ~first[1:]
+        return cuts
+
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece, as bytes."""
+        uneven = [p for p in pieces if self.uneven.search(p)]
+        encoded = self.tokenizer.encode_batch_fast([p.decode() for p in uneven], add_special_tokens=False)
+        result = {p: np.array(e.ids, dtype=self.dtype).tobytes() for p, e in zip(uneven, encoded)}
+        even = [p for p in pieces if p not in result]
+        groups = [even[i : i + _PIECES_PER_CALL] for i in range(0, len(even), _PIECES_PER_CALL)]
+        lines = [self.symbols[np.frombuffer(_NO_BYTE.join(g), np.uint8)].tobytes().decode("utf-16-le") for g in groups]
+        for group, encoding in zip(groups, self.model.encode_batch_fast(lines, add_special_tokens=False)):
             ids = np.array(encoding.ids, dtype=self.dtype)
-            ends = [*np.nonzero(ids == self.feed_id)[0].tolist(), len(ids)]
-            flat = ids.tobytes()
-            for w, a, b in zip(group, [0, *(e + 1 for e in ends)], ends):
-                result[w] = flat[a * size : b * size]
-        return list(result.values())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, as bytes.
-
-        Texts with white space in a row or at an end, or with the name of a
-        special token, are handed to the tokenizer whole.
-        """
-        # A word after a space keeps the space, as the tokenizer does.
-        split = [[line.replace(" ", "\n ").split("\n") for line in text.split("\n")] if text else [] for text in texts]
-        self.words.learn(w for lines in split for line in lines for w in line)
-        return [self._joined(text, lines) for text, lines in zip(texts, split)]
-
-    def _joined(self, text: str, lines: list[list[str]]) -> bytes:
-        if not any(s in text for s in self.specials):
-            try:
-                return self.feed.join([b"".join(map(self.words.__getitem__, line)) for line in lines])
-            except TypeError:  # a word without ids of its own
-                pass
-        return self._whole(text)
+            ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)))
+            stops = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right") * self.dtype.itemsize
+            flat, start = ids.tobytes(), 0
+            for piece, stop in zip(group, stops.tolist()):
+                result[piece] = flat[start:stop]
+                start = stop
+        return [result[p] for p in pieces]
+
+    def _ids_of(self, distinct: pa.LargeBinaryArray) -> list[bytes]:
+        """Ids of each piece; those of long pieces, which hardly come again, are not kept."""
+        _, places, data = distinct.buffers()
+        places, data = np.frombuffer(places, np.int64)[: len(distinct) + 1], data.to_pybytes() if data else b""
+        pieces = [data[a:b] for a, b in pairwise(places.tolist())]
+        long = np.flatnonzero(np.diff(places) > _LONGEST_KEPT).tolist()
+        apart = [pieces[i] for i in long]
+        for i in long:
+            pieces[i] = b""  # keeps the place
+        ids = self.pieces.results(pieces)
+        for i, own in zip(long, self._encode_pieces(apart)):
+            ids[i] = own
+        return ids
+
+    def encode(self, texts: list[str], end_id: int) -> tuple[bytes, np.ndarray]:
+        """Ids of all texts, each closed with the end id, and how many each text has."""
+        joined = "".join(texts)
+        ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+        chars = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+        first = np.zeros(len(chars) + 1, dtype=bool)
+        first[np.append(0, ends)] = True
+        cuts = self._cuts(chars, first[:-1])
+        if any(s in joined for s in self.specials):
+            for text, end in zip(texts, ends.tolist()):
+                if any(s in text for s in self.specials):
+                    cuts[end - len(text) + 1 : end] = False
+        counts = np.searchsorted(np.flatnonzero(cuts), ends)
+
+        data = joined.encode()
+        begins = np.zeros(len(data), dtype=bool)
+        begins[(np.frombuffer(data, np.uint8) & 0xC0) != 0x80] = cuts
+        offsets = np.append(np.flatnonzero(begins), len(data))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).dictionary_encode()
+
+        values = [*self._ids_of(pieces.dictionary), np.array([end_id], dtype=self.dtype).tobytes()]
+        order = np.insert(pieces.indices.to_numpy(), counts, len(values) - 1)
+        laid = pa.array(values, pa.large_binary()).take(pa.array(order))
+        _, places, ids = laid.buffers()
+        stops = np.frombuffer(places, np.int64)[counts + np.arange(1, len(texts) + 1)] // self.dtype.itemsize
+        return ids.to_pybytes()[: int(stops[-1]) * self.dtype.itemsize], np.diff(stops, prepend=0)
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(definition: str) -> CachedTokenizer:
-    return CachedTokenizer(definition)
+def _tokenizer(definition: str) -> PieceTokenizer:
+    return PieceTokenizer(definition)
 
 
 def open_storage(folder: str) -> tuple[fs.FileSystem, str]:
@@ -183,19 +261,17 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer_path: str, end_id:
         storage.create_dir(root, recursive=True)
         part = task.partitionId()
         path, draft = f"{root}/tokens-{part:05d}.arrow", f"{root}/draft-{task.taskAttemptId()}"
-        end = np.array([end_id], dtype=tokenizer.dtype).tobytes()
         listed = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
         count = 0
         with storage.open_output_stream(draft) as sink, storage.open_output_stream(draft + ".docs") as docs_sink:
             packer, docs = _Packer(sink, tokenizer.dtype), pa.ipc.new_file(docs_sink, listed)
             for batch in batches:
-                for first, texts in text_groups(batch):
-                    starts = [packer.total]
-                    for ids in tokenizer.encode(texts):
-                        packer.add(ids + end)
-                        starts.append(packer.total)
+                for first, texts in text_groups(batch, most_chars=_CHARS_PER_GROUP):
+                    ids, sizes = tokenizer.encode(texts, end_id)
+                    starts = packer.total + np.cumsum(sizes) - sizes
+                    packer.add(ids)
                     own = batch.column("doc_id").slice(first, len(texts))
-                    columns = [own, pa.array(starts[:-1]), pa.array(np.diff(starts))]
+                    columns = [own, pa.array(starts), pa.array(sizes)]
                     docs.write_batch(pa.RecordBatch.from_arrays(columns, schema=listed))
                     count += len(texts)
             packer.close()

@@ -1,5 +1,6 @@
 """Document operators against brute force, exact round trips and odd rows."""
 
+import json
 import re
 import zlib
 from decimal import Decimal
@@ -144,6 +145,42 @@ def test_token_files_round_trip(documents, rows, tmp_path):
     assert len(ids) == len(mask) == token_files.SEQUENCE and mask[0]
 
 
+#: Made up for the test: signs that tokenizers treat in special ways.
+SIGNS = [
+    " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\x85", "\x1c", "\x00", "a", "Zz", "é", "привет", "日本", "'", "'s", "'re", "'LL",
+    "1", "23", "²", "٣", "!", "...", "«", "-", "_", "\U0001F600", "\u0301", "\u200b", "<|endoftext|>", "<|endof", "Ġ", "ª", "x" * 120, " " * 130,
+]
+
+
+@pytest.mark.parametrize("change", [
+    {}, {"normalizer": {"type": "NFKC"}},
+    {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True}},
+])
+def test_token_ids_are_those_of_whole_texts(change):
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        definition = json.dumps(json.load(f) | change)
+    rng = np.random.default_rng(3)
+    texts = ["", *("".join(rng.choice(SIGNS, n)) for n in rng.integers(0, 14, 3000)), " ", ""]
+    ids, sizes = (tokenizer := token_files.PieceTokenizer(definition)).encode(texts, 2)
+    plain = Tokenizer.from_str(definition).encode_batch(texts, add_special_tokens=False)
+    assert sizes.tolist() == [len(e.ids) + 1 for e in plain]
+    assert np.frombuffer(ids, tokenizer.dtype).tolist() == [i for e in plain for i in (*e.ids, 2)]
+
+
+def test_words_are_encoded_once_whatever_sign_follows():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = token_files._tokenizer(f.read())
+    tokenizer.pieces.clear()
+    solve, learned = tokenizer.pieces.solve, []
+    tokenizer.pieces.solve = lambda pieces: learned.extend(pieces) or solve(pieces)
+    tokenizer.encode(["sails, sails. sails", "(sails) sails!"], 2)
+    tokenizer.encode([" sails) sails, sails("], 2)
+    tokenizer.pieces.solve = solve
+    assert sorted(learned) == sorted([b"sails", b" sails", b",", b".", b"(", b")", b"!"])
+
+
 def test_pieces_decode_to_the_text(documents):
     got = sentencepiece.encode_documents(documents, tokenizer_file("piece_bpe_32k.model")).collect()
     assert all(r["exact"] for r in got) and {len(r["pieces"]) for r in got if not r["text"]} == {0}
